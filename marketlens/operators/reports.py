@@ -18,43 +18,39 @@ def top_k(counts: DataFrame, k: int, order: list[Column], rank_name: str = "rank
     return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def histogram_edges(lo: float, hi: float, bins: int = 10) -> list[float]:
+    """Edges ``e_k = lo + k * (hi - lo) / bins``, after widening a constant
+    range by 0.1% of its magnitude each way (0.001 when it is 0)."""
+    if lo == hi:
+        pad = 0.001 if lo == 0 else abs(lo) * 0.001
+        lo, hi = lo - pad, hi + pad
+    return [lo + k * (hi - lo) / bins for k in range(bins + 1)]
+
+
 def equal_width_histogram(values: DataFrame, value: str, bins: int = 10) -> DataFrame:
     """Ten (``bins``) equal-width bins between the least and greatest value.
 
-    Edges are ``e_k = lo + k * (hi - lo) / bins``; bin ``k`` holds
-    ``e_(k-1) < x <= e_k`` and bin 1 also holds ``lo``.  A constant column is
-    first widened by 0.1% of its magnitude each way (0.001 when it is 0).
-    Empty bins are reported; no values give no rows.  The bounds are scalar
-    subqueries, so the data is read twice and never collected or cross-joined.
+    Bin ``k`` holds ``e_(k-1) < x <= e_k`` and bin 1 also holds the least
+    value, so a value's bin is one more than the number of inner edges below
+    it.  Empty bins are reported; no values give no rows.  The two bounds come
+    from one distributed aggregate (two numbers reach the driver); the counts
+    from a second, grouped by bin.
     """
-    x = F.col(value).cast("double")
-    present = values.select(x.alias("x")).where(F.col("x").isNotNull())
-    lo0 = present.agg(F.min("x")).scalar()
-    hi0 = present.agg(F.max("x")).scalar()
-    pad = F.when(lo0 == F.lit(0.0), F.lit(0.001)).otherwise(F.abs(lo0) * F.lit(0.001))
-    lo = F.when(lo0 == hi0, lo0 - pad).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + pad).otherwise(hi0)
-
-    def edge(k: Column | int) -> Column:
-        k = F.lit(k) if isinstance(k, int) else k
-        return lo + k * (hi - lo) / F.lit(float(bins))
-
-    inner_edges_below = sum(
-        (F.col("x") > edge(k)).cast("int") for k in range(1, bins)
-    )
-    counts = present.select((F.lit(1) + inner_edges_below).alias("bin")).groupBy("bin").count()
-    # The bin numbers come from a range, not from the data, so empty bins
-    # appear; they are kept only while some value exists.
     spark = values.sparkSession
-    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    frame = frame.where(lo0.isNotNull())
-    out = frame.join(counts, "bin", "left").select(
-        "bin",
-        edge(F.col("bin") - 1).alias("lower"),
-        edge(F.col("bin")).alias("upper"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+    present = values.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    lo, hi = present.agg(F.min("x"), F.max("x")).first()
+    if lo is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    edges = histogram_edges(lo, hi, bins)
+    below = sum((F.col("x") > F.lit(e)).cast("int") for e in edges[1:-1])
+    counts = present.select((F.lit(1) + below).cast("int").alias("bin")).groupBy("bin").count()
+    # Bin numbers and edges come from the bounds, so empty bins appear.
+    frame = spark.createDataFrame(
+        [(k, edges[k - 1], edges[k]) for k in range(1, bins + 1)], "bin int, lower double, upper double"
+    )
+    return frame.join(counts, "bin", "left").select(
+        "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
-    return out
 
 
 SQL_TYPE_NAMES = {

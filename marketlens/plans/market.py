@@ -130,7 +130,9 @@ def sector_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mean_close_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten equal-width bins over per-ticker mean close of recent bars."""
-    return reports.equal_width_histogram(ticker_means_with_company(spark, source_dir), "close")
+    # The company columns play no part, so the means are binned directly.
+    means = base.price_table(spark, source_dir).where(F.col("date") >= F.lit(RECENT_START).cast("date"))
+    return reports.equal_width_histogram(means.groupBy("ticker").agg(F.avg("close").alias("close")), "close")
 
 
 def most_volatile(feature_rows: DataFrame, k: int = 20) -> DataFrame:

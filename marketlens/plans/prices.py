@@ -156,16 +156,11 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def beat_benchmark(spark: SparkSession, source_dir: str, benchmark: str = "SPY",
                    start: str = "2024-01-01", end: str = "2024-12-31") -> DataFrame:
     """Total return of each ticker over ``[start, end]`` against the benchmark's."""
-    p = base.price_table(spark, source_dir).where(
-        F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")) & F.col("close").isNotNull()
-    )
-    spans = p.groupBy("ticker").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.min_by("close", "date").alias("first_close"),
-        F.max_by("close", "date").alias("last_close"),
-    ).withColumn("total_return", F.try_divide(F.col("last_close"), F.col("first_close")) - F.lit(1.0))
-    bench = spans.where(F.col("ticker") == benchmark)
+    window = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")) & F.col("close").isNotNull()
+    spans = total_returns(base.price_table(spark, source_dir).where(window))
+    # The benchmark is planned on its own, so its ticker filter reaches the
+    # bar scan instead of waiting for every ticker's aggregate.
+    bench = total_returns(base.price_table(spark, source_dir).where(window & (F.col("ticker") == benchmark)))
     bench_return = bench.select("total_return").scalar()
     others = spans.where((F.col("ticker") != benchmark) & bench.exists())
     return others.select(
@@ -178,6 +173,16 @@ def beat_benchmark(spark: SparkSession, source_dir: str, benchmark: str = "SPY",
     )
 
 
+def total_returns(rows: DataFrame) -> DataFrame:
+    """Per ticker: first and last date with a close, and last / first - 1
+    (NULL when the first close is 0)."""
+    return rows.groupBy("ticker").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        (F.try_divide(F.max_by("close", "date"), F.min_by("close", "date")) - F.lit(1.0)).alias("total_return"),
+    )
+
+
 def _cutoff(value: str | dt.datetime) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
