@@ -176,3 +176,81 @@ def growth_by_sector(yearly: DataFrame) -> DataFrame:
 
 def sector_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return growth_by_sector(yearly_by(base.enriched(spark, source_dir), "sector"))
+
+
+# SQL stating what the jobs above return, over the raw tables (those that
+# need no company list, which comes from HTML pages).
+
+# The feature frame; the EMA is a recursive query over each ticker's rows.
+PRICE_FEATURES_SQL = f"""
+WITH RECURSIVE prices AS ({base.PRICE_TABLE_SQL}),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn FROM prices),
+ema(ticker, rn, value, gap) AS (
+  SELECT ticker, rn, close, 0 FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.ticker, o.rn,
+         CASE WHEN o.close IS NULL THEN ema.value
+              WHEN ema.value IS NULL THEN o.close
+              ELSE (pow(1 - 2.0 / 21, ema.gap + 1) * ema.value + 2.0 / 21 * o.close)
+                   / (pow(1 - 2.0 / 21, ema.gap + 1) + 2.0 / 21) END,
+         CASE WHEN o.close IS NULL AND ema.value IS NOT NULL THEN ema.gap + 1 ELSE 0 END
+  FROM ema JOIN ordered AS o ON o.ticker = ema.ticker AND o.rn = ema.rn + 1)
+SELECT o.date, o.ticker, o.open, o.high, o.low, o.close, o.volume,
+       CASE WHEN count(o.close) OVER w10 = 10 THEN avg(o.close) OVER w10 END AS ma_10,
+       CASE WHEN count(o.close) OVER w20 = 20 THEN avg(o.close) OVER w20 END AS ma_20,
+       ema.value AS ema_20,
+       o.close - lag(o.close, 5) OVER w AS momentum,
+       CASE WHEN count(o.close) OVER w20 = 20 THEN stddev_samp(o.close) OVER w20 END AS volatility,
+       lead(o.close) OVER w / nullif(o.close, 0) - 1 AS next_day_return
+FROM ordered AS o JOIN ema ON o.ticker = ema.ticker AND o.rn = ema.rn
+WINDOW w AS (PARTITION BY o.ticker ORDER BY o.date),
+       w10 AS (PARTITION BY o.ticker ORDER BY o.date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY o.ticker ORDER BY o.date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+MOST_VOLATILE_TICKERS_SQL = f"""
+WITH f AS (
+  SELECT ticker, date,
+         CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS volatility,
+         CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma_20
+  FROM ({base.PRICE_TABLE_SQL}) AS prices
+  WINDOW w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+latest AS (
+  SELECT ticker, max(date) AS date, arg_max(volatility, date) AS volatility, arg_max(ma_20, date) AS ma_20
+  FROM f WHERE volatility IS NOT NULL AND ma_20 IS NOT NULL AND ma_20 <> 0 GROUP BY ticker)
+SELECT ticker, date, volatility, volatility / ma_20 AS relative_volatility,
+       CAST(row_number() OVER (ORDER BY volatility / ma_20 DESC, ticker) AS INTEGER) AS rank
+FROM latest QUALIFY rank <= 20
+"""
+
+TICKER_HISTORY_SQL = f"""
+SELECT date, open, high, low, close, volume, ma_7, ma_10, ma_20, ma_30, ma_100, macd, rsi
+FROM ({base.ENRICHED_METRICS_SQL}) AS e
+WHERE ticker = '^MKTX' AND date >= DATE '2020-01-01' ORDER BY date
+"""
+
+YEARLY_BY_TICKER_SQL = f"""
+SELECT CAST(year(date) AS BIGINT) AS year, ticker, avg(close) AS avg_price
+FROM ({base.ENRICHED_METRICS_SQL}) AS e GROUP BY 1, 2
+"""
+
+YEARLY_SUMMARY_SQL = f"""
+SELECT CAST(year(date) AS BIGINT) AS year, avg(close) AS avg_price, count(*) AS count
+FROM ({base.ENRICHED_METRICS_SQL}) AS e WHERE date >= DATE '2020-01-01' GROUP BY 1 ORDER BY 1
+"""
+
+MEAN_CLOSE_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT avg(close) AS x FROM ({base.PRICE_TABLE_SQL}) AS prices
+           WHERE date >= DATE '2024-10-01' GROUP BY ticker HAVING avg(close) IS NOT NULL),
+b AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM v),
+r AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - CASE WHEN lo0 = 0 THEN 0.001 ELSE abs(lo0) * 0.001 END
+                  ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + CASE WHEN lo0 = 0 THEN 0.001 ELSE abs(lo0) * 0.001 END
+                  ELSE hi0 END AS hi
+      FROM b WHERE lo0 IS NOT NULL),
+edges AS (SELECT k, lo + k * (hi - lo) / 10 AS e FROM r, range(0, 11) AS t(k)),
+binned AS (SELECT 1 + (SELECT count(*) FROM edges WHERE k BETWEEN 1 AND 9 AND v.x > edges.e) AS bin FROM v)
+SELECT CAST(lower_edge.k + 1 AS INTEGER) AS bin, lower_edge.e AS lower, upper_edge.e AS upper,
+       (SELECT count(*) FROM binned WHERE binned.bin = lower_edge.k + 1) AS count
+FROM edges AS lower_edge JOIN edges AS upper_edge ON upper_edge.k = lower_edge.k + 1
+"""

@@ -227,3 +227,127 @@ def reload_prices(spark: SparkSession, source_dir: str, run_id: int | None = Non
     store.replace("tickers_prices", loaded.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date"))
     log.info("reload: %s", dict(obs.get))
     return store.read("tickers_prices")
+
+
+# SQL stating what the jobs above return, over the raw tables.
+
+INGEST_QUOTES_SQL = f"""
+SELECT run_id, fetch_id, date, ticker, open, high, low, close, volume FROM ({base.INGESTED_ROWS_SQL}) AS ingested
+"""
+
+CONFORM_QUOTES_SQL = """
+SELECT b.fetch_id, b.date, b.ticker,
+       CASE WHEN isnan(b.open) THEN NULL ELSE b.open END AS open,
+       CASE WHEN isnan(b.high) THEN NULL ELSE b.high END AS high,
+       CASE WHEN isnan(b.low) THEN NULL ELSE b.low END AS low,
+       CASE WHEN isnan(b.close) THEN NULL ELSE b.close END AS close,
+       CASE WHEN isnan(b.volume) THEN NULL ELSE b.volume END AS volume,
+       CASE WHEN b.date IS NULL OR b.ticker IS NULL THEN 'missing_key'
+            WHEN r.fetch_id IS NULL THEN 'no_request'
+            WHEN NOT coalesce(b.date >= r.start_date
+                              AND b.date < coalesce(r.end_date, CAST(r.run_started_at AS DATE)), false)
+              THEN 'out_of_range'
+            WHEN isnan(b.open) OR isnan(b.high) OR isnan(b.low) OR isnan(b.close) OR isnan(b.volume)
+              THEN 'nan_value'
+       END AS problem
+FROM quote_bars AS b LEFT JOIN quote_requests AS r ON b.fetch_id = r.fetch_id
+"""
+
+UPSERT_PRICES_SQL = base.PRICE_TABLE_SQL
+
+KEY_VIOLATIONS_SQL = f"""
+SELECT run_id, ticker, date, count(*) AS copies
+FROM ({base.INGESTED_ROWS_SQL}) AS ingested GROUP BY run_id, ticker, date HAVING count(*) > 1
+"""
+
+MISSING_TICKERS_SQL = """
+SELECT r.fetch_id, r.run_id, r.ticker FROM quote_requests AS r
+WHERE NOT EXISTS (SELECT 1 FROM quote_bars AS b WHERE b.fetch_id = r.fetch_id)
+"""
+
+ROW_COUNTS_SQL = f"""
+WITH ingested AS ({base.INGESTED_ROWS_SQL}),
+runs AS (SELECT run_id, count(*) AS fetches, max(run_started_at) AS run_started_at
+         FROM quote_requests GROUP BY run_id),
+reads AS (SELECT r.run_id, count(*) AS bars_read
+          FROM quote_bars AS b JOIN quote_requests AS r ON b.fetch_id = r.fetch_id GROUP BY r.run_id),
+selected AS (SELECT run_id, count(*) AS bars_selected FROM ingested GROUP BY run_id),
+firsts AS (SELECT ticker, date, min(run_started_at) AS first_started FROM ingested GROUP BY ticker, date)
+SELECT runs.run_id, runs.fetches,
+       coalesce(reads.bars_read, 0) AS bars_read,
+       coalesce(selected.bars_selected, 0) AS bars_selected,
+       (SELECT count(*) FROM firsts WHERE firsts.first_started <= runs.run_started_at) AS stored_after
+FROM runs LEFT JOIN reads ON runs.run_id = reads.run_id LEFT JOIN selected ON runs.run_id = selected.run_id
+"""
+
+LATEST_DATES_SQL = f"""
+SELECT ticker, max(date) AS latest_date FROM ({base.PRICE_TABLE_SQL}) AS prices GROUP BY ticker
+"""
+
+PRICE_CHANNEL_SQL = f"""
+SELECT ticker, date,
+       max(high) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS highest,
+       min(low) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS lowest
+FROM ({base.PRICE_TABLE_SQL}) AS prices
+"""
+
+BARS_SINCE_SQL = f"""
+SELECT date, ticker, open, high, low, close, volume, CAST(weekofyear(date) AS INTEGER) AS week_number
+FROM ({base.PRICE_TABLE_SQL}) AS prices WHERE date >= DATE '2024-10-01'
+"""
+
+TOP_TICKERS_BY_BARS_SQL = f"""
+SELECT ticker, bars, CAST(row_number() OVER (ORDER BY bars DESC, ticker) AS INTEGER) AS rank
+FROM (SELECT ticker, count(*) AS bars FROM ({base.PRICE_TABLE_SQL}) AS prices GROUP BY ticker) AS counts
+QUALIFY rank <= 30
+"""
+
+PROFILE_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+  ('fetch_id', 1, 'bigint', (SELECT count(fetch_id) FROM quote_bars)),
+  ('date', 2, 'date', (SELECT count(date) FROM quote_bars)),
+  ('ticker', 3, 'string', (SELECT count(ticker) FROM quote_bars)),
+  ('open', 4, 'double', (SELECT count(open) FROM quote_bars)),
+  ('high', 5, 'double', (SELECT count(high) FROM quote_bars)),
+  ('low', 6, 'double', (SELECT count(low) FROM quote_bars)),
+  ('close', 7, 'double', (SELECT count(close) FROM quote_bars)),
+  ('adj_close', 8, 'double', (SELECT count(adj_close) FROM quote_bars)),
+  ('volume', 9, 'double', (SELECT count(volume) FROM quote_bars)),
+  ('fetched_at', 10, 'timestamp', (SELECT count(fetched_at) FROM quote_bars))
+) AS t(column_name, position, data_type, non_null)
+"""
+
+BEAT_BENCHMARK_SQL = f"""
+WITH spans AS (
+  SELECT ticker, min(date) AS first_date, max(date) AS last_date,
+         CASE WHEN arg_min(close, date) = 0 THEN NULL
+              ELSE arg_max(close, date) / arg_min(close, date) - 1 END AS total_return
+  FROM ({base.PRICE_TABLE_SQL}) AS prices
+  WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND close IS NOT NULL
+  GROUP BY ticker)
+SELECT s.ticker, s.first_date, s.last_date, s.total_return, b.total_return AS benchmark_return,
+       s.total_return > b.total_return AS beats
+FROM spans AS s JOIN spans AS b ON b.ticker = 'SPY'
+WHERE s.ticker <> 'SPY'
+"""
+
+INCREMENTAL_LOAD_SQL = f"""
+WITH ingested AS ({base.INGESTED_ROWS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date, fetched_at >= TIMESTAMP '2024-07-01 00:00:00'
+                               ORDER BY fetched_at DESC, fetch_id DESC) AS version_rank
+  FROM ingested),
+stored AS (SELECT * FROM ranked WHERE version_rank = 1 AND fetched_at < TIMESTAMP '2024-07-01 00:00:00'),
+incoming AS (SELECT * FROM ranked WHERE version_rank = 1 AND fetched_at >= TIMESTAMP '2024-07-01 00:00:00'),
+latest AS (SELECT ticker, max(date) AS latest FROM stored GROUP BY ticker)
+SELECT date, ticker, open, high, low, close, volume FROM stored
+UNION ALL
+SELECT i.date, i.ticker, i.open, i.high, i.low, i.close, i.volume
+FROM incoming AS i LEFT JOIN latest AS l ON i.ticker = l.ticker
+WHERE l.latest IS NULL OR i.date > l.latest
+"""
+
+RELOAD_PRICES_SQL = f"""
+SELECT date, ticker, open, high, low, close, volume FROM ({base.INGESTED_ROWS_SQL}) AS ingested
+WHERE run_id = (SELECT run_id FROM quote_requests ORDER BY run_started_at DESC, run_id DESC LIMIT 1)
+"""
