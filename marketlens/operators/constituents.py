@@ -33,7 +33,7 @@ def companies_from_rows(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         C.clean_ticker(_cell("symbol")).alias("ticker"),
         _cell("security").alias("company"),
         _cell("gics_sector").alias("sector"),
-        C.last_location(_cell("headquarters_location")).alias("location"),
+        C.empty_to_null(C.last_location(_cell("headquarters_location"))).alias("location"),
         C.leading_year(_cell("founded")).alias("founded_year"),
         _cell("date_added").alias("date_added"),
     ).where(F.col("ticker").isNotNull())

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions import columns as C
 from marketlens.functions.schemas import PRICE_COLUMNS, PRICE_VALUES, PRICES
@@ -75,7 +76,7 @@ def write_by_period(prices: DataFrame, path: str, grain: str = "month") -> None:
 
 
 def read_by_period(spark: SparkSession, path: str) -> DataFrame:
-    schema = PRICES.add("period", "date")
+    schema = T.StructType(list(PRICES.fields) + [T.StructField("period", T.DateType())])
     return spark.read.schema(schema).parquet(path).select(*PRICE_COLUMNS, "period")
 
 
