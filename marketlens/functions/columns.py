@@ -85,16 +85,18 @@ def fill_sector(sector: str | Column, ticker: str | Column) -> Column:
 
 
 def significant_digits(c: str | Column, digits: int = 6) -> Column:
-    """Round to ``digits`` significant digits, ties to even, like ``%g``.
+    """Round to ``digits`` significant digits, halves to even, like ``%g``:
+    123456789 -> 123457000, 1234565 -> 1234560, 100.0625 -> 100.062.
 
-    The decimal exponent picks one of a ladder of ``bround`` calls with a
-    literal scale, so the expression stays native.
+    The value is scaled by a power of ten so the digits to keep sit left of
+    the point, rounded half-even to an integer and scaled back.  Powers of ten
+    up to 1e22 are exact doubles, so ties such as 100.0625 stay exact ties.
     """
     x = col(c)
-    exp = F.floor(F.log10(F.abs(x)))
-    expr = None
-    # Exponents from 1e-30 to 1e30 cover prices and volumes by a wide margin.
-    for e in range(-30, 31):
-        branch = F.bround(x, digits - 1 - e)
-        expr = F.when(exp == e, branch) if expr is None else expr.when(exp == e, branch)
-    return F.when(x.isNull() | F.isnan(x) | (x == 0), x).otherwise(expr.otherwise(x))
+    shift = F.lit(digits - 1) - F.floor(F.log10(F.abs(x)))
+    up = F.pow(F.lit(10.0), shift)
+    down = F.pow(F.lit(10.0), -shift)
+    scaled = F.when(shift >= 0, x * up).otherwise(x / down)
+    rounded = F.bround(scaled, 0)
+    back = F.when(shift >= 0, rounded / up).otherwise(rounded * down)
+    return F.when(x.isNull() | F.isnan(x) | (x == 0), x).otherwise(back)

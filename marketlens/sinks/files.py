@@ -30,11 +30,14 @@ def read_price_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def write_chunks(prices: DataFrame, path: str, chunk: int = 100_000) -> None:
-    """CSV files of at most ``chunk`` rows; Spark writes no file for an empty
-    partition, so no file is empty."""
-    prices.select(*PRICE_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).option(
-        "maxRecordsPerFile", chunk
-    ).csv(path)
+    """CSV files of at most ``chunk`` rows, none empty.
+
+    Spark writes a header-only file for an empty first partition, so the
+    rows are range-partitioned by ticker and date first: every range holds
+    rows, and each file covers a contiguous run of tickers.
+    """
+    ranged = prices.select(*PRICE_COLUMNS).repartitionByRange("ticker", "date")
+    ranged.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", chunk).csv(path)
 
 
 def write_sample(prices: DataFrame, path: str, n: int = 1000) -> None:
