@@ -21,6 +21,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def normalized_name(name: str) -> str:
+    """Lower-case a column name and turn spaces into underscores; hyphens stay."""
+    return name.lower().replace(" ", "_")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; Spark orders NaN above every number, which would
     corrupt comparisons such as close > open."""

@@ -10,6 +10,11 @@ from marketlens.functions.schemas import COMPANY_COLUMNS
 from marketlens.sources.listing import normalize_header, parse_pages
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its normalised form (``GICS Sector`` -> ``gics_sector``)."""
+    return df.toDF(*[C.normalized_name(c) for c in df.columns])
+
+
 def _cell(name: str) -> F.Column:
     return C.empty_to_null(F.col("norm")[name])
 

@@ -45,6 +45,13 @@ def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich(price_table(spark, source_dir), companies(spark, source_dir))
 
 
+def enriched_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E without its sector column.  Jobs that never read the sector use
+    this: Spark cannot drop an outer join whose columns go unused, so this
+    spares them parsing the listing pages and the company join."""
+    return indicators.add_stored_indicators(price_table(spark, source_dir))
+
+
 # SQL stating the same derived tables over the raw tables, for tests that
 # compare the jobs with an independent engine.
 

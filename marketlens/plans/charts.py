@@ -49,7 +49,7 @@ def chart_rows(enriched: DataFrame, start_date: str = DEFAULT_START, tickers: li
 
 def chart_feed(spark: SparkSession, source_dir: str, start_date: str = DEFAULT_START,
                tickers: list[str] | None = None) -> DataFrame:
-    return chart_rows(base.enriched(spark, source_dir), start_date, tickers)
+    return chart_rows(base.enriched_metrics(spark, source_dir), start_date, tickers)
 
 
 SERIES = ("candle", "macd_line", "macd_signal", "macd_hist")
@@ -107,6 +107,11 @@ def compare(requests: DataFrame, enriched: DataFrame) -> DataFrame:
     are split by adaptive execution); the legs are then folded back into one
     row per request and date.  A date on which only one ticker traded keeps a
     NULL for the other.
+
+    The enriched rows are first spread by date.  When the request legs are
+    small enough to broadcast, the join keeps that layout, and folding the
+    legs by (request, date) needs no second shuffle: only the enriched rows
+    move, not the (larger) joined output.
     """
     valid = valid_requests(requests)
     legs = valid.select(
@@ -116,7 +121,7 @@ def compare(requests: DataFrame, enriched: DataFrame) -> DataFrame:
             F.struct(F.lit(2).alias("side"), F.col("t2").alias("key")),
         )).alias("leg"),
     ).select("request_id", "metric", "start_date", "leg.side", "leg.key")
-    rows = enriched.select(F.upper("ticker").alias("key"), "date", *METRICS)
+    rows = enriched.select(F.upper("ticker").alias("key"), "date", *METRICS).repartition("date")
     matched = legs.join(rows, "key").where(F.col("date") >= F.col("start_date"))
     valued = matched.select("request_id", "date", "side", metric_value(F.col("metric")).alias("value"))
     return valued.groupBy("request_id", "date").agg(
@@ -133,7 +138,7 @@ def count_invalid_requests(requests: DataFrame) -> int:
 def compare_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer every logged comparison request."""
     requests = read_table(spark, source_dir, "compare_requests")
-    return compare(requests, base.enriched(spark, source_dir))
+    return compare(requests, base.enriched_metrics(spark, source_dir))
 
 
 # SQL stating what the jobs above return, over the raw tables.

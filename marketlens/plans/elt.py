@@ -77,7 +77,7 @@ def load_runs(spark: SparkSession, store: TableStore, bars: DataFrame, requests:
 
     started = pending.select("run_id", "run_started_at")
     new_ledger = started if ledger is None else ledger.select("run_id", "run_started_at").unionByName(started)
-    store.replace(LEDGER, new_ledger.coalesce(1))
+    store.replace(LEDGER, new_ledger)
     report["pending_runs"] = pending_count
     return report
 

@@ -59,7 +59,7 @@ def history(enriched: DataFrame, ticker: str = "^MKTX", start_date: str = DEFAUL
 def ticker_history(spark: SparkSession, source_dir: str, ticker: str = "^MKTX",
                    start_date: str = DEFAULT_START, end_date: str | None = None) -> DataFrame:
     """One ticker's stored history with its indicators."""
-    return history(base.enriched(spark, source_dir), ticker, start_date, end_date)
+    return history(base.enriched_metrics(spark, source_dir), ticker, start_date, end_date)
 
 
 def missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,14 +91,15 @@ def yearly_by_sector(spark: SparkSession, source_dir: str, sectors: list[str] |
 def yearly_by_ticker(spark: SparkSession, source_dir: str, sectors: list[str] | None = None,
                      tickers: list[str] | None = None) -> DataFrame:
     """Average close per year and ticker."""
-    return yearly_by(base.enriched(spark, source_dir), "ticker", sectors, tickers).select(
+    rows = base.enriched(spark, source_dir) if sectors is not None else base.enriched_metrics(spark, source_dir)
+    return yearly_by(rows, "ticker", sectors, tickers).select(
         "year", "ticker", "avg_price"
     )
 
 
 def yearly_summary(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
     """Average close and bar count (NULL closes included) per year from ``year``."""
-    e = base.enriched(spark, source_dir)
+    e = base.enriched_metrics(spark, source_dir)
     return (
         e.where(F.col("date") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
         .groupBy(C.calendar_year("date").alias("year"))

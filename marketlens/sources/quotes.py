@@ -92,6 +92,15 @@ def conform_quotes(bars: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate delivered frames by column name, keeping duplicates; a
+    column missing from some frames (such as ``adj_close``) becomes NULL."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def unpivot_quotes(wide: DataFrame, date_col: str = "date") -> DataFrame:
     """Wide download frame -> one row per date and ticker.
 

@@ -89,7 +89,7 @@ def stream_run_counts(spark: SparkSession, source_dir: str, warehouse: str | Non
     def merge(updated: DataFrame, epoch: int) -> None:
         current = store.read("run_counts")
         merged = updated if current is None else current.join(updated.select("run_id"), "run_id", "left_anti").unionByName(updated)
-        store.replace("run_counts", merged.coalesce(1))
+        store.replace("run_counts", merged)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{warehouse}/_checkpoint")
     return store.read("run_counts").select(
