@@ -92,7 +92,7 @@ def checks(store: TableStore, requests: DataFrame, bars: DataFrame) -> dict:
         .orderBy("year")
     )
     return {
-        "stored_prices": store.read("tickers_prices").count(),
+        "stored_prices": tables.read_prices(store).count(),
         "yearly_summary": [r.asDict() for r in yearly.collect()],
         "missing_sector_rows": enriched.where(C.is_blank("sector")).count(),
         "missing_tickers": quotes.missing_tickers(requests, bars).count(),
@@ -110,7 +110,7 @@ def run_flow(spark: SparkSession, source_dir: str, warehouse: str) -> dict:
     report = {"companies": tables.replace_companies(store, constituents.clean_constituents(pages))}
     report["load"] = load_runs(spark, store, bars, requests)
     # Enrichment runs only after the load above returned without error.
-    prices = versions.prices(store.read("tickers_prices"))
+    prices = versions.prices(tables.read_prices(store))
     companies = store.read("tickers_info").select(*COMPANY_COLUMNS)
     report["enrich"] = tables.replace_enriched(store, base.enrich(prices, companies))
     report["checks"] = checks(store, requests, bars)

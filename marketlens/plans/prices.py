@@ -71,7 +71,7 @@ def upsert_prices(spark: SparkSession, source_dir: str, warehouse: str | None =
     """Merge every delivered bar into ``tickers_prices`` and return the table."""
     store = TableStore(spark, warehouse or fresh_folder(spark, "warehouse"))
     tables.upsert_prices(store, base.ingested(spark, source_dir))
-    return versions.prices(store.read("tickers_prices"))
+    return versions.prices(tables.read_prices(store))
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def reload_prices(spark: SparkSession, source_dir: str, run_id: int | None = Non
     """Replace the price table with one run's in-range bars, repeats kept.
 
     The default run is the latest started (then the greatest id).  The table
-    is written in one overwrite, clustered by ticker then date.
+    is written in one overwrite, clustered by month, ticker and date.
     """
     rows = ingest_quotes(spark, source_dir)
     if run_id is None:
@@ -222,11 +222,8 @@ def reload_prices(spark: SparkSession, source_dir: str, run_id: int | None = Non
     else:
         rows = rows.where(F.col("run_id") == F.lit(run_id))
     store = TableStore(spark, warehouse or fresh_folder(spark, "warehouse"))
-    obs = Observation("reload")
-    loaded = rows.select(*PRICE_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows_loaded"))
-    store.replace("tickers_prices", loaded.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date"))
-    log.info("reload: %s", dict(obs.get))
-    return store.read("tickers_prices")
+    tables.replace_prices(store, rows.select(*PRICE_COLUMNS))
+    return tables.read_prices(store).select(*PRICE_COLUMNS)
 
 
 # SQL stating what the jobs above return, over the raw tables.

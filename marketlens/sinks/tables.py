@@ -8,12 +8,14 @@ pass over the data.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlens.functions import columns as C
 from marketlens.operators import versions
+from marketlens.sinks import fs
 from marketlens.sinks.store import TableStore
 
 log = logging.getLogger("marketlens")
@@ -29,22 +31,88 @@ def reject_null_keys(rows: DataFrame, keys: tuple[str, ...] = ("date", "ticker")
     return rows.withColumn(keys[-1], F.coalesce(guard.cast(rows.schema[keys[-1]].dataType), F.col(keys[-1])))
 
 
-def upsert_prices(store: TableStore, batch: DataFrame, name: str = "tickers_prices") -> dict:
+PRICES_NAME = "tickers_prices"
+PERIOD = "month"
+
+
+def _month() -> F.Column:
+    return F.date_trunc("month", F.col("date")).cast("date")
+
+
+def prices_path(store: TableStore) -> str:
+    return f"{store.root}/{PRICES_NAME}"
+
+
+def read_prices(store: TableStore) -> DataFrame | None:
+    """The stored price table with its version columns, or None before the
+    first load.  Filters on ``month`` prune whole partitions."""
+    path = prices_path(store)
+    if not any(n.startswith(f"{PERIOD}=") for n in fs.list_names(store.spark, path)):
+        return None
+    return store.spark.read.parquet(path)
+
+
+def _write_months(spark, rows: DataFrame, path: str, staging: str, dynamic: bool, count_as: str) -> dict:
+    """Materialise ``rows`` in a staging folder, then write them into the
+    table in one job: with ``dynamic`` only the months present are replaced,
+    otherwise the whole table.  The staging step keeps the final job from
+    reading the partitions it overwrites, and a failure before the final
+    commit leaves the table as it was."""
+    ordered = rows.withColumn(PERIOD, _month()).repartitionByRange(PERIOD, "ticker").sortWithinPartitions(
+        PERIOD, "ticker", "date"
+    )
+    # Counted after the range partitioning, whose sampling pass would
+    # otherwise count rows too.
+    obs = Observation(count_as)
+    ordered = ordered.observe(obs, F.count(F.lit(1)).alias(count_as))
+    ordered.write.mode("errorifexists").partitionBy(PERIOD).parquet(staging)
+    metrics = dict(obs.get)
+    staged = spark.read.parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .partitionBy(PERIOD)
+        .parquet(path)
+    )
+    fs.delete(spark, staging)
+    return metrics
+
+
+def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
     """Merge a batch of delivered bars into the price table.
 
     ``batch`` holds the price columns plus ``fetched_at`` and ``fetch_id``.
-    The table is created when missing; a NULL key rejects the whole batch;
-    the merged table is written as a new version, so a failed write keeps the
-    previous one and rerunning a batch leaves the table unchanged.
+    The table is partitioned by month and only the months the batch touches
+    are read, merged and rewritten, so a daily load rewrites the current
+    month, not the whole history.  The table is created when missing; a NULL
+    key rejects the whole batch before anything is replaced; rerunning a
+    batch leaves the table unchanged, because the latest-version rule is a
+    maximum.
     """
+    spark = store.spark
     incoming = reject_null_keys(batch.select(*versions.STORED_PRICE_COLUMNS))
-    merged = versions.merge_versions(store.read(name), incoming)
-    obs = Observation("upsert")
-    merged = merged.observe(obs, F.count(F.lit(1)).alias("stored_rows"))
-    path = store.replace(name, merged.sortWithinPartitions("ticker", "date"))
-    metrics = dict(obs.get)
-    log.info("upsert %s: %s", name, metrics)
-    return {"path": path, **metrics}
+    stored = read_prices(store)
+    if stored is None:
+        merged = versions.latest_versions(incoming)
+    else:
+        touched = incoming.select(_month().alias(PERIOD)).distinct()
+        # A semi-join on the partition column: Spark prunes untouched months
+        # at run time (dynamic partition pruning).
+        current = stored.join(touched, PERIOD, "left_semi").select(*versions.STORED_PRICE_COLUMNS)
+        merged = versions.latest_versions(current.unionByName(incoming))
+    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+    metrics = _write_months(spark, merged, prices_path(store), staging, dynamic=True, count_as="rows_written")
+    log.info("upsert %s: %s", PRICES_NAME, metrics)
+    return {"path": prices_path(store), **metrics}
+
+
+def replace_prices(store: TableStore, rows: DataFrame) -> dict:
+    """Replace the whole price table with ``rows`` (repeats kept) in one
+    write, clustered by month, ticker and date."""
+    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+    metrics = _write_months(store.spark, rows, prices_path(store), staging, dynamic=False, count_as="rows_loaded")
+    log.info("reload %s: %s", PRICES_NAME, metrics)
+    return {"path": prices_path(store), **metrics}
 
 
 def replace_enriched(store: TableStore, enriched: DataFrame, name: str = "tickers_data") -> dict:

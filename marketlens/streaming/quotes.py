@@ -63,7 +63,7 @@ def stream_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str | N
         tables.upsert_prices(store, batch)
 
     _run(rows.writeStream.foreachBatch(merge), f"{warehouse}/_checkpoint")
-    stored = store.read("tickers_prices")
+    stored = tables.read_prices(store)
     if stored is None:
         return spark.createDataFrame([], PRICES)
     return versions.prices(stored)
@@ -117,7 +117,7 @@ def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str |
         try:
             tables.upsert_prices(store, batch)
             touched = batch.select("ticker").distinct()
-            prices = versions.prices(store.read("tickers_prices"))
+            prices = versions.prices(tables.read_prices(store))
             companies = store.read("tickers_info")
             fresh = base.enrich(prices.join(touched, "ticker", "left_semi"), companies)
             current = store.read("tickers_data")

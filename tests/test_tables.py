@@ -28,7 +28,7 @@ def row(key, close, fetched, fid, d=0):
 
 
 def table(store):
-    return sorted((r.ticker, r.close) for r in versions.prices(store.read("tickers_prices")).collect())
+    return sorted((r.ticker, r.close) for r in versions.prices(tables.read_prices(store)).collect())
 
 
 def test_upsert_replaces_and_keeps(spark, workdir):
@@ -40,7 +40,7 @@ def test_upsert_replaces_and_keeps(spark, workdir):
     assert table(store) == [("a", 1.0), ("b", 20.0), ("c", 30.0)]
     tables.upsert_prices(store, incoming)
     assert table(store) == [("a", 1.0), ("b", 20.0), ("c", 30.0)]
-    assert len(store.versions("tickers_prices")) == 3
+
 
 
 def test_older_delivery_does_not_replace_newer(spark, workdir):
@@ -138,10 +138,10 @@ def test_restart_skips_loaded_runs(spark, workdir):
     store = TableStore(spark, warehouse)
     # A stop after the price table was written but before the ledger: the
     # restart merges those runs again, which changes nothing.
-    store.replace("tickers_prices", prices.base.stored_prices(spark, source))
+    tables.upsert_prices(store, prices.base.ingested(spark, source))
     report = elt.run_flow(spark, source, warehouse)
     assert report["load"]["pending_runs"] == 2
-    assert store.read("tickers_prices").count() == 9
+    assert tables.read_prices(store).count() == 9
 
 
 def test_failed_write_keeps_previous_version(spark, workdir):
@@ -151,3 +151,16 @@ def test_failed_write_keeps_previous_version(spark, workdir):
     with pytest.raises(Exception):
         store.replace("t", boom)
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_upsert_rewrites_only_touched_months(spark, workdir):
+    import os
+
+    store = TableStore(spark, workdir)
+    rows = [row("a", 1.0, "2024-01-01 00:00:00", 1, d=0), row("a", 2.0, "2024-01-01 00:00:00", 1, d=40)]
+    tables.upsert_prices(store, batch(spark, rows))
+    january = os.path.join(tables.prices_path(store), "month=2024-01-01")
+    before = sorted(os.listdir(january))
+    tables.upsert_prices(store, batch(spark, [row("a", 3.0, "2024-03-01 00:00:00", 2, d=41)]))
+    assert sorted(os.listdir(january)) == before
+    assert table(store) == [("a", 1.0), ("a", 2.0), ("a", 3.0)]
