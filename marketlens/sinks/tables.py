@@ -115,6 +115,33 @@ def replace_prices(store: TableStore, rows: DataFrame) -> dict:
     return {"path": prices_path(store), **metrics}
 
 
+def append_prices(store: TableStore, rows: DataFrame) -> dict:
+    """Append rows to the price table without any key check (later files of
+    a reload).  Spark moves the new files in at job commit, so a failed
+    append adds nothing."""
+    obs = Observation("append")
+    counted = rows.select(*[c for c in versions.STORED_PRICE_COLUMNS if c in rows.columns]).observe(
+        obs, F.count(F.lit(1)).alias("rows_appended")
+    )
+    counted.withColumn(PERIOD, _month()).write.mode("append").partitionBy(PERIOD).parquet(prices_path(store))
+    return {"path": prices_path(store), **dict(obs.get)}
+
+
+def register_views(store: TableStore) -> list[str]:
+    """Expose the stored tables as temporary views for SQL users."""
+    names = []
+    prices = read_prices(store)
+    if prices is not None:
+        prices.createOrReplaceTempView(PRICES_NAME)
+        names.append(PRICES_NAME)
+    for name in ("tickers_info", "tickers_data"):
+        table = store.read(name)
+        if table is not None:
+            table.createOrReplaceTempView(name)
+            names.append(name)
+    return names
+
+
 def replace_enriched(store: TableStore, enriched: DataFrame, name: str = "tickers_data") -> dict:
     """Replace the enriched table as a whole, clustered by ticker and sector.
 

@@ -164,3 +164,16 @@ def test_upsert_rewrites_only_touched_months(spark, workdir):
     tables.upsert_prices(store, batch(spark, [row("a", 3.0, "2024-03-01 00:00:00", 2, d=41)]))
     assert sorted(os.listdir(january)) == before
     assert table(store) == [("a", 1.0), ("a", 2.0), ("a", 3.0)]
+
+
+def test_reload_then_append_and_views(spark, workdir):
+    store = TableStore(spark, workdir)
+    first = spark.createDataFrame([(day(0), "a", 1.0, 2.0, 0.5, 1.0, 10.0)] * 2,
+                                  "date date, ticker string, open double, high double, low double, close double, "
+                                  "volume double")
+    assert tables.replace_prices(store, first)["rows_loaded"] == 2
+    assert tables.append_prices(store, first)["rows_appended"] == 2
+    assert tables.read_prices(store).count() == 4
+    assert tables.replace_prices(store, first.limit(1))["rows_loaded"] == 1
+    assert "tickers_prices" in tables.register_views(store)
+    assert spark.sql("SELECT count(*) FROM tickers_prices").first()[0] == 1
