@@ -47,37 +47,44 @@ def read_prices(store: TableStore) -> DataFrame | None:
     """The stored price table with its version columns, or None before the
     first load.  Filters on ``month`` prune whole partitions."""
     path = prices_path(store)
-    if not any(n.startswith(f"{PERIOD}=") for n in fs.list_names(store.spark, path)):
-        return None
-    return store.spark.read.parquet(path)
+    return store.spark.read.parquet(path) if _has_partitions(store, path, PERIOD) else None
 
 
-def _write_months(spark, rows: DataFrame, path: str, staging: str, dynamic: bool, count_as: str) -> dict:
+def _write_partitioned(spark, rows: DataFrame, path: str, staging: str, part: str, part_expr: F.Column,
+                       order: list[str], dynamic: bool, count_as: str) -> dict:
     """Materialise ``rows`` in a staging folder, then write them into the
-    table in one job: with ``dynamic`` only the months present are replaced,
-    otherwise the whole table.  The staging step keeps the final job from
-    reading the partitions it overwrites, and a failure before the final
-    commit leaves the table as it was."""
-    ordered = rows.withColumn(PERIOD, _month()).repartitionByRange(PERIOD, "ticker").sortWithinPartitions(
-        PERIOD, "ticker", "date"
-    )
+    table partitioned by ``part`` in one job: with ``dynamic`` only the
+    partitions present are replaced, otherwise the whole table.  The staging
+    step keeps the final job from reading the partitions it overwrites, and a
+    failure before the final commit leaves the table as it was.  Rows are
+    range-partitioned by the partition value and then ``order``, so each
+    task writes few partitions and a large partition is split by range."""
+    ordered = rows.withColumn(part, part_expr).repartitionByRange(part, order[0]).sortWithinPartitions(part, *order)
     # Counted after the range partitioning, whose sampling pass would
     # otherwise count rows too.
     obs = Observation(count_as)
     ordered = ordered.observe(obs, F.count(F.lit(1)).alias(count_as))
-    ordered.write.mode("errorifexists").partitionBy(PERIOD).parquet(staging)
+    ordered.write.mode("errorifexists").partitionBy(part).parquet(staging)
     metrics = dict(obs.get)
     staged = spark.read.parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .partitionBy(PERIOD)
+        .partitionBy(part)
         .parquet(path)
     )
     fs.delete(spark, staging)
     return metrics
 
 
+def _write_months(spark, rows: DataFrame, path: str, staging: str, dynamic: bool, count_as: str) -> dict:
+    return _write_partitioned(spark, rows, path, staging, PERIOD, _month(), ["ticker", "date"], dynamic, count_as)
+
+
+def _has_partitions(store: TableStore, path: str, part: str) -> bool:
+    return any(n.startswith(f"{part}=") for n in fs.list_names(store.spark, path))
+
+
 def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
     """Merge a batch of delivered bars into the price table.
 
@@ -161,6 +168,50 @@ def replace_enriched(store: TableStore, enriched: DataFrame, name: str = "ticker
     return {"path": path, **metrics}
 
 
+# The incrementally maintained enriched table is split into ticker buckets,
+# so a batch that touches a few tickers rewrites only their buckets.
+BUCKET = "bucket"
+ENRICHED_BUCKETS = 64
+
+
+def ticker_bucket(buckets: int = ENRICHED_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")
+
+
+def bucketed_path(store: TableStore, name: str = "tickers_data") -> str:
+    return f"{store.root}/{name}_by_bucket"
+
+
+def read_bucketed(store: TableStore, name: str = "tickers_data") -> DataFrame | None:
+    path = bucketed_path(store, name)
+    return store.spark.read.parquet(path) if _has_partitions(store, path, BUCKET) else None
+
+
+def refresh_bucketed(store: TableStore, fresh: DataFrame, touched: DataFrame, name: str = "tickers_data") -> dict:
+    """Replace the rows of the ``touched`` tickers (a ``ticker`` column) with
+    ``fresh`` rows, rewriting only the buckets those tickers hash to.  Rows of
+    other tickers in the same buckets are carried over unchanged."""
+    current = read_bucketed(store, name)
+    columns = [c for c in fresh.columns if c != BUCKET]
+    rows = fresh.select(*columns)
+    if current is not None:
+        buckets = touched.select(ticker_bucket().alias(BUCKET)).distinct()
+        # Semi-join on the partition column: untouched buckets are pruned.
+        neighbours = (
+            current.join(buckets, BUCKET, "left_semi")
+            .join(touched.select("ticker"), "ticker", "left_anti")
+            .select(*columns)
+        )
+        rows = neighbours.unionByName(rows)
+    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+    metrics = _write_partitioned(
+        store.spark, rows, bucketed_path(store, name), staging, BUCKET, ticker_bucket(), ["ticker", "date"],
+        dynamic=True, count_as="rows_written",
+    )
+    log.info("refresh %s: %s", name, metrics)
+    return metrics
+
+
 def replace_companies(store: TableStore, companies: DataFrame, name: str = "tickers_info") -> dict:
     """Write the company list keyed by ticker, sorted by it."""
     obs = Observation("companies")

@@ -100,10 +100,11 @@ def stream_run_counts(spark: SparkSession, source_dir: str, warehouse: str | Non
 def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep ``tickers_data`` current from the bar stream.
 
-    Each micro-batch is merged into the price table; only the tickers it
-    touched get their indicators recomputed (over their whole history, which
-    the row frames need), and their rows replace the old ones.  Untouched
-    tickers are carried over without recomputation.
+    Each micro-batch is merged into the price table (only the months it
+    touches are rewritten); only the tickers it touched get their indicators
+    recomputed, over their whole history as the row frames need, and only
+    the ticker buckets holding them are rewritten.  Untouched tickers are
+    neither recomputed nor rewritten.
     """
     warehouse = warehouse or fresh_folder(spark, "stream_enrich")
     store = TableStore(spark, warehouse)
@@ -120,12 +121,14 @@ def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str |
             prices = versions.prices(tables.read_prices(store))
             companies = store.read("tickers_info")
             fresh = base.enrich(prices.join(touched, "ticker", "left_semi"), companies)
-            current = store.read("tickers_data")
-            kept = None if current is None else current.join(touched, "ticker", "left_anti")
-            merged = fresh if kept is None else kept.select(*ENRICHED_COLUMNS).unionByName(fresh.select(*ENRICHED_COLUMNS))
-            tables.replace_enriched(store, merged)
+            tables.refresh_bucketed(store, fresh.select(*ENRICHED_COLUMNS), touched)
         finally:
             batch.unpersist()
 
     _run(rows.writeStream.foreachBatch(refresh), f"{warehouse}/_checkpoint")
-    return store.read("tickers_data").select(*ENRICHED_COLUMNS)
+    stored = tables.read_bucketed(store)
+    if stored is None:
+        return spark.createDataFrame([], ", ".join(
+            f"{c} {'date' if c == 'date' else 'string' if c in ('ticker', 'sector') else 'double'}"
+            for c in ENRICHED_COLUMNS))
+    return stored.select(*ENRICHED_COLUMNS)
