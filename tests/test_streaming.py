@@ -8,7 +8,7 @@ from marketlens.operators import constituents, versions
 from marketlens.plans import base
 from marketlens.sources import quotes
 from marketlens.streaming import quotes as streams
-from tests.builders import BARS_SCHEMA, REQUESTS_SCHEMA, listing_html, ts, write_tables
+from tests.builders import BARS_SCHEMA, listing_html, ts, write_tables
 
 REQUESTS = [
     (1, 10, ts("2024-01-10 08:00:00"), "duckdb", None, "AAA", dt.date(2024, 1, 1), None, ts("2024-01-10 08:00:01")),
