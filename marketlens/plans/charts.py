@@ -118,7 +118,14 @@ def compare(requests: DataFrame, enriched: DataFrame) -> DataFrame:
             F.struct(F.lit(2).alias("side"), F.col("t2").alias("key")),
         )).alias("leg"),
     ).select("request_id", "metric", "start_date", "leg.side", "leg.key")
-    rows = enriched.select(F.upper("ticker").alias("key"), "date", *METRICS).repartition("date")
+    # Only requested tickers move: the semi-join on the (few) requested keys
+    # filters the enriched rows before they are spread by date.
+    wanted = legs.select("key").distinct()
+    rows = (
+        enriched.select(F.upper("ticker").alias("key"), "date", *METRICS)
+        .join(wanted, "key", "left_semi")
+        .repartition("date")
+    )
     matched = legs.join(rows, "key").where(F.col("date") >= F.col("start_date"))
     valued = matched.select("request_id", "date", "side", metric_value(F.col("metric")).alias("value"))
     return valued.groupBy("request_id", "date").agg(

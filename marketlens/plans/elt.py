@@ -82,9 +82,10 @@ def load_runs(spark: SparkSession, store: TableStore, bars: DataFrame, requests:
     return report
 
 
-def checks(store: TableStore, requests: DataFrame, bars: DataFrame) -> dict:
-    """The load log: stored rows, the yearly summary, rows with a missing
-    sector and requests that delivered nothing."""
+def checks(store: TableStore, requests: DataFrame, bars: DataFrame, enriched_metrics: dict) -> dict:
+    """The load log: stored rows and rows with a missing sector (both counted
+    while the enriched table was written), the yearly summary and the
+    requests that delivered nothing."""
     enriched = store.read("tickers_data")
     yearly = (
         enriched.groupBy(C.calendar_year("date").alias("year"))
@@ -92,9 +93,9 @@ def checks(store: TableStore, requests: DataFrame, bars: DataFrame) -> dict:
         .orderBy("year")
     )
     return {
-        "stored_prices": tables.read_prices(store).count(),
+        "stored_rows": enriched_metrics["stored_rows"],
+        "missing_sector_rows": enriched_metrics["blank_sector_rows"],
         "yearly_summary": [r.asDict() for r in yearly.collect()],
-        "missing_sector_rows": enriched.where(C.is_blank("sector")).count(),
         "missing_tickers": quotes.missing_tickers(requests, bars).count(),
     }
 
@@ -113,7 +114,7 @@ def run_flow(spark: SparkSession, source_dir: str, warehouse: str) -> dict:
     prices = versions.prices(tables.read_prices(store))
     companies = store.read("tickers_info").select(*COMPANY_COLUMNS)
     report["enrich"] = tables.replace_enriched(store, base.enrich(prices, companies))
-    report["checks"] = checks(store, requests, bars)
+    report["checks"] = checks(store, requests, bars, report["enrich"])
     log.info("run_elt: %s", report)
     return report
 
