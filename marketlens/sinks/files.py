@@ -63,13 +63,13 @@ def period_of(grain: str) -> F.Column:
 def write_by_period(prices: DataFrame, path: str, grain: str = "month") -> None:
     """Store prices with one folder per period.
 
-    Rows are range-partitioned by period, then ticker: each task writes into
-    few period folders, and a period too large for one task is split by
-    ticker range instead of landing in one task.
+    The ``rebalance`` hint shuffles rows by period, so each task writes few
+    period folders, and adaptive execution splits a period too large for one
+    task and merges small ones.
     """
     with_period = prices.select(*PRICE_COLUMNS, period_of(grain).alias("period"))
     (
-        with_period.repartitionByRange("period", "ticker")
+        with_period.hint("rebalance", "period")
         .sortWithinPartitions("period", "ticker", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -51,19 +51,24 @@ def read_prices(store: TableStore) -> DataFrame | None:
 
 
 def _write_partitioned(spark, rows: DataFrame, path: str, staging: str, part: str, part_expr: F.Column,
-                       order: list[str], dynamic: bool, count_as: str) -> dict:
-    """Materialise ``rows`` in a staging folder, then write them into the
-    table partitioned by ``part`` in one job: with ``dynamic`` only the
-    partitions present are replaced, otherwise the whole table.  The staging
-    step keeps the final job from reading the partitions it overwrites, and a
-    failure before the final commit leaves the table as it was.  Rows are
-    range-partitioned by the partition value and then ``order``, so each
-    task writes few partitions and a large partition is split by range."""
-    ordered = rows.withColumn(part, part_expr).repartitionByRange(part, order[0]).sortWithinPartitions(part, *order)
-    # Counted after the range partitioning, whose sampling pass would
-    # otherwise count rows too.
+                       order: list[str], dynamic: bool, count_as: str, direct: bool = False) -> dict:
+    """Write ``rows`` into the table partitioned by ``part`` in one job: with
+    ``dynamic`` only the partitions present are replaced, otherwise the whole
+    table.
+
+    Unless ``direct`` (the table does not exist yet), the rows are first
+    materialised in a staging folder, so the final job does not read the
+    partitions it overwrites; a failure before the final commit leaves the
+    table as it was.  The ``rebalance`` hint shuffles by the partition value
+    and lets adaptive execution split an oversized partition and merge small
+    ones, so files are neither tiny nor huge, without a sampling pass.
+    """
+    ordered = rows.withColumn(part, part_expr).hint("rebalance", part).sortWithinPartitions(part, *order)
     obs = Observation(count_as)
     ordered = ordered.observe(obs, F.count(F.lit(1)).alias(count_as))
+    if direct:
+        ordered.write.mode("overwrite").partitionBy(part).parquet(path)
+        return dict(obs.get)
     ordered.write.mode("errorifexists").partitionBy(part).parquet(staging)
     metrics = dict(obs.get)
     staged = spark.read.parquet(staging)
@@ -77,8 +82,10 @@ def _write_partitioned(spark, rows: DataFrame, path: str, staging: str, part: st
     return metrics
 
 
-def _write_months(spark, rows: DataFrame, path: str, staging: str, dynamic: bool, count_as: str) -> dict:
-    return _write_partitioned(spark, rows, path, staging, PERIOD, _month(), ["ticker", "date"], dynamic, count_as)
+def _write_months(spark, rows: DataFrame, path: str, staging: str, dynamic: bool, count_as: str,
+                  direct: bool = False) -> dict:
+    return _write_partitioned(spark, rows, path, staging, PERIOD, _month(), ["ticker", "date"], dynamic, count_as,
+                              direct)
 
 
 def _has_partitions(store: TableStore, path: str, part: str) -> bool:
@@ -108,7 +115,8 @@ def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
         current = stored.join(touched, PERIOD, "left_semi").select(*versions.STORED_PRICE_COLUMNS)
         merged = versions.latest_versions(current.unionByName(incoming))
     staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
-    metrics = _write_months(spark, merged, prices_path(store), staging, dynamic=True, count_as="rows_written")
+    metrics = _write_months(spark, merged, prices_path(store), staging, dynamic=True, count_as="rows_written",
+                            direct=stored is None)
     log.info("upsert %s: %s", PRICES_NAME, metrics)
     return {"path": prices_path(store), **metrics}
 
