@@ -160,9 +160,11 @@ def register_views(store: TableStore) -> list[str]:
 def replace_enriched(store: TableStore, enriched: DataFrame, name: str = "tickers_data") -> dict:
     """Replace the enriched table as a whole, clustered by ticker and sector.
 
-    The rows arrive partitioned by ticker from the indicator windows; sorting
-    within those partitions clusters each file without another shuffle.
-    Reports the stored row count and the rows with a NULL or blank sector.
+    The rows arrive partitioned by ticker and sorted by ticker and date from
+    the indicator windows.  A ticker has one sector, so that order already
+    clusters files by ticker and sector: the sort below is satisfied by the
+    window's order and costs neither a shuffle nor a second sort.  Reports
+    the stored row count and the rows with a NULL or blank sector.
     """
     obs = Observation("enrich")
     observed = enriched.observe(
@@ -170,7 +172,7 @@ def replace_enriched(store: TableStore, enriched: DataFrame, name: str = "ticker
         F.count(F.lit(1)).alias("stored_rows"),
         F.count_if(C.is_blank("sector")).alias("blank_sector_rows"),
     )
-    path = store.replace(name, observed.sortWithinPartitions("ticker", "sector", "date"))
+    path = store.replace(name, observed.sortWithinPartitions("ticker", "date"))
     metrics = dict(obs.get)
     log.info("replace %s: %s", name, metrics)
     return {"path": path, **metrics}
