@@ -187,24 +187,45 @@ def _cutoff(value: str | dt.datetime) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def incremental_load(spark: SparkSession, source_dir: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+def incremental_load(spark: SparkSession, source_dir: str, cutoff: str = "2024-07-01 00:00:00",
+                     warehouse: str | None = None) -> DataFrame:
     """Stored table from deliveries before ``cutoff``, plus only the newer
     bars of later deliveries: per ticker, dates after its latest stored date.
-    Stored rows are never revised."""
+    Stored rows are never revised.  The stored table is written first and
+    the new rows are appended to it, so rerunning with the same cutoff
+    appends nothing."""
     rows = base.ingested(spark, source_dir)
-    before = rows.where(F.col("fetched_at") < _cutoff(cutoff))
-    after = rows.where(F.col("fetched_at") >= _cutoff(cutoff))
-    return append_newer(versions.latest_versions(before), versions.latest_versions(after))
+    store = TableStore(spark, warehouse or fresh_folder(spark, "warehouse"))
+    tables.upsert_prices(store, rows.where(F.col("fetched_at") < _cutoff(cutoff)))
+    incoming = versions.latest_versions(rows.where(F.col("fetched_at") >= _cutoff(cutoff)))
+    append_newer_rows(store, incoming)
+    return tables.read_prices(store).select(*PRICE_COLUMNS)
 
 
-def append_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``stored`` plus the ``incoming`` rows dated after the ticker's latest
-    stored date (all rows of tickers not yet stored)."""
+def append_newer_rows(store: TableStore, incoming: DataFrame) -> dict:
+    """Append the ``incoming`` rows (with their versions) dated after their
+    ticker's latest stored date; a ticker not stored yet takes all its rows."""
+    stored = tables.read_prices(store)
+    if stored is None:
+        return tables.upsert_prices(store, incoming)
+    return tables.append_prices(store, newer_rows(stored, incoming))
+
+
+def newer_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` rows dated after the latest stored date of their
+    ticker (all rows of tickers not yet stored).  The latest dates are one
+    row per ticker, joined to the incoming rows on the ticker."""
     latest = stored.groupBy("ticker").agg(F.max("date").alias("_latest"))
-    fresh = incoming.join(latest, "ticker", "left").where(
-        F.col("_latest").isNull() | (F.col("date") > F.col("_latest"))
+    return (
+        incoming.join(latest, "ticker", "left")
+        .where(F.col("_latest").isNull() | (F.col("date") > F.col("_latest")))
+        .drop("_latest")
     )
-    return stored.select(*PRICE_COLUMNS).unionByName(fresh.select(*PRICE_COLUMNS))
+
+
+def append_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``stored`` plus :func:`newer_rows`, as price columns."""
+    return stored.select(*PRICE_COLUMNS).unionByName(newer_rows(stored, incoming).select(*PRICE_COLUMNS))
 
 
 def reload_prices(spark: SparkSession, source_dir: str, run_id: int | None = None,

@@ -89,6 +89,38 @@ def sector_membership_changes(spark: SparkSession, source_dir: str) -> DataFrame
     return membership_changes(constituents.snapshot_constituents(pages))
 
 
+def gaps(prices: DataFrame, calendar_ticker: str = "^MKTX") -> DataFrame:
+    """Trading days missing from each ticker's stored history.
+
+    A ticker's expected days are the days between its first and latest bar
+    on which ``calendar_ticker`` (the main index) has a bar, so weekends and
+    exchange holidays are not gaps.  Each ticker's span expands to at most
+    its calendar length; the index calendar is one row per trading day.
+    """
+    spans = prices.groupBy("ticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    days = spans.select("ticker", F.explode(F.sequence("_first", "_last")).alias("date"))
+    calendar = prices.where(F.col("ticker") == calendar_ticker).select("date").distinct()
+    expected = days.join(calendar, "date", "left_semi")
+    return expected.join(prices.select("ticker", "date"), ["ticker", "date"], "left_anti").select("ticker", "date")
+
+
+def price_gaps(spark: SparkSession, source_dir: str, calendar_ticker: str = "^MKTX") -> DataFrame:
+    """Days the main index traded but a ticker, inside its own history, has no bar."""
+    return gaps(base.price_table(spark, source_dir), calendar_ticker)
+
+
+PRICE_GAPS_SQL = f"""
+WITH prices AS ({base.PRICE_TABLE_SQL}),
+spans AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM prices GROUP BY ticker),
+days AS (SELECT ticker, CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS date
+         FROM spans),
+calendar AS (SELECT DISTINCT date FROM prices WHERE ticker = '^MKTX')
+SELECT d.ticker, d.date FROM days AS d
+WHERE d.date IN (SELECT date FROM calendar)
+  AND NOT EXISTS (SELECT 1 FROM prices AS p WHERE p.ticker = d.ticker AND p.date = d.date)
+"""
+
+
 # SQL stating what delivery_revisions returns, over the raw tables.
 DELIVERY_REVISIONS_SQL = f"""
 WITH ranked AS (

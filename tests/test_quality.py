@@ -41,3 +41,14 @@ def test_membership_changes(spark):
     snaps = spark.createDataFrame(rows, "snapshot_date date, ticker string, company string, sector string")
     out = sorted(tuple(r) for r in quality.membership_changes(snaps).collect())
     assert out == [(d2, "B", "left", "b", "s"), (d2, "C", "joined", "c", "t"), (d3, "B", "joined", "b2", "s")]
+
+
+def test_gaps_follow_the_index_calendar(spark):
+    from marketlens.functions.schemas import PRICES
+
+    index_days = [0, 1, 2, 3, 4, 7]
+    rows = [(day(d), "^MKTX", 1.0, 1.0, 1.0, 1.0, 1.0) for d in index_days]
+    rows += [(day(d), "A", 1.0, 1.0, 1.0, 1.0, 1.0) for d in (1, 2, 7)]
+    rows += [(day(d), "C", 1.0, 1.0, 1.0, 1.0, 1.0) for d in range(0, 9)]
+    out = sorted((r.ticker, r.date) for r in quality.gaps(spark.createDataFrame(rows, PRICES)).collect())
+    assert out == [("A", day(3)), ("A", day(4))]

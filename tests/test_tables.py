@@ -177,3 +177,17 @@ def test_reload_then_append_and_views(spark, workdir):
     assert tables.replace_prices(store, first.limit(1))["rows_loaded"] == 1
     assert "tickers_prices" in tables.register_views(store)
     assert spark.sql("SELECT count(*) FROM tickers_prices").first()[0] == 1
+
+
+def test_incremental_load_appends_only_newer_rows(spark, workdir):
+    from marketlens.plans.prices import append_newer_rows
+
+    store = TableStore(spark, workdir)
+    tables.upsert_prices(store, batch(spark, [row("a", 1.0, "2024-01-01 00:00:00", 1, d=0),
+                                              row("a", 2.0, "2024-01-01 00:00:00", 1, d=1)]))
+    incoming = batch(spark, [row("a", 9.0, "2024-02-01 00:00:00", 2, d=1), row("a", 3.0, "2024-02-01 00:00:00", 2, d=2),
+                             row("b", 4.0, "2024-02-01 00:00:00", 2, d=0)])
+    append_newer_rows(store, incoming)
+    assert table(store) == [("a", 1.0), ("a", 2.0), ("a", 3.0), ("b", 4.0)]
+    append_newer_rows(store, incoming)
+    assert table(store) == [("a", 1.0), ("a", 2.0), ("a", 3.0), ("b", 4.0)]
