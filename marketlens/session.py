@@ -16,6 +16,9 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Listing pages are tens of kilobytes each; cap Arrow batches by bytes,
+    # not only by rows, so a Python worker never holds a huge batch of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
 }
 
