@@ -255,3 +255,31 @@ SELECT CAST(lower_edge.k + 1 AS INTEGER) AS bin, lower_edge.e AS lower, upper_ed
        (SELECT count(*) FROM binned WHERE binned.bin = lower_edge.k + 1) AS count
 FROM edges AS lower_edge JOIN edges AS upper_edge ON upper_edge.k = lower_edge.k + 1
 """
+
+
+# SQL over the raw tables plus a ``tickers_info`` relation (the company list,
+# which comes from HTML pages and so is supplied from outside the SQL).
+
+ENRICH_PRICES_SQL = base.ENRICHED_SQL
+
+YEARLY_BY_SECTOR_SQL = f"""
+SELECT CAST(year(date) AS BIGINT) AS year, sector, avg(close) AS avg_price
+FROM ({base.ENRICHED_SQL}) AS e GROUP BY 1, 2
+"""
+
+MISSING_SECTOR_SQL = f"""
+SELECT ticker, date, sector FROM ({base.ENRICHED_SQL}) AS e
+WHERE sector IS NULL OR regexp_matches(sector, '^\\s*$')
+"""
+
+SECTOR_GROWTH_SQL = f"""
+WITH y AS ({YEARLY_BY_SECTOR_SQL}),
+g AS (
+  SELECT y.year, y.sector, y.avg_price,
+         CASE WHEN p.avg_price <> 0 THEN y.avg_price / p.avg_price - 1 END AS growth
+  FROM y LEFT JOIN y AS p ON p.year = y.year - 1 AND p.sector IS NOT DISTINCT FROM y.sector)
+SELECT year, sector, avg_price, growth,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY growth DESC NULLS LAST, sector ASC NULLS LAST)
+            AS INTEGER) AS rank
+FROM g
+"""
