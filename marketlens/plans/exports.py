@@ -58,7 +58,7 @@ def retain_recent(spark: SparkSession, source_dir: str, as_of: str | None = None
     ``as_of - days`` (``as_of`` defaults to the latest stored date)."""
     path = target or fresh_folder(spark, "retained")
     prices = base.price_table(spark, source_dir)
-    files.write_by_period(prices, path, "month")
+    written = files.write_by_period(prices, path, "month")
     if as_of is None:
         latest = spark.read.parquet(path).agg(F.max("date")).first()[0]
         if latest is None:
@@ -66,5 +66,5 @@ def retain_recent(spark: SparkSession, source_dir: str, as_of: str | None = None
         cutoff = latest
     else:
         cutoff = dt.date.fromisoformat(as_of)
-    files.drop_expired_months(spark, path, cutoff, days)
+    files.drop_expired_months(spark, written, cutoff, days)
     return files.read_by_period(spark, path)

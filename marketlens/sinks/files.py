@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,22 +60,27 @@ def period_of(grain: str) -> F.Column:
     return F.date_trunc(grain, F.col("date")).cast("date")
 
 
-def write_by_period(prices: DataFrame, path: str, grain: str = "month") -> None:
-    """Store prices with one folder per period.
+def write_by_period(prices: DataFrame, path: str, grain: str = "month") -> list[str]:
+    """Store prices with one folder per period and return the folders this
+    write produced (one name per period present in ``prices``).
 
     The ``rebalance`` hint shuffles rows by period, so each task writes few
     period folders, and adaptive execution splits a period too large for one
-    task and merges small ones.
+    task and merges small ones.  Periods are counted while writing, so the
+    folder names come back without a second pass over the rows.
     """
     with_period = prices.select(*PRICE_COLUMNS, period_of(grain).alias("period"))
+    obs = Observation("periods")
+    observed = with_period.observe(obs, F.collect_set(F.col("period").cast("string")).alias("periods"))
     (
-        with_period.hint("rebalance", "period")
+        observed.hint("rebalance", "period")
         .sortWithinPartitions("period", "ticker", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
     )
+    return sorted(f"{path.rstrip('/')}/period={p}" for p in obs.get["periods"])
 
 
 def read_by_period(spark: SparkSession, path: str) -> DataFrame:
@@ -88,26 +93,22 @@ def _month_end(first_day: dt.date) -> dt.date:
     return nxt - dt.timedelta(days=1)
 
 
-def expired_months(spark: SparkSession, path: str, as_of: dt.date, days: int = 60) -> list[str]:
-    """Monthly partition folders whose last day is before ``as_of - days``.
-
-    Only folder names are listed; no data file is read.
-    """
+def expired_months(folders: list[str], as_of: dt.date, days: int = 60) -> list[str]:
+    """The monthly partition folders whose last day is before ``as_of - days``."""
     limit = as_of - dt.timedelta(days=days)
     expired = []
-    for name in fs.list_names(spark, path):
-        if not name.startswith("period="):
-            continue
-        first_day = dt.date.fromisoformat(name[len("period="):])
+    for folder in folders:
+        first_day = dt.date.fromisoformat(folder.rsplit("period=", 1)[1])
         if _month_end(first_day) < limit:
-            expired.append(f"{path.rstrip('/')}/{name}")
+            expired.append(folder)
     return sorted(expired)
 
 
-def drop_expired_months(spark: SparkSession, path: str, as_of: dt.date, days: int = 60) -> list[str]:
-    """Delete the expired monthly partitions of a table this job wrote; kept
-    partitions are not touched."""
-    gone = expired_months(spark, path, as_of, days)
+def drop_expired_months(spark: SparkSession, written: list[str], as_of: dt.date, days: int = 60) -> list[str]:
+    """Delete the expired ones among the monthly partition folders that
+    :func:`write_by_period` just wrote; kept partitions are not touched and
+    nothing else is deleted."""
+    gone = expired_months(written, as_of, days)
     for folder in gone:
         fs.delete(spark, folder)
     return gone

@@ -57,11 +57,12 @@ def test_sample_is_one_file_of_first_rows(spark, workdir):
 def test_partitions_and_retention(spark, workdir):
     prices = price_rows(spark, "A", [1.0] * 200, [2.0] * 200)
     path = f"{workdir}/p"
-    files.write_by_period(prices, path, "month")
+    written = files.write_by_period(prices, path, "month")
     months = sorted(n for n in os.listdir(path) if n.startswith("period="))
+    assert [w.rsplit("/", 1)[1] for w in written] == months
     assert months[0] == "period=2024-01-01" and len(months) == 7
     kept_before = os.listdir(os.path.join(path, "period=2024-07-01"))
-    gone = files.drop_expired_months(spark, path, dt.date(2024, 7, 18), days=60)
+    gone = files.drop_expired_months(spark, written, dt.date(2024, 7, 18), days=60)
     assert [g.rsplit("/", 1)[1] for g in gone] == ["period=2024-01-01", "period=2024-02-01", "period=2024-03-01",
                                                    "period=2024-04-01"]
     assert os.listdir(os.path.join(path, "period=2024-07-01")) == kept_before
