@@ -49,9 +49,7 @@ def load_runs(spark: SparkSession, store: TableStore, bars: DataFrame, requests:
     pending_requests = requests.join(pending.select("run_id"), "run_id", "left_semi")
 
     # Quarantine: bars of pending runs with a problem, by run.
-    conformed = quotes.conform_quotes(bars, requests).join(
-        requests.select("fetch_id", "run_id"), "fetch_id", "left"
-    )
+    conformed = quotes.conform_quotes(bars, requests, keep_run=True)
     # Bars without a request belong to no run; they go to the NULL-run partition.
     pending_flag = pending.select("run_id", F.lit(True).alias("_pending"))
     bad = (

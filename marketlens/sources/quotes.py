@@ -63,12 +63,13 @@ def missing_tickers(requests: DataFrame, bars: DataFrame) -> DataFrame:
 PROBLEMS = ("missing_key", "no_request", "out_of_range", "nan_value")
 
 
-def conform_quotes(bars: DataFrame, requests: DataFrame) -> DataFrame:
+def conform_quotes(bars: DataFrame, requests: DataFrame, keep_run: bool = False) -> DataFrame:
     """Every delivered bar with the first problem that applies, or NULL.
 
     Problems, in order: a NULL date or ticker; no matching request; a date
     outside the requested range; a NaN price or volume.  NaN values are
-    written as NULL; a NULL price alone is not a problem.
+    written as NULL; a NULL price alone is not a problem.  ``keep_run`` adds
+    the request's ``run_id`` (NULL for bars without a request).
     """
     joined = bars.select("fetch_id", "date", "ticker", *PRICE_VALUES).join(
         _request_fields(requests).withColumn("_known", F.lit(True)), "fetch_id", "left"
@@ -84,6 +85,7 @@ def conform_quotes(bars: DataFrame, requests: DataFrame) -> DataFrame:
         .when(any_nan, F.lit("nan_value"))
     )
     return joined.select(
+        *(["run_id"] if keep_run else []),
         "fetch_id",
         "date",
         "ticker",
