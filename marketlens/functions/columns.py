@@ -65,6 +65,13 @@ def format_date(c: str | Column) -> Column:
     return F.date_format(col(c), "yyyy-MM-dd")
 
 
+def parse_date(c: str | Column, strict: bool = False) -> Column:
+    """ISO text to a date.  ``strict`` fails the job on bad text (ANSI
+    mode); otherwise bad text becomes NULL."""
+    c = col(c)
+    return F.to_date(c, "yyyy-MM-dd") if strict else c.try_cast("date")
+
+
 def calendar_year(c: str | Column) -> Column:
     return F.year(col(c)).cast("bigint")
 

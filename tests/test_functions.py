@@ -51,3 +51,12 @@ def test_blank(spark):
 def test_nan_to_null(spark):
     df = spark.createDataFrame([(float("nan"),), (1.5,), (None,)], "x double")
     assert [r[0] for r in df.select(C.nan_to_null("x")).collect()] == [None, 1.5, None]
+
+
+def test_parse_date(spark):
+    df = spark.createDataFrame([("2024-02-29",), ("not a date",), (None,)], "s string")
+    assert [r[0] for r in df.select(C.parse_date("s")).collect()] == [dt.date(2024, 2, 29), None, None]
+    import pytest
+
+    with pytest.raises(Exception):
+        df.select(C.parse_date("s", strict=True)).collect()
