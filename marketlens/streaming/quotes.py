@@ -4,8 +4,10 @@
 tables are static and joined to each micro-batch.  Progress lives in a
 checkpoint folder, and every sink write is idempotent (a replayed batch
 merges to the same table), so a restart neither loses nor double-counts
-bars.  Each job runs with ``availableNow``: it consumes everything present
-and stops, which suits scheduled runs; a long-running trigger works the same.
+bars.  The ``start_*`` functions start a query with any trigger and return
+it (a processing-time trigger keeps it running); the ``stream_*`` functions
+run with ``availableNow``, which consumes everything present and stops, and
+then return the maintained table.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.schemas import ENRICHED_COLUMNS, PRICES
 from marketlens.operators import constituents, versions
@@ -40,21 +43,27 @@ def bar_stream(spark: SparkSession, source_dir: str, pattern: str = "quote_bars*
     )
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _start(query_builder, checkpoint: str, trigger: dict) -> StreamingQuery:
+    return query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def stream_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def start_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str,
+                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Keep ``tickers_prices`` current from the bar stream.
 
     In-range bars (NaN as NULL) of each micro-batch are merged by the
     latest-version rule, so a delivery that arrives after a newer one for the
     same key does not replace it.
     """
-    warehouse = warehouse or fresh_folder(spark, "stream_upsert")
     store = TableStore(spark, warehouse)
     requests = read_table(spark, source_dir, "quote_requests")
     rows = quotes.ingested_bars(bar_stream(spark, source_dir), requests)
@@ -62,18 +71,26 @@ def stream_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str | N
     def merge(batch: DataFrame, epoch: int) -> None:
         tables.upsert_prices(store, batch)
 
-    _run(rows.writeStream.foreachBatch(merge), f"{warehouse}/_checkpoint")
-    stored = tables.read_prices(store)
+    return _start(rows.writeStream.foreachBatch(merge), f"{warehouse}/_checkpoint", trigger)
+
+
+def stream_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Consume the delivered bars present and return the price table."""
+    warehouse = warehouse or fresh_folder(spark, "stream_upsert")
+    _finish(start_quote_upsert(spark, source_dir, warehouse))
+    stored = tables.read_prices(TableStore(spark, warehouse))
     if stored is None:
         return spark.createDataFrame([], PRICES)
     return versions.prices(stored)
 
 
-def stream_run_counts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def start_run_counts(spark: SparkSession, source_dir: str, warehouse: str,
+                     trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Per run, bars read and bars inside the requested range, kept current
     as deliveries stream in.  Late deliveries still count for their run, so
-    the aggregation keeps one state row per run without a watermark."""
-    warehouse = warehouse or fresh_folder(spark, "stream_counts")
+    the aggregation keeps one state row per run without a watermark; each
+    micro-batch's updated runs replace their rows in the ``run_counts``
+    table."""
     store = TableStore(spark, warehouse)
     requests = read_table(spark, source_dir, "quote_requests").select(
         "fetch_id", "run_id", "run_started_at", "start_date", "end_date"
@@ -91,13 +108,20 @@ def stream_run_counts(spark: SparkSession, source_dir: str, warehouse: str | Non
         merged = updated if current is None else current.join(updated.select("run_id"), "run_id", "left_anti").unionByName(updated)
         store.replace("run_counts", merged)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{warehouse}/_checkpoint")
-    return store.read("run_counts").select(
+    return _start(counts.writeStream.outputMode("update").foreachBatch(merge), f"{warehouse}/_checkpoint", trigger)
+
+
+def stream_run_counts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Consume the delivered bars present and return the per-run counts."""
+    warehouse = warehouse or fresh_folder(spark, "stream_counts")
+    _finish(start_run_counts(spark, source_dir, warehouse))
+    return TableStore(spark, warehouse).read("run_counts").select(
         "run_id", "bars_read", "bars_selected", "first_fetched_at", "last_fetched_at"
     )
 
 
-def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def start_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str,
+                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Keep ``tickers_data`` current from the bar stream.
 
     Each micro-batch is merged into the price table (only the months it
@@ -106,7 +130,6 @@ def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str |
     the ticker buckets holding them are rewritten.  Untouched tickers are
     neither recomputed nor rewritten.
     """
-    warehouse = warehouse or fresh_folder(spark, "stream_enrich")
     store = TableStore(spark, warehouse)
     requests = read_table(spark, source_dir, "quote_requests")
     pages = read_table(spark, source_dir, "listing_pages")
@@ -125,8 +148,14 @@ def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str |
         finally:
             batch.unpersist()
 
-    _run(rows.writeStream.foreachBatch(refresh), f"{warehouse}/_checkpoint")
-    stored = tables.read_bucketed(store)
+    return _start(rows.writeStream.foreachBatch(refresh), f"{warehouse}/_checkpoint", trigger)
+
+
+def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Consume the delivered bars present and return the enriched table."""
+    warehouse = warehouse or fresh_folder(spark, "stream_enrich")
+    _finish(start_enrich_prices(spark, source_dir, warehouse))
+    stored = tables.read_bucketed(TableStore(spark, warehouse))
     if stored is None:
         return spark.createDataFrame([], ", ".join(
             f"{c} {'date' if c == 'date' else 'string' if c in ('ticker', 'sector') else 'double'}"

@@ -125,3 +125,20 @@ def test_stream_enrich_rewrites_only_touched_buckets(spark, workdir):
     closes = {(r.ticker, r.date.day): r.close for r in out.collect()}
     assert closes[(first, 3)] == 53.0 and closes[(other, 3)] == 8.0
     assert {r.ticker: r.sector for r in out.collect()} == {first: "Energy", other: None}
+
+
+def test_continuous_trigger_picks_up_new_files(spark, workdir):
+    folder = source(spark, f"{workdir}/raw")
+    warehouse = f"{workdir}/wh"
+    land(spark, folder, "1", bars(1, "2024-01-10 09:00:00", 0.0, days=range(1, 3)))
+    query = streams.start_quote_upsert(spark, folder, warehouse, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        land(spark, folder, "2", bars(1, "2024-01-10 09:00:00", 0.0, days=range(3, 5)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from marketlens.sinks import tables
+    from marketlens.sinks.store import TableStore
+
+    assert tables.read_prices(TableStore(spark, warehouse)).count() == 4
