@@ -283,3 +283,15 @@ SELECT year, sector, avg_price, growth,
             AS INTEGER) AS rank
 FROM g
 """
+
+TICKER_MEANS_WITH_COMPANY_SQL = f"""
+SELECT m.ticker, m.low, m.high, m.close, i.company, i.sector, i.location, i.founded_year, i.date_added
+FROM (SELECT ticker, avg(low) AS low, avg(high) AS high, avg(close) AS close
+      FROM ({base.PRICE_TABLE_SQL}) AS prices WHERE date >= DATE '2024-10-01' GROUP BY ticker) AS m
+LEFT JOIN tickers_info AS i ON i.ticker = m.ticker
+"""
+
+SECTOR_COVERAGE_SQL = f"""
+SELECT sector, count(*) AS tickers FROM ({TICKER_MEANS_WITH_COMPANY_SQL}) AS t
+WHERE sector IS NOT NULL GROUP BY sector
+"""

@@ -136,3 +136,14 @@ per_key AS (
   FROM ranked GROUP BY ticker, date)
 SELECT * FROM per_key WHERE deliveries > 1 AND first_close IS DISTINCT FROM last_close
 """
+
+# Over the raw tables plus a ``tickers_info`` relation (the company list).
+STALE_TICKERS_SQL = f"""
+WITH prices AS ({base.PRICE_TABLE_SQL}),
+latest AS (SELECT ticker, max(date) AS latest_date FROM prices GROUP BY ticker),
+newest AS (SELECT max(date) AS d FROM prices)
+SELECT i.ticker, i.company, i.sector, l.latest_date,
+       CAST(date_diff('day', l.latest_date, (SELECT d FROM newest)) AS INTEGER) AS days_behind
+FROM tickers_info AS i LEFT JOIN latest AS l ON l.ticker = i.ticker
+WHERE l.latest_date IS NULL OR date_diff('day', l.latest_date, (SELECT d FROM newest)) > 5
+"""
