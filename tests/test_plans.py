@@ -25,14 +25,14 @@ def test_indicators_shuffle_once_without_python(stored):
     text = plan_text(indicators.add_stored_indicators(stored))
     assert text.count("Exchange hashpartitioning(ticker") == 1
     assert text.count("Exchange") == 1
-    for python_node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+    for python_node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsIn"):
         assert python_node not in text
 
 
 def test_features_reuse_the_window_shuffle(stored):
     text = plan_text(market.features(stored))
     assert text.count("Exchange") == 1
-    assert "FlatMapGroupsInPandas" in text
+    assert "FlatMapGroupsInArrow" in text
 
 
 def test_history_pushes_ticker_into_scan(stored):
