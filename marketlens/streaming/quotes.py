@@ -161,3 +161,14 @@ def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str |
             f"{c} {'date' if c == 'date' else 'string' if c in ('ticker', 'sector') else 'double'}"
             for c in ENRICHED_COLUMNS))
     return stored.select(*ENRICHED_COLUMNS)
+
+
+# SQL stating what stream_run_counts returns once every file is consumed.
+STREAM_RUN_COUNTS_SQL = """
+SELECT r.run_id, count(*) AS bars_read,
+       count(*) FILTER (WHERE b.date >= r.start_date
+                         AND b.date < coalesce(r.end_date, CAST(r.run_started_at AS DATE))) AS bars_selected,
+       min(b.fetched_at) AS first_fetched_at, max(b.fetched_at) AS last_fetched_at
+FROM quote_bars AS b JOIN quote_requests AS r ON b.fetch_id = r.fetch_id
+GROUP BY r.run_id
+"""
