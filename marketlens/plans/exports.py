@@ -68,3 +68,21 @@ def retain_recent(spark: SparkSession, source_dir: str, as_of: str | None = None
         cutoff = dt.date.fromisoformat(as_of)
     files.drop_expired_months(spark, written, cutoff, days)
     return files.read_by_period(spark, path)
+
+
+# SQL stating what the export jobs read back, over the raw tables.
+
+EXPORT_SAMPLE_SQL = f"""
+SELECT * FROM ({base.PRICE_TABLE_SQL}) AS prices ORDER BY ticker, date LIMIT 1000
+"""
+
+PARTITION_BY_TIME_SQL = f"""
+SELECT *, CAST(date_trunc('month', date) AS DATE) AS period FROM ({base.PRICE_TABLE_SQL}) AS prices
+"""
+
+RETAIN_RECENT_SQL = f"""
+WITH p AS ({PARTITION_BY_TIME_SQL})
+SELECT * FROM p
+WHERE CAST(p.period + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE)
+      >= CAST((SELECT max(date) FROM p) - INTERVAL 60 DAY AS DATE)
+"""
