@@ -1,8 +1,11 @@
 """Jobs that store the keyed tables: prices, companies, enriched bars.
 
-Each write goes through :class:`TableStore`, so it is atomic, and reports its
-row counts through ``DataFrame.observe`` during the write instead of a second
-pass over the data.
+The company list and the enriched table are whole-table versions in a
+:class:`TableStore` (a version counts once its write committed).  The price
+table is partitioned by month and the streamed enriched table by ticker
+bucket; both are rewritten partition by partition through a staging folder
+and Spark's dynamic partition overwrite.  Every write reports its row counts
+through ``DataFrame.observe`` instead of a second pass over the data.
 """
 
 from __future__ import annotations
