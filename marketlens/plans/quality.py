@@ -40,7 +40,8 @@ def stale(prices: DataFrame, companies: DataFrame, days: int = 5) -> DataFrame:
     """Listed companies whose latest stored bar is more than ``days`` calendar
     days older than the latest bar of any ticker, or who have none."""
     latest = prices.groupBy("ticker").agg(F.max("date").alias("latest_date"))
-    newest = prices.agg(F.max("date")).scalar()
+    # Taken from the per-ticker maxima, so the subquery can reuse their shuffle.
+    newest = latest.agg(F.max("latest_date")).scalar()
     joined = companies.select("ticker", "company", "sector").join(latest, "ticker", "left")
     behind = F.datediff(newest, F.col("latest_date"))
     return joined.where(F.col("latest_date").isNull() | (behind > days)).select(
