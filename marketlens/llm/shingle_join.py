@@ -8,7 +8,7 @@ of the sets are compared; their differing bits bound the overlap from above, and
 only pairs that may still be similar go to the exact intersection.
 
 Documents with equal sets form one class and are compared once.  A first pass
-compares each class with one partner for every shingle it shares.  That joins
+compares each class with two partners for every shingle it shares.  That joins
 most groups of copies, however large.  The second pass compares all classes of a
 tile that are not connected yet, so no link between components is missed.
 """
@@ -75,6 +75,17 @@ def _bitmap(found: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(bits.reshape(-1, width), 0)
+
+
+def _may_be_similar(sizes: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Sets with these sizes together overlap in (sizes - differ) / 2 at most;
+    similar ones overlap in part / (part + whole) of their sizes at least."""
+    part, whole = SIMILARITY
+    return (sizes - differ) * (part + whole) >= 2 * part * sizes
+
+
 def sketch(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """For each document its set's size, a digest of the set, the bitmap, and the
     shingles by which similar sets are found."""
@@ -102,6 +113,28 @@ def sketch(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     )
 
 
+def possible_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose bitmaps allow them to be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            differ = np.zeros(len(batch), np.int64)
+            for i, (x, y) in enumerate(zip(batch.column("bits_a"), batch.column("bits_b"))):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                width = min(len(x), len(y))
+                differ[i] = np.bitwise_count(_folded(x, width) ^ _folded(y, width)).sum()
+            yield batch.select(["a", "b"]).filter(pa.array(_may_be_similar(sizes, differ)))
+
+    def side(name: str) -> DataFrame:
+        return classes.select(
+            F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}")
+        )
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+    return both.mapInArrow(run, "a long, b long").distinct()
+
+
 def for_scan(ids: DataFrame) -> DataFrame:
     """The ids for a join with the documents: sent to every scan if they are few
     enough, so that no text is shuffled."""
@@ -162,8 +195,7 @@ def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     width = 1 << int(band[0])
     bits = np.zeros((len(doc), width), np.uint64)
     for i, value in enumerate(rows["bits"]):
-        own = np.frombuffer(value.as_buffer(), np.uint64)
-        bits[i] = np.bitwise_xor.reduce(own.reshape(-1, width), 0)
+        bits[i] = _folded(np.frombuffer(value.as_buffer(), np.uint64), width)
     guest = np.array([_width(int(k)) for k in n]) > width
     across = salt.min() != salt.max()
     left, right = [], []
@@ -175,8 +207,7 @@ def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(wanted) + i + 1
         if len(at):
             differ = np.bitwise_count(bits[at] ^ bits[i]).sum(1, dtype=np.int64)
-            # overlap <= (sizes - differ) / 2, and similar sets overlap in part / (part + whole) of both sizes
-            at = at[(n[at] + n[i] - differ) * (part + whole) >= 2 * part * (n[at] + n[i])]
+            at = at[_may_be_similar(n[at] + n[i], differ)]
             left.append(np.full(len(at), doc[i]))
             right.append(doc[at])
     none = np.zeros(0, np.int64)
@@ -226,9 +257,8 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sketches = spark.read.parquet(folder)
 
     classes = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
-    chosen = sketches.join(
-        classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi"
-    )
+    others = sketches.join(classes, ["digest", "n_shingles"]).where("doc_id != first").select("digest", "doc_id").distinct()
+    chosen = sketches.where("n_shingles > 0 and doc_id is not null").join(for_scan(others), ["digest", "doc_id"], "left_anti")
     by_size = Window.partitionBy("key").orderBy("n_shingles", "doc_id")
     met = chosen.select(F.explode("head").alias("key"), "doc_id", "n_shingles").select(
         "*", F.lead("doc_id").over(by_size).alias("next"),
@@ -236,10 +266,11 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.first(F.struct("doc_id", "n_shingles")).over(by_size).alias("smallest"),
     ).where("next is not null or before is not null").checkpoint()
 
-    near = F.when(F.col("smallest.n_shingles") * whole >= F.col("n_shingles") * part, F.col("smallest.doc_id")).when(
-        F.col("before.n_shingles") * whole >= F.col("n_shingles") * part, F.col("before.doc_id")
+    partners = met.select("doc_id", "n_shingles", F.explode(F.array("smallest", "before")).alias("near")).where(
+        F.col("near.n_shingles") * whole >= F.col("n_shingles") * part
     )
-    stars = met.select(near.alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct().checkpoint()
+    stars = partners.select(F.col("near.doc_id").alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
+    stars = possible_pairs(stars, chosen).checkpoint()
     links = similar_pairs(docs, stars).checkpoint()
     groups = connected_components(links)
 
