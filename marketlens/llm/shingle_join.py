@@ -30,6 +30,8 @@ from marketlens.session import fresh_folder
 SIMILARITY = (75, 100)
 #: A shingle is frequent if it is in one of so many documents.
 FREQUENT = 1000
+#: 64-bit words of the longest bitmap that goes into the tiles; those of larger sets are folded to this.
+BRIEF = 16
 #: Classes of a tile that one task compares with each other at a time.
 BLOCK = 4096
 #: Ids up to this number (a few dozen MB) are sent to the scan; more are joined by a shuffle.
@@ -87,13 +89,13 @@ def _may_be_similar(sizes: np.ndarray, differ: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """For each document its set's size, a digest of the set, the bitmap, and the
-    shingles by which similar sets are found."""
+    """For each document its set's size, a digest of the set, the bitmap in
+    full and in brief, and the shingles by which similar sets are found."""
     part, whole = SIMILARITY
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches):
-            digests, heads, bitmaps = [], [], []
+            digests, heads, bitmaps, briefs = [], [], [], []
             for found in sets:
                 n = len(found)
                 place = np.searchsorted(frequent, found)
@@ -102,14 +104,15 @@ def sketch(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 digests.append(int(mix(found + np.uint64(n)).sum(dtype=np.uint64).view(np.int64)) if n else None)
                 heads.append(head.view(np.int64))
                 bitmaps.append(_bitmap(found) if n else None)
+                briefs.append(_folded(np.frombuffer(bitmaps[-1], np.uint64), min(_width(n), BRIEF)).tobytes() if n else None)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()),
-                 pa.array(heads, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "head", "bits"],
+                 pa.array(heads, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary()), pa.array(briefs, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "head", "bits", "brief"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest long, head array<long>, bits binary"
+        run, "doc_id long, n_shingles long, digest long, head array<long>, bits binary, brief binary"
     )
 
 
@@ -194,9 +197,9 @@ def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     doc, group, n, salt, band = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "salt", "band"))
     width = 1 << int(band[0])
     bits = np.zeros((len(doc), width), np.uint64)
-    for i, value in enumerate(rows["bits"]):
+    for i, value in enumerate(rows["brief"]):
         bits[i] = _folded(np.frombuffer(value.as_buffer(), np.uint64), width)
-    guest = np.array([_width(int(k)) for k in n]) > width
+    guest = np.array([min(_width(int(k)), BRIEF) for k in n]) > width
     across = salt.min() != salt.max()
     left, right = [], []
     for i in range(len(doc) - 1):
@@ -217,14 +220,14 @@ def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def unconnected_pairs(tiles: DataFrame) -> DataFrame:
     """Candidate pairs between classes that share a shingle but no component yet.
 
-    ``tiles`` has ``key``, ``doc_id``, ``n_shingles``, ``component`` and ``bits``.
+    ``tiles`` has ``key``, ``doc_id``, ``n_shingles``, ``component`` and ``brief``.
     """
     part, whole = SIMILARITY
     open_keys = tiles.groupBy("key").agg(
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low != high").select("key", "members")
     # A set joins the tile of its band, and that of the next smaller band if it can be similar to a set there.
-    band = F.floor(F.log2(F.greatest(F.octet_length("bits") / 8, F.lit(1)))).cast("int")
+    band = F.floor(F.log2(F.greatest(F.octet_length("brief") / 8, F.lit(1)))).cast("int")
     lower = F.floor(F.col("n_shingles") * part / whole)
     smaller = F.when((band > 0) & (lower <= 16 * F.pow(F.lit(2), band)), F.array(band, band - 1))
     rows = tiles.join(open_keys, "key").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
@@ -238,7 +241,7 @@ def unconnected_pairs(tiles: DataFrame) -> DataFrame:
             if len(rows) > 1:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in _compare_tile(rows)], ["a", "b"])
 
-    rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "salt", "band", "bits")
+    rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "salt", "band", "brief")
     return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "a long, b long").distinct()
 
 
@@ -278,8 +281,9 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     tiles = met.select("key", "doc_id", "n_shingles").join(named, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    tiles = tiles.join(chosen.select("doc_id", "n_shingles", "bits"), ["doc_id", "n_shingles"])
-    more = similar_pairs(docs, unconnected_pairs(tiles).checkpoint()).checkpoint()
+    tiles = tiles.join(chosen.select("doc_id", "n_shingles", "brief"), ["doc_id", "n_shingles"])
+    open_pairs = possible_pairs(unconnected_pairs(tiles), chosen).checkpoint()
+    more = similar_pairs(docs, open_pairs).checkpoint()
     groups = connected_components(links.union(more)) if more.take(1) else groups
 
     found = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
