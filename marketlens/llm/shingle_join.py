@@ -7,10 +7,10 @@ passages that many documents share out of the tiles.  In a tile, hashed bitmaps
 of the sets are compared; their differing bits bound the overlap from above, and
 only pairs that may still be similar go to the exact intersection.
 
-Documents with equal sets form one class and are compared once.  A first pass
-compares each class with two partners for every shingle it shares.  That joins
-most groups of copies, however large.  The second pass compares all classes of a
-tile that are not connected yet, so no link between components is missed.
+Documents with equal sets form one class and are compared once.  The first passes
+compare each class with a few others that it shares most tiles with.  That joins
+groups of copies, however large.  The last pass compares all classes of a tile
+that are not connected yet, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -29,9 +29,13 @@ from marketlens.session import fresh_folder
 
 SIMILARITY = (75, 100)
 #: A shingle is frequent if it is in one of so many documents.
-FREQUENT = 1000
+FREQUENT = 10_000
+#: Shingles (64 MB) that a task counts at a time to find frequent ones.
+COUNTED = 8_000_000
+#: Passes in which each class is compared with a few others only, before the exhaustive one.
+STAR_PASSES, PARTNERS = 2, 2
 #: 64-bit words of the longest bitmap that goes into the tiles; those of larger sets are folded to this.
-BRIEF = 16
+BRIEF = 8
 #: Classes of a tile that one task compares with each other at a time.
 BLOCK = 4096
 #: Ids up to this number (a few dozen MB) are sent to the scan; more are joined by a shuffle.
@@ -48,16 +52,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles in about one of ``FREQUENT`` documents or more, sorted.
 
-    Each task counts a few megabytes of text at a time and reports what occurs
+    Each task counts some thousand documents at a time and reports what occurs
     there more than once.  What is frequent in the corpus is so in some part of it.
     At most ``FREQUENT`` times the mean set size are frequent, at any corpus size.
     """
 
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys[times > 1].view(np.int64)), pa.array(times[times > 1])], ["key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for _, sets in _sets(batches):
-            keys, times = np.unique(np.concatenate(sets), return_counts=True)
-            often = times > max(1, len(sets) // (2 * FREQUENT))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(times[often])], ["key", "n"])
+            held.append(np.concatenate(sets))
+            if sum(map(len, held)) > COUNTED:
+                yield often(held)
+                held = []
+        if held:
+            yield often(held)
 
     least = max(10, docs.count() // FREQUENT)
     found = docs.select("doc_id", "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -175,6 +187,41 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
+def _can_overlap(n_a: Column, reach_a: Column, n_b: Column, reach_b: Column) -> Column:
+    """Whether two sets whose first common shingle is this one can be similar.
+    ``reach`` counts a set's shingles from this one on in the common order."""
+    part, whole = SIMILARITY
+    return F.least(reach_a, reach_b) * (part + whole) >= part * (n_a + n_b)
+
+
+def shared_heads(classes: DataFrame) -> DataFrame:
+    """A row for each of the first shingles of each set: ``key``, ``doc_id``,
+    ``n_shingles`` and ``reach``; without shingles that no other set can meet."""
+    rows = classes.select(F.posexplode("head").alias("at", "key"), "doc_id", "n_shingles")
+    rows = rows.select("key", "doc_id", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("reach"))
+    order, own = Window.partitionBy("key").orderBy("doc_id"), F.struct("n_shingles", "reach")
+    near = {name: F.lag(own, step).over(order) for name, step in (("b1", 1), ("b2", 2), ("a1", -1), ("a2", -2))}
+    fits = _can_overlap(F.col("n_shingles"), F.col("reach"), F.col("other.n_shingles"), F.col("other.reach"))
+    pair = F.col("b2").isNull() & F.col("a2").isNull() & (F.col("b1").isNull() | F.col("a1").isNull())
+    rows = rows.select("*", *[column.alias(name) for name, column in near.items()])
+    return rows.withColumn("other", F.coalesce("b1", "a1")).where(F.col("other").isNotNull() & (~pair | fits)).select(
+        "key", "doc_id", "n_shingles", "reach"
+    )
+
+
+def star_pairs(tiles: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each class with ``PARTNERS`` others at most: those that come before
+    it, in an order that changes with ``turn``, in most of its tiles."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+    met = tiles.withColumn("near", F.lag(F.struct("doc_id", "n_shingles", "reach", "component")).over(order)).where(
+        (F.col("near.component") != F.col("component"))
+        & _can_overlap(F.col("n_shingles"), F.col("reach"), F.col("near.n_shingles"), F.col("near.reach"))
+    )
+    shared = met.groupBy(F.col("near.doc_id").alias("a"), F.col("doc_id").alias("b")).count()
+    best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a"))
+    return shared.withColumn("best", best).where(F.col("best") <= PARTNERS).select("a", "b")
+
+
 def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Whole tiles from batches that are sorted by tile."""
     rest = None
@@ -194,7 +241,9 @@ def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a tile's unconnected classes that their bitmaps allow to be similar."""
     part, whole = SIMILARITY
-    doc, group, n, salt, band = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "salt", "band"))
+    doc, group, n, reach, salt, band = (
+        rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "reach", "salt", "band")
+    )
     width = 1 << int(band[0])
     bits = np.zeros((len(doc), width), np.uint64)
     for i, value in enumerate(rows["brief"]):
@@ -205,6 +254,7 @@ def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     for i in range(len(doc) - 1):
         j = slice(i + 1, np.searchsorted(n, n[i] * whole / part, side="right"))
         wanted = (group[j] != group[i]) & ~(guest[j] & guest[i])
+        wanted &= np.minimum(reach[j], reach[i]) * (part + whole) >= part * (n[j] + n[i])
         if across:
             wanted &= salt[j] != salt[i]
         at = np.flatnonzero(wanted) + i + 1
@@ -217,10 +267,11 @@ def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def unconnected_pairs(tiles: DataFrame) -> DataFrame:
+def unconnected_pairs(tiles: DataFrame, classes: DataFrame) -> DataFrame:
     """Candidate pairs between classes that share a shingle but no component yet.
 
-    ``tiles`` has ``key``, ``doc_id``, ``n_shingles``, ``component`` and ``brief``.
+    ``tiles`` has ``key``, ``doc_id``, ``n_shingles``, ``reach`` and ``component``;
+    ``classes`` has the bitmaps.
     """
     part, whole = SIMILARITY
     open_keys = tiles.groupBy("key").agg(
@@ -230,7 +281,8 @@ def unconnected_pairs(tiles: DataFrame) -> DataFrame:
     band = F.floor(F.log2(F.greatest(F.octet_length("brief") / 8, F.lit(1)))).cast("int")
     lower = F.floor(F.col("n_shingles") * part / whole)
     smaller = F.when((band > 0) & (lower <= 16 * F.pow(F.lit(2), band)), F.array(band, band - 1))
-    rows = tiles.join(open_keys, "key").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+    rows = tiles.join(open_keys, "key").join(classes.select("doc_id", "n_shingles", "brief"), ["doc_id", "n_shingles"])
+    rows = rows.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
     rows = rows.withColumn("band", F.explode(F.coalesce(smaller, F.array(band))))
     rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -241,7 +293,7 @@ def unconnected_pairs(tiles: DataFrame) -> DataFrame:
             if len(rows) > 1:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in _compare_tile(rows)], ["a", "b"])
 
-    rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "salt", "band", "brief")
+    rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "reach", "salt", "band", "brief")
     return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "a long, b long").distinct()
 
 
@@ -262,29 +314,23 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     classes = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     others = sketches.join(classes, ["digest", "n_shingles"]).where("doc_id != first").select("digest", "doc_id").distinct()
     chosen = sketches.where("n_shingles > 0 and doc_id is not null").join(for_scan(others), ["digest", "doc_id"], "left_anti")
-    by_size = Window.partitionBy("key").orderBy("n_shingles", "doc_id")
-    met = chosen.select(F.explode("head").alias("key"), "doc_id", "n_shingles").select(
-        "*", F.lead("doc_id").over(by_size).alias("next"),
-        F.lag(F.struct("doc_id", "n_shingles")).over(by_size).alias("before"),
-        F.first(F.struct("doc_id", "n_shingles")).over(by_size).alias("smallest"),
-    ).where("next is not null or before is not null").checkpoint()
-
-    partners = met.select("doc_id", "n_shingles", F.explode(F.array("smallest", "before")).alias("near")).where(
-        F.col("near.n_shingles") * whole >= F.col("n_shingles") * part
-    )
-    stars = partners.select(F.col("near.doc_id").alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
-    stars = possible_pairs(stars, chosen).checkpoint()
-    links = similar_pairs(docs, stars).checkpoint()
-    groups = connected_components(links)
-
-    named = groups.withColumnRenamed("id", "doc_id")
-    tiles = met.select("key", "doc_id", "n_shingles").join(named, "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    tiles = tiles.join(chosen.select("doc_id", "n_shingles", "brief"), ["doc_id", "n_shingles"])
-    open_pairs = possible_pairs(unconnected_pairs(tiles), chosen).checkpoint()
-    more = similar_pairs(docs, open_pairs).checkpoint()
-    groups = connected_components(links.union(more)) if more.take(1) else groups
+    met = shared_heads(chosen).checkpoint()
+
+    links = groups = None
+    for turn in range(STAR_PASSES + 1):
+        tiles = met.withColumn("component", F.col("doc_id"))
+        if groups is not None:
+            tiles = met.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+                "component", F.coalesce("component", "doc_id")
+            )
+        if turn < STAR_PASSES:
+            pairs = star_pairs(tiles, turn)
+        else:
+            pairs = unconnected_pairs(tiles, chosen)
+        more = similar_pairs(docs, possible_pairs(pairs, chosen).checkpoint()).checkpoint()
+        if groups is None or more.take(1):
+            links = more if links is None else links.union(more)
+            groups = connected_components(links)
 
     found = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", "n_shingles", F.coalesce("component", "first").alias("component_id")

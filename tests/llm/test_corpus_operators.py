@@ -67,8 +67,8 @@ def test_second_pass_alone_finds_every_link(spark):
     texts = near_copies(3)
     docs = documents(spark, texts)
     rows = shingle_join.sketch(docs, np.zeros(0, np.uint64)).where("n_shingles > 0")
-    tiles = rows.select(F.explode("head").alias("key"), "doc_id", "n_shingles", F.col("doc_id").alias("component"), "brief")
-    pairs = {tuple(sorted(r)) for r in shingle_join.unconnected_pairs(tiles).collect()}
+    tiles = shingle_join.shared_heads(rows).withColumn("component", F.col("doc_id"))
+    pairs = {tuple(sorted(r)) for r in shingle_join.unconnected_pairs(tiles, rows).collect()}
     sets = [shingles(t) for t in texts]
     near = {(i, j) for j in range(len(sets)) for i in range(j) if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
     assert near <= pairs
