@@ -297,6 +297,22 @@ def unconnected_pairs(tiles: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "a long, b long").distinct()
 
 
+def join_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The groups (``id``, ``component``) after more links ``a``, ``b``.  Only one
+    link between two groups is followed, however many there are."""
+    if groups is None:
+        return connected_components(links)
+    of_a = groups.select(F.col("id").alias("a"), F.col("component").alias("of_a"))
+    of_b = groups.select(F.col("id").alias("b"), F.col("component").alias("of_b"))
+    between = links.join(of_a, "a", "left").join(of_b, "b", "left").select(
+        F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")
+    ).where("a != b").distinct()
+    merged = connected_components(between)
+    everyone = groups.union(merged.select("id", "id")).distinct()
+    target = merged.select(F.col("id").alias("component"), F.col("component").alias("target"))
+    return everyone.join(target, "component", "left").select("id", F.coalesce("target", "component").alias("component")).checkpoint()
+
+
 def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -316,7 +332,7 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     chosen = sketches.where("n_shingles > 0 and doc_id is not null").join(for_scan(others), ["digest", "doc_id"], "left_anti")
     met = shared_heads(chosen).checkpoint()
 
-    links = groups = None
+    groups = None
     for turn in range(STAR_PASSES + 1):
         tiles = met.withColumn("component", F.col("doc_id"))
         if groups is not None:
@@ -329,8 +345,7 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
             pairs = unconnected_pairs(tiles, chosen)
         more = similar_pairs(docs, possible_pairs(pairs, chosen).checkpoint()).checkpoint()
         if groups is None or more.take(1):
-            links = more if links is None else links.union(more)
-            groups = connected_components(links)
+            groups = join_groups(groups, more)
 
     found = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", "n_shingles", F.coalesce("component", "first").alias("component_id")
