@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.hashing import slices
+from marketlens.llm.hashing import parts_of
 
 
 def append_columns(
@@ -31,9 +31,7 @@ def append_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(0).to_pylist()
-            for a, b in slices(values):
-                part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *compute(values[a:b])], names=names)
+            for part, values in parts_of(batch, 0):
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *compute(values)], names=names)
 
     return rows.mapInArrow(run, out)

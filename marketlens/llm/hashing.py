@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 
@@ -29,18 +31,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(texts: list[str | None], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of texts whose characters add up to about ``limit``; a longer
-    text gets a range of its own."""
+def slices(sizes: list[int], limit: int = 1_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of values whose sizes add up to about ``limit``, which bounds the
+    memory that a batch needs; a larger value gets a range of its own."""
     start = held = 0
-    for i, text in enumerate(texts):
-        size = len(text or "")
+    for i, size in enumerate(sizes):
         if i > start and held + size > limit:
             yield start, i
             start, held = i, 0
         held += size
-    if start < len(texts):
-        yield start, len(texts)
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
+def parts_of(batch: pa.RecordBatch, column: int | str) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Slices of a batch, with the values of a string or list column."""
+    values = batch.column(column)
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    for a, b in slices(measure(values).fill_null(0).to_pylist()):
+        part = batch.slice(a, b - a)
+        yield part, part.column(column).to_pylist()
 
 
 def joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.hashing import mix, shingle_sets, slices
+from marketlens.llm.hashing import mix, parts_of, shingle_sets
 from marketlens.session import fresh_folder
 
 SIMILARITY = (75, 100)
@@ -44,9 +44,8 @@ SMALL_IDS = 2_000_000
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for a, b in slices(texts):
-            yield batch.column("doc_id").slice(a, b - a), shingle_sets(texts[a:b])
+        for part, texts in parts_of(batch, "text"):
+            yield part.column("doc_id"), shingle_sets(texts)
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:

@@ -31,7 +31,7 @@ GAIN = 100.0
 def _bags(texts: list[str | None]) -> Iterator[np.ndarray]:
     """The different buckets of each text."""
     last = np.zeros(BUCKETS, np.int64)
-    for a, b in slices(texts):
+    for a, b in slices([len(text or "") for text in texts]):
         found, starts = subwords(texts[a:b], PIECE_BYTES, BUCKETS)
         for i, j in zip(starts[:-1], starts[1:]):
             own, order = found[i:j], np.arange(j - i)
@@ -131,14 +131,14 @@ def fit(
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
-    """Train on up to ``max_rows`` labelled documents (``doc_id``, ``text``; and
+    """Train on up to ``max_rows`` labels and their documents (``doc_id``, ``text``; and
     ``doc_id``, ``toxic``), picked by a hash of the id.  Rows without a text, an
     id or a 0/1 label are not used; of repeated labels the highest counts."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(max_rows)
     picked = (
-        docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id", F.xxhash64("text")).limit(max_rows)
-        .select("text", "toxic").toArrow()
+        docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(known), "doc_id")
+        .orderBy("doc_id", F.xxhash64("text")).limit(max_rows).select("text", "toxic").toArrow()
     )
     return fit(picked["text"].to_pylist(), picked["toxic"].to_pylist())
 
