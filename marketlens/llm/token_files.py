@@ -25,7 +25,7 @@ from marketlens.sinks import fs
 
 ROW_GROUP_BYTES = 64 * 1024 * 1024
 PAGE_ROWS = 500
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 WRITE_OPTIONS = {
     "parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.row.count.limit": str(PAGE_ROWS),
