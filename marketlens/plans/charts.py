@@ -3,6 +3,8 @@ two-ticker comparisons."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from marketlens.operators import ema
 from marketlens.plans import base
 from marketlens.sources.tables import read_table
 
+log = logging.getLogger("marketlens")
+
 
 DEFAULT_START = "2020-01-01"
 
@@ -142,63 +146,5 @@ def count_invalid_requests(requests: DataFrame) -> int:
 def compare_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer every logged comparison request."""
     requests = read_table(spark, source_dir, "compare_requests")
+    log.info("compare: %d invalid requests", count_invalid_requests(requests))
     return compare(requests, base.enriched_metrics(spark, source_dir))
-
-
-# SQL stating what the jobs above return, over the raw tables.
-
-# Each EMA is seeded with the mean of its first n values and continued by a
-# recursive query; the signal runs over the line's present values.
-CHART_FEED_SQL = f"""
-WITH RECURSIVE e AS ({base.ENRICHED_METRICS_SQL}),
-kept AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn
-         FROM e WHERE date >= DATE '2020-01-01' AND close IS NOT NULL),
-fast(ticker, rn, v) AS (
-  SELECT ticker, 6, avg(close) FROM kept WHERE rn <= 6 GROUP BY ticker HAVING count(*) = 6
-  UNION ALL
-  SELECT k.ticker, k.rn, ((1 - 2.0 / 7) * fast.v + 2.0 / 7 * k.close) / ((1 - 2.0 / 7) + 2.0 / 7)
-  FROM fast JOIN kept AS k ON k.ticker = fast.ticker AND k.rn = fast.rn + 1),
-slow(ticker, rn, v) AS (
-  SELECT ticker, 12, avg(close) FROM kept WHERE rn <= 12 GROUP BY ticker HAVING count(*) = 12
-  UNION ALL
-  SELECT k.ticker, k.rn, ((1 - 2.0 / 13) * slow.v + 2.0 / 13 * k.close) / ((1 - 2.0 / 13) + 2.0 / 13)
-  FROM slow JOIN kept AS k ON k.ticker = slow.ticker AND k.rn = slow.rn + 1),
-line AS (SELECT fast.ticker, fast.rn, fast.v - slow.v AS v
-         FROM fast JOIN slow ON fast.ticker = slow.ticker AND fast.rn = slow.rn),
-sig(ticker, rn, v) AS (
-  SELECT ticker, 16, avg(v) FROM line WHERE rn <= 16 GROUP BY ticker HAVING count(*) = 5
-  UNION ALL
-  SELECT l.ticker, l.rn, ((1 - 2.0 / 6) * sig.v + 2.0 / 6 * l.v) / ((1 - 2.0 / 6) + 2.0 / 6)
-  FROM sig JOIN line AS l ON l.ticker = sig.ticker AND l.rn = sig.rn + 1)
-SELECT k.ticker, strftime(k.date, '%Y-%m-%d') AS time,
-       k.open, k.high, k.low, k.close, k.volume, k.ma_7, k.ma_10, k.ma_20, k.ma_30, k.ma_100, k.macd, k.rsi,
-       CASE WHEN k.open > k.close THEN 'bear' ELSE 'bull' END AS candle_direction,
-       line.v AS macd_line, sig.v AS macd_signal, line.v - sig.v AS macd_hist,
-       CASE WHEN line.v > 0 THEN 'bull' ELSE 'bear' END AS macd_direction
-FROM kept AS k
-LEFT JOIN line ON line.ticker = k.ticker AND line.rn = k.rn
-LEFT JOIN sig ON sig.ticker = k.ticker AND sig.rn = k.rn
-"""
-
-COMPARE_TICKERS_SQL = f"""
-WITH e AS ({base.ENRICHED_METRICS_SQL}),
-req AS (
-  SELECT request_id, lower(trim(metric)) AS metric, upper(trim(ticker1)) AS t1, upper(trim(ticker2)) AS t2,
-         coalesce(start_date, DATE '2020-01-01') AS start_date
-  FROM compare_requests
-  WHERE lower(trim(metric)) IN ('open', 'high', 'low', 'close', 'volume', 'ma_7', 'ma_10', 'ma_20',
-                                'ma_30', 'ma_100', 'macd', 'rsi')
-    AND ticker1 IS NOT NULL AND ticker2 IS NOT NULL),
-legs AS (SELECT request_id, metric, start_date, 1 AS side, t1 AS key FROM req
-         UNION ALL SELECT request_id, metric, start_date, 2 AS side, t2 AS key FROM req),
-vals AS (
-  SELECT l.request_id, e.date, l.side,
-         CASE l.metric WHEN 'open' THEN e.open WHEN 'high' THEN e.high WHEN 'low' THEN e.low
-                       WHEN 'close' THEN e.close WHEN 'volume' THEN e.volume WHEN 'ma_7' THEN e.ma_7
-                       WHEN 'ma_10' THEN e.ma_10 WHEN 'ma_20' THEN e.ma_20 WHEN 'ma_30' THEN e.ma_30
-                       WHEN 'ma_100' THEN e.ma_100 WHEN 'macd' THEN e.macd WHEN 'rsi' THEN e.rsi END AS value
-  FROM legs AS l JOIN e ON upper(e.ticker) = l.key WHERE e.date >= l.start_date)
-SELECT request_id, date, max(CASE WHEN side = 1 THEN value END) AS value1,
-       max(CASE WHEN side = 2 THEN value END) AS value2
-FROM vals GROUP BY request_id, date
-"""

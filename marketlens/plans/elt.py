@@ -23,16 +23,22 @@ log = logging.getLogger("marketlens")
 LEDGER = "loaded_runs"
 
 
-def pending_runs(requests: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Runs not yet loaded, with their start time."""
-    runs = requests.groupBy("run_id").agg(F.max("run_started_at").alias("run_started_at"))
+def pending_runs(requests: DataFrame, bars: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Runs with more delivered bars than when they were last loaded, and runs
+    never loaded, with their start time and number of bars."""
+    delivered = bars.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("bars"))
+    runs = requests.join(delivered, "fetch_id", "left").groupBy("run_id").agg(
+        F.max("run_started_at").alias("run_started_at"), F.coalesce(F.sum("bars"), F.lit(0)).alias("bars")
+    )
     if ledger is None:
         return runs
-    return runs.join(ledger.select("run_id"), "run_id", "left_anti")
+    loaded = ledger.select("run_id", F.col("bars").alias("loaded"))
+    return runs.join(loaded, "run_id", "left").where("loaded is null or bars > loaded").drop("loaded")
 
 
 def load_runs(spark: SparkSession, store: TableStore, bars: DataFrame, requests: DataFrame) -> dict:
-    """Validate and upsert every run not yet in the ledger.
+    """Validate and upsert every run that the ledger lacks or that has received
+    bars since it was loaded.
 
     The latest-version rule is a maximum, so upserting the pending runs one
     by one in start order and upserting them together give the same table;
@@ -41,7 +47,10 @@ def load_runs(spark: SparkSession, store: TableStore, bars: DataFrame, requests:
     the next start merge those runs again, which changes nothing.
     """
     ledger = store.read(LEDGER)
-    pending = pending_runs(requests, ledger)
+    # Stored, so the steps below and the ledger agree on what was there.
+    pending_path = fresh_folder(spark, "pending_runs")
+    pending_runs(requests, bars, ledger).write.parquet(pending_path)
+    pending = spark.read.parquet(pending_path)
     pending_count = pending.count()
     if pending_count == 0:
         log.info("load: no pending runs")
@@ -61,7 +70,7 @@ def load_runs(spark: SparkSession, store: TableStore, bars: DataFrame, requests:
     obs = Observation("quarantine")
     bad = bad.observe(obs, *[F.count_if(F.col("problem") == p).alias(p) for p in quotes.PROBLEMS])
     (
-        bad.repartitionByRange("run_id", "fetch_id")
+        bad.hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
@@ -73,9 +82,8 @@ def load_runs(spark: SparkSession, store: TableStore, bars: DataFrame, requests:
     rows = quotes.ingested_bars(bars, pending_requests)
     report["upsert"] = tables.upsert_prices(store, rows)
 
-    started = pending.select("run_id", "run_started_at")
-    new_ledger = started if ledger is None else ledger.select("run_id", "run_started_at").unionByName(started)
-    store.replace(LEDGER, new_ledger)
+    kept = pending if ledger is None else ledger.join(pending, "run_id", "left_anti").unionByName(pending)
+    store.replace(LEDGER, kept)
     report["pending_runs"] = pending_count
     return report
 

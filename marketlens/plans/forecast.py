@@ -8,6 +8,7 @@ on rows it saw.  Training is Spark ML's distributed least squares.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import base
 from marketlens.plans.market import features
+from marketlens.session import fresh_folder
 
 log = logging.getLogger("marketlens")
 
@@ -24,7 +26,8 @@ FEATURES = ["rel_ma_10", "rel_ma_20", "rel_ema_20", "rel_momentum", "rel_volatil
 
 
 def model_frame(feature_rows: DataFrame) -> DataFrame:
-    """Scale-free features and the label, for rows where all are present."""
+    """Scale-free features, for rows where all are present, and the label.  A
+    ticker's latest bar has no label yet; it is the one to forecast."""
     close = F.col("close")
     rel = {
         "rel_ma_10": F.try_divide(F.col("ma_10"), close) - 1,
@@ -34,7 +37,7 @@ def model_frame(feature_rows: DataFrame) -> DataFrame:
         "rel_volatility": F.try_divide(F.col("volatility"), close),
     }
     frame = feature_rows.select("ticker", "date", "next_day_return", *[v.alias(k) for k, v in rel.items()])
-    complete = F.col("next_day_return").isNotNull()
+    complete = F.lit(True)
     for name in FEATURES:
         complete = complete & F.col(name).isNotNull() & ~F.isnan(name)
     return frame.where(complete)
@@ -42,23 +45,27 @@ def model_frame(feature_rows: DataFrame) -> DataFrame:
 
 def split_date(frame: DataFrame, train_share: float = 0.8):
     """The day before which ``train_share`` of the rows fall (approximate)."""
-    ordinal = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    epoch = dt.date(1970, 1, 1)
+    ordinal = F.datediff(F.col("date"), F.lit(epoch))
     cut = frame.select(F.percentile_approx(ordinal, train_share, 10000)).first()[0]
-    return None if cut is None else frame.sparkSession.range(1).select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.lit(int(cut)))
-    ).first()[0]
+    return None if cut is None else epoch + dt.timedelta(days=int(cut))
 
 
 def forecast(feature_rows: DataFrame, test_start: str | None = None, reg: float = 1e-6) -> tuple[DataFrame, dict]:
     """Fit on days before ``test_start`` and predict every usable row.
 
     Returns the predictions (``ticker, date, next_day_return,
-    predicted_return, split``) and held-out scores: RMSE of the model, RMSE
+    predicted_return, split``; split is ``new`` where the next day is not known yet) and held-out scores: RMSE of the model, RMSE
     of always predicting 0, and the share of test days whose sign is right.
     """
-    frame = model_frame(feature_rows)
+    spark = feature_rows.sparkSession
+    path = fresh_folder(spark, "forecast_features")
+    model_frame(feature_rows).write.parquet(path)
+    frame = spark.read.parquet(path)
     start = F.lit(test_start).cast("date") if test_start else F.lit(split_date(frame))
-    labelled = frame.withColumn("split", F.when(F.col("date") < start, "train").otherwise("test"))
+    labelled = frame.withColumn("split", 
+        F.when(F.col("next_day_return").isNull(), "new").when(F.col("date") < start, "train").otherwise("test"),
+    )
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     model = LinearRegression(
         featuresCol="features", labelCol="next_day_return", regParam=reg, elasticNetParam=0.0

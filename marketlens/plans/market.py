@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import columns as C
@@ -13,6 +15,8 @@ from marketlens.session import fresh_folder
 from marketlens.sinks import tables
 from marketlens.sinks.store import TableStore
 
+log = logging.getLogger("marketlens")
+
 DEFAULT_START = "2020-01-01"
 RECENT_START = "2024-10-01"
 
@@ -63,8 +67,15 @@ def ticker_history(spark: SparkSession, source_dir: str, ticker: str = "^MKTX",
 
 
 def missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched rows whose sector is NULL or blank after the fallback rules."""
-    return sector.blank_sector_rows(base.enriched(spark, source_dir))
+    """Enriched rows whose sector is NULL or blank after the fallback rules.
+
+    The (few) rows are stored, so their number is reported without a second pass.
+    """
+    found, path = Observation("missing_sector"), fresh_folder(spark, "missing_sector")
+    rows = sector.blank_sector_rows(base.enriched(spark, source_dir))
+    rows.observe(found, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    log.info("missing sector: %d rows", found.get["rows"])
+    return spark.read.parquet(path)
 
 
 def _filtered(enriched: DataFrame, sectors: list[str] | None, tickers: list[str] | None) -> DataFrame:
@@ -160,17 +171,12 @@ def most_volatile_tickers(spark: SparkSession, source_dir: str, k: int = 20) ->
 def growth_by_sector(yearly: DataFrame) -> DataFrame:
     """Year-over-year change of each sector's average close, ranked per year.
 
-    The previous year is matched exactly (year - 1), with a NULL-safe sector
-    match so the NULL sector is a group of its own.
+    Only the directly preceding year counts; the NULL sector is a group of its own.
     """
-    prev = yearly.select(
-        (F.col("year") + 1).alias("_year"), F.col("sector").alias("_sector"), F.col("avg_price").alias("_prev")
-    )
-    joined = yearly.join(
-        prev, (yearly["year"] == prev["_year"]) & yearly["sector"].eqNullSafe(prev["_sector"]), "left"
-    )
-    growth = F.when(F.col("_prev") != 0, F.try_divide(F.col("avg_price"), F.col("_prev")) - F.lit(1.0))
-    out = joined.select("year", "sector", "avg_price", growth.alias("growth"))
+    by_year = Window.partitionBy("sector").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("avg_price").over(by_year))
+    growth = F.when(before != 0, F.try_divide(F.col("avg_price"), before) - F.lit(1.0))
+    out = yearly.select("year", "sector", "avg_price", growth.alias("growth"))
     in_year = Window.partitionBy("year").orderBy(F.desc_nulls_last("growth"), F.asc_nulls_last("sector"))
     return out.withColumn("rank", F.row_number().over(in_year).cast("int"))
 
@@ -224,22 +230,6 @@ SELECT ticker, date, volatility, volatility / ma_20 AS relative_volatility,
 FROM latest QUALIFY rank <= 20
 """
 
-TICKER_HISTORY_SQL = f"""
-SELECT date, open, high, low, close, volume, ma_7, ma_10, ma_20, ma_30, ma_100, macd, rsi
-FROM ({base.ENRICHED_METRICS_SQL}) AS e
-WHERE ticker = '^MKTX' AND date >= DATE '2020-01-01' ORDER BY date
-"""
-
-YEARLY_BY_TICKER_SQL = f"""
-SELECT CAST(year(date) AS BIGINT) AS year, ticker, avg(close) AS avg_price
-FROM ({base.ENRICHED_METRICS_SQL}) AS e GROUP BY 1, 2
-"""
-
-YEARLY_SUMMARY_SQL = f"""
-SELECT CAST(year(date) AS BIGINT) AS year, avg(close) AS avg_price, count(*) AS count
-FROM ({base.ENRICHED_METRICS_SQL}) AS e WHERE date >= DATE '2020-01-01' GROUP BY 1 ORDER BY 1
-"""
-
 MEAN_CLOSE_HISTOGRAM_SQL = f"""
 WITH v AS (SELECT avg(close) AS x FROM ({base.PRICE_TABLE_SQL}) AS prices
            WHERE date >= DATE '2024-10-01' GROUP BY ticker HAVING avg(close) IS NOT NULL),
@@ -260,30 +250,6 @@ FROM edges AS lower_edge JOIN edges AS upper_edge ON upper_edge.k = lower_edge.k
 # SQL over the raw tables plus a ``tickers_info`` relation (the company list,
 # which comes from HTML pages and so is supplied from outside the SQL).
 
-ENRICH_PRICES_SQL = base.ENRICHED_SQL
-
-YEARLY_BY_SECTOR_SQL = f"""
-SELECT CAST(year(date) AS BIGINT) AS year, sector, avg(close) AS avg_price
-FROM ({base.ENRICHED_SQL}) AS e GROUP BY 1, 2
-"""
-
-MISSING_SECTOR_SQL = f"""
-SELECT ticker, date, sector FROM ({base.ENRICHED_SQL}) AS e
-WHERE sector IS NULL OR regexp_matches(sector, '^\\s*$')
-"""
-
-SECTOR_GROWTH_SQL = f"""
-WITH y AS ({YEARLY_BY_SECTOR_SQL}),
-g AS (
-  SELECT y.year, y.sector, y.avg_price,
-         CASE WHEN p.avg_price <> 0 THEN y.avg_price / p.avg_price - 1 END AS growth
-  FROM y LEFT JOIN y AS p ON p.year = y.year - 1 AND p.sector IS NOT DISTINCT FROM y.sector)
-SELECT year, sector, avg_price, growth,
-       CAST(row_number() OVER (PARTITION BY year ORDER BY growth DESC NULLS LAST, sector ASC NULLS LAST)
-            AS INTEGER) AS rank
-FROM g
-"""
-
 TICKER_MEANS_WITH_COMPANY_SQL = f"""
 SELECT m.ticker, m.low, m.high, m.close, i.company, i.sector, i.location, i.founded_year, i.date_added
 FROM (SELECT ticker, avg(low) AS low, avg(high) AS high, avg(close) AS close

@@ -28,9 +28,15 @@ def ingest_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     bars = read_table(spark, source_dir, "quote_bars")
     requests = read_table(spark, source_dir, "quote_requests")
+    log.info("ingest: %d requests delivered no bar", quotes.missing_tickers(requests, bars).count())
     return quotes.ingest_quotes(bars, requests)
 
 
+def unpivot_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All wide downloads as one row per download, date and ticker."""
+    return quotes.unpivot_quotes(read_table(spark, source_dir, "wide_frames"))
+
+
 def missing_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Download requests that delivered no bar at all."""
     return quotes.missing_tickers(
@@ -39,7 +45,7 @@ def missing_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_conformed(conformed: DataFrame, root: str) -> dict:
-    """Write valid rows (declared types, no ``problem`` column) and the
+    """Write valid rows (declared types, ``problem`` NULL) and the
     quarantine (rows with a problem) in one pass over the data, counting the
     rows per problem while writing."""
     spark = conformed.sparkSession

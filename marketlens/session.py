@@ -25,11 +25,18 @@ SCALE_SETTINGS = {
 WORKDIR_SETTING = "marketlens.workdir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    Without ``shuffle_partitions`` a local session gets 8 and a cluster keeps its
+    own setting: adaptive execution can merge partitions but not add any.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = SparkSession.builder.master(master).appName("marketlens")
     settings = dict(SCALE_SETTINGS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(extra)

@@ -12,7 +12,11 @@ from marketlens.functions import columns as C
 from marketlens.functions.schemas import PRICE_COLUMNS, PRICE_VALUES, PRICES
 from marketlens.sinks import fs
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+CSV_OPTIONS = {
+    "header": "true", "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd",
+    # Outer white space belongs to the text.
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_price_csv(prices: DataFrame, path: str, round_values: bool = True, mode: str = "errorifexists") -> None:

@@ -26,12 +26,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """``(name, size)`` of the plain files directly under ``path``."""
+def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [(s.getPath().getName(), int(s.getLen())) for s in fs.listStatus(p) if s.isFile()]
+    fs.mkdirs(p)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file in one step; False when ``target`` exists already."""
+    fs, p = _jvm_path(spark, source)
+    to = _jvm_path(spark, target)[1]
+    return not fs.exists(to) and bool(fs.rename(p, to))
 
 
 def delete(spark: SparkSession, path: str) -> bool:

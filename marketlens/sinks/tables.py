@@ -2,14 +2,16 @@
 
 The company list and the enriched table are whole-table versions in a
 :class:`TableStore` (a version counts once its write committed).  The price
-table is partitioned by month and the streamed enriched table by ticker
-bucket; both are rewritten partition by partition through a staging folder
+table is partitioned by month; a write puts the months it changes into a new
+folder and then switches one small file that lists the current folders.  The
+streamed enriched table is rewritten by ticker bucket through a staging folder
 and Spark's dynamic partition overwrite.  Every write reports its row counts
 through ``DataFrame.observe`` instead of a second pass over the data.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 
@@ -46,21 +48,58 @@ def prices_path(store: TableStore) -> str:
     return f"{store.root}/{PRICES_NAME}"
 
 
+def _current(store: TableStore) -> tuple[int, dict[str, list[str]]]:
+    """The newest list of the price table's folders by month, and its number."""
+    folder = f"{prices_path(store)}/current"
+    numbers = [int(n[:-5]) for n in fs.list_names(store.spark, folder) if n.endswith(".json")]
+    if not numbers:
+        return 0, {}
+    return max(numbers), json.loads(fs.read_text(store.spark, f"{folder}/{max(numbers):08d}.json"))
+
+
 def read_prices(store: TableStore) -> DataFrame | None:
     """The stored price table with its version columns, or None before the
     first load.  Filters on ``month`` prune whole partitions."""
-    path = prices_path(store)
-    return store.spark.read.parquet(path) if _has_partitions(store, path, PERIOD) else None
+    _, months = _current(store)
+    if not months:
+        return None
+    data = f"{prices_path(store)}/data"
+    paths = [f"{data}/{write}/{month}" for month, writes in sorted(months.items()) for write in writes]
+    return store.spark.read.option("basePath", data).parquet(*paths).drop("write")
+
+
+def _write_months(store: TableStore, rows: DataFrame, count_as: str, keep: str) -> dict:
+    """Write ``rows`` by month into a new folder, then make it current.
+
+    ``keep`` says what stays of the table: its ``other`` months, ``all`` rows or
+    ``none``.  Nothing that is current is touched: the switch is one small file,
+    renamed into place, so a write that fails at any point leaves the old table and
+    can be repeated.  Superseded folders stay for running readers, until the
+    table's owner removes them.
+    """
+    spark, root, write = store.spark, prices_path(store), f"write={uuid.uuid4().hex}"
+    number, months = _current(store)
+    obs = Observation(count_as)
+    ordered = rows.withColumn(PERIOD, _month()).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "ticker", "date")
+    ordered.observe(obs, F.count(F.lit(1)).alias(count_as)).write.partitionBy(PERIOD).parquet(f"{root}/data/{write}")
+    written = [n for n in fs.list_names(spark, f"{root}/data/{write}") if n.startswith(f"{PERIOD}=")]
+    months = {} if keep == "none" else months
+    months |= {month: [*(months.get(month, []) if keep == "all" else []), write] for month in written}
+    draft, target = f"{root}/drafts/{write}.json", f"{root}/current/{number + 1:08d}.json"
+    fs.write_text(spark, draft, json.dumps(months))
+    fs.make_folder(spark, f"{root}/current")
+    if not fs.rename(spark, draft, target):
+        raise RuntimeError(f"another writer changed {PRICES_NAME} meanwhile; repeat this write")
+    return dict(obs.get)
 
 
 def _write_partitioned(spark, rows: DataFrame, path: str, staging: str, part: str, part_expr: F.Column,
-                       order: list[str], dynamic: bool, count_as: str, direct: bool = False) -> dict:
+                       order: list[str], dynamic: bool, count_as: str) -> dict:
     """Write ``rows`` into the table partitioned by ``part`` in one job: with
     ``dynamic`` only the partitions present are replaced, otherwise the whole
     table.
 
-    Unless ``direct`` (the table does not exist yet), the rows are first
-    materialised in a staging folder, so the final job does not read the
+    The rows are first materialised in a staging folder, so the final job does not read the
     partitions it overwrites; a failure before the final commit leaves the
     table as it was.  The ``rebalance`` hint shuffles by the partition value
     and lets adaptive execution split an oversized partition and merge small
@@ -69,9 +108,6 @@ def _write_partitioned(spark, rows: DataFrame, path: str, staging: str, part: st
     ordered = rows.withColumn(part, part_expr).hint("rebalance", part).sortWithinPartitions(part, *order)
     obs = Observation(count_as)
     ordered = ordered.observe(obs, F.count(F.lit(1)).alias(count_as))
-    if direct:
-        ordered.write.mode("overwrite").partitionBy(part).parquet(path)
-        return dict(obs.get)
     ordered.write.mode("errorifexists").partitionBy(part).parquet(staging)
     metrics = dict(obs.get)
     staged = spark.read.parquet(staging)
@@ -85,12 +121,6 @@ def _write_partitioned(spark, rows: DataFrame, path: str, staging: str, part: st
     return metrics
 
 
-def _write_months(spark, rows: DataFrame, path: str, staging: str, dynamic: bool, count_as: str,
-                  direct: bool = False) -> dict:
-    return _write_partitioned(spark, rows, path, staging, PERIOD, _month(), ["ticker", "date"], dynamic, count_as,
-                              direct)
-
-
 def _has_partitions(store: TableStore, path: str, part: str) -> bool:
     return any(n.startswith(f"{part}=") for n in fs.list_names(store.spark, path))
 
@@ -117,9 +147,7 @@ def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
         # at run time (dynamic partition pruning).
         current = stored.join(touched, PERIOD, "left_semi").select(*versions.STORED_PRICE_COLUMNS)
         merged = versions.latest_versions(current.unionByName(incoming))
-    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
-    metrics = _write_months(spark, merged, prices_path(store), staging, dynamic=True, count_as="rows_written",
-                            direct=stored is None)
+    metrics = _write_months(store, merged, "rows_written", keep="other")
     log.info("upsert %s: %s", PRICES_NAME, metrics)
     return {"path": prices_path(store), **metrics}
 
@@ -127,22 +155,17 @@ def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
 def replace_prices(store: TableStore, rows: DataFrame) -> dict:
     """Replace the whole price table with ``rows`` (repeats kept) in one
     write, clustered by month, ticker and date."""
-    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
-    metrics = _write_months(store.spark, rows, prices_path(store), staging, dynamic=False, count_as="rows_loaded")
+    metrics = _write_months(store, rows, "rows_loaded", keep="none")
     log.info("reload %s: %s", PRICES_NAME, metrics)
     return {"path": prices_path(store), **metrics}
 
 
 def append_prices(store: TableStore, rows: DataFrame) -> dict:
-    """Append rows to the price table without any key check (later files of
-    a reload).  Spark moves the new files in at job commit, so a failed
-    append adds nothing."""
-    obs = Observation("append")
-    counted = rows.select(*[c for c in versions.STORED_PRICE_COLUMNS if c in rows.columns]).observe(
-        obs, F.count(F.lit(1)).alias("rows_appended")
+    """Append rows to the price table without any key check (later files of a reload)."""
+    metrics = _write_months(
+        store, rows.select(*[c for c in versions.STORED_PRICE_COLUMNS if c in rows.columns]), "rows_appended", keep="all"
     )
-    counted.withColumn(PERIOD, _month()).write.mode("append").partitionBy(PERIOD).parquet(prices_path(store))
-    return {"path": prices_path(store), **dict(obs.get)}
+    return {"path": prices_path(store), **metrics}
 
 
 def register_views(store: TableStore) -> list[str]:

@@ -94,26 +94,22 @@ def conform_quotes(bars: DataFrame, requests: DataFrame, keep_run: bool = False)
     )
 
 
-def union_frames(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate delivered frames by column name, keeping duplicates; a
-    column missing from some frames (such as ``adj_close``) becomes NULL."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+#: Field names of a wide download and the columns they become.
+WIDE_FIELDS = {"Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
 
 
-def unpivot_quotes(wide: DataFrame, date_col: str = "date") -> DataFrame:
-    """Wide download frame -> one row per date and ticker.
+def unpivot_quotes(frames: DataFrame) -> DataFrame:
+    """Wide download frames -> one row per download, date and ticker.
 
-    ``wide`` has a date column and one struct column per ticker, named by the
-    ticker, holding that day's ``open, high, low, close, volume``.  Rows whose
-    fields are all missing are kept, as a download returns them.
+    A line of ``frames`` holds one date's ``cells`` (``ticker, field, value``) of
+    all tickers of the download.  Rows whose fields are all missing are kept, as a
+    download returns them; NaN becomes NULL.  A line's cells are combined before
+    the shuffle, so it moves rows, not cells.
     """
-    tickers = [c for c in wide.columns if c != date_col]
-    long = wide.unpivot(date_col, tickers, "ticker", "bar")
-    return long.select(
-        F.col(date_col).alias("date"),
-        "ticker",
-        *[F.col("bar")[c].cast("double").alias(c) for c in PRICE_VALUES],
-    )
+    cells = frames.select("frame_id", "line_id", "downloaded_at", "date", F.explode("cells").alias("cell"))
+    fields = [
+        F.max(F.when(F.col("cell.field") == field, C.nan_to_null("cell.value"))).alias(name)
+        for field, name in WIDE_FIELDS.items()
+    ]
+    rows = cells.groupBy("frame_id", "line_id", "downloaded_at", "date", F.col("cell.ticker").alias("ticker")).agg(*fields)
+    return rows.select("frame_id", "downloaded_at", "date", "ticker", *WIDE_FIELDS.values())

@@ -12,7 +12,7 @@ from marketlens.functions.schemas import COMPANIES
 from marketlens.sinks import files
 from marketlens.sources import files as readers
 from marketlens.sources import quotes
-from tests.builders import day, price_rows
+from tests.builders import day, price_rows, ts
 
 
 def data_files(folder, suffix):
@@ -108,11 +108,19 @@ def test_landed_files_skip_other_suffixes(spark, workdir):
         readers.scan_landed(spark, folder, "json")
 
 
-def test_unpivot_keeps_missing_rows(spark):
-    wide = spark.createDataFrame(
-        [(day(0), (1.0, 2.0, 0.5, 1.5, 10.0), None)],
-        "date date, A struct<open double, high double, low double, close double, volume double>, "
-        "B struct<open double, high double, low double, close double, volume double>",
+def test_unpivot_keeps_missing_rows_and_dotted_tickers(spark):
+    cells = [("0700.HK", "Close", 1.5), ("0700.HK", "Open", float("nan")), ("B", "Close", None), ("B", "Adj Close", 2.0)]
+    frames = spark.createDataFrame(
+        [(1, 7, ts("2024-01-02 00:00:00"), day(0), cells)],
+        "line_id long, frame_id long, downloaded_at timestamp_ntz, date date, "
+        "cells array<struct<ticker: string, field: string, value: double>>",
     )
-    out = sorted(tuple(r) for r in quotes.unpivot_quotes(wide).collect())
-    assert out == [(day(0), "A", 1.0, 2.0, 0.5, 1.5, 10.0), (day(0), "B", None, None, None, None, None)]
+    out = sorted(tuple(r)[2:] for r in quotes.unpivot_quotes(frames).collect())
+    assert out == [(day(0), "0700.HK", None, None, None, 1.5, None), (day(0), "B", None, None, None, None, None)]
+
+
+def test_csv_keeps_outer_white_space_of_tickers(spark, workdir):
+    prices = price_rows(spark, " B ", [1.0], [2.0]).union(price_rows(spark, "B", [1.0], [2.0]))
+    for name, write in (("cache", files.write_price_csv), ("chunks", files.write_chunks), ("sample", files.write_sample)):
+        write(prices, f"{workdir}/{name}")
+        assert sorted(r.ticker for r in files.read_price_csv(spark, f"{workdir}/{name}").collect()) == [" B ", "B"]

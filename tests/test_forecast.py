@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from marketlens.plans import forecast
 
 
@@ -33,3 +35,13 @@ def test_forecast_on_stored_prices_runs(spark, sf_small):
 
     predicted, scores = forecast.forecast(market.features(base.price_table(spark, sf_small)))
     assert scores["test_rows"] > 0 and predicted.where("split = 'train'").count() > 0
+
+
+def test_latest_bar_of_each_ticker_is_predicted(spark, sf_small):
+    from marketlens.plans import base
+
+    predicted = forecast.forecast_next_day_return(spark, sf_small)
+    latest = predicted.groupBy("ticker").agg(F.max("date").alias("date"))
+    stored = base.price_table(spark, sf_small).where("close > 0").groupBy("ticker").agg(F.max("date").alias("date"), F.count("*").alias("n"))
+    assert latest.join(stored.where("n > 60"), ["ticker", "date"]).count() > 0.9 * stored.where("n > 60").count()
+    assert predicted.where("split = 'new' and predicted_return is null").count() == 0

@@ -154,18 +154,51 @@ def test_failed_write_keeps_previous_version(spark, workdir):
 
 
 def test_upsert_rewrites_only_touched_months(spark, workdir):
-    import os
-
     store = TableStore(spark, workdir)
     rows = [row("a", 1.0, "2024-01-01 00:00:00", 1, d=0), row("a", 2.0, "2024-01-01 00:00:00", 1, d=40)]
     tables.upsert_prices(store, batch(spark, rows))
-    january = os.path.join(tables.prices_path(store), "month=2024-01-01")
-    before = sorted(os.listdir(january))
+
+    def january():
+        return sorted(f for f in tables.read_prices(store).inputFiles() if "month=2024-01-01" in f)
+
+    before = january()
     tables.upsert_prices(store, batch(spark, [row("a", 3.0, "2024-03-01 00:00:00", 2, d=41)]))
-    assert sorted(os.listdir(january)) == before
+    assert january() == before
     assert table(store) == [("a", 1.0), ("a", 2.0), ("a", 3.0)]
 
 
+@pytest.mark.parametrize("write", [tables.upsert_prices, tables.replace_prices, tables.append_prices])
+def test_failed_price_write_keeps_the_table_and_can_be_repeated(spark, workdir, write, monkeypatch):
+    store = TableStore(spark, workdir)
+    tables.upsert_prices(store, batch(spark, [row("a", 1.0, "2024-01-01 00:00:00", 1, d=0)]))
+    more = batch(spark, [row("a", 2.0, "2024-02-01 00:00:00", 2, d=1)])
+    broken = more.withColumn("close", F.raise_error(F.lit("stop")).cast("double"))
+    with pytest.raises(Exception):
+        write(store, broken)
+    assert table(store) == [("a", 1.0)]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables.fs, "rename", lambda *_: False)
+        with pytest.raises(RuntimeError):
+            write(store, more)
+    assert table(store) == [("a", 1.0)]
+    write(store, more)
+    assert table(store)[-1] == ("a", 2.0)
+
+
+def test_bars_that_land_after_their_run_was_loaded(spark, workdir):
+    full = _flow_tables(spark, f"{workdir}/raw")
+    late = f"{workdir}/late"
+    for name in ("quote_requests", "listing_pages", "quote_bars"):
+        rows = spark.read.parquet(f"{full}/{name}.parquet")
+        (rows.where("fetch_id != 2") if name == "quote_bars" else rows).write.parquet(f"{late}/{name}.parquet")
+    warehouse = f"{workdir}/wh"
+    assert {r.ticker for r in elt.run_elt(spark, late, warehouse).collect()} == {"AAA"}
+    assert elt.run_flow(spark, full, warehouse)["load"]["pending_runs"] == 1
+    stored = sorted(tuple(r) for r in TableStore(spark, warehouse).read("tickers_data").collect())
+    assert stored == sorted(tuple(r) for r in market.enrich_prices(spark, full).collect())
+    assert elt.run_flow(spark, full, warehouse)["load"]["pending_runs"] == 0
+
+
 def test_reload_then_append_and_views(spark, workdir):
     store = TableStore(spark, workdir)
     first = spark.createDataFrame([(day(0), "a", 1.0, 2.0, 0.5, 1.0, 10.0)] * 2,
