@@ -70,9 +70,9 @@ SURE = 3.0
 
 def _start(bags: list[np.ndarray], labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """First guess of each bucket's effect: how much more often toxic texts have it, where that is no accident."""
-    clean, toxic = (
-        np.bincount(np.concatenate([bags[i] for i in rows if labels[i] == k] or [np.zeros(0, int)]), minlength=BUCKETS) for k in (0, 1)
-    )
+    clean, toxic = np.zeros((2, BUCKETS), np.int32)
+    for i in rows:
+        (toxic if labels[i] else clean)[bags[i]] += 1
     n_toxic = max(1, labels[rows].sum())
     n_clean = max(1, len(rows) - n_toxic)
     odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
@@ -96,7 +96,8 @@ def fit(
     for bag in bags:
         seen[bag] += 1
     usual = seen >= min(min_texts, max(1, len(texts) // 100))
-    bags = [bag[usual[bag]] for bag in bags]
+    for i, bag in enumerate(bags):
+        bags[i] = bag[usual[bag]]
 
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(bags))
@@ -140,7 +141,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Toxici
         docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(known), "doc_id")
         .orderBy("doc_id", F.xxhash64("text")).limit(max_rows).select("text", "toxic").toArrow()
     )
-    return fit(picked["text"].to_pylist(), picked["toxic"].to_pylist())
+    texts, toxic = picked["text"].to_pylist(), picked["toxic"].to_pylist()
+    del picked
+    return fit(texts, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
