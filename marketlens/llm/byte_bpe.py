@@ -21,6 +21,8 @@ from marketlens.sinks import fs
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Takes a whole text as a single match.
+WHOLE = r"(?s:.+)"
 
 # The characters that \s stands for in PATTERN.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -38,13 +40,9 @@ def read_ranks(spark: SparkSession, path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _codec(ranks: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """The encoding, and one that takes a whole text as a single match."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines()) if token}
-    return (
-        tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}),
-        tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens={}),
-    )
+def _codec(ranks: str, pattern: str = PATTERN) -> tiktoken.Encoding:
+    table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def _pieces(text: str) -> Iterator[tuple[str, bool]]:
@@ -73,17 +71,16 @@ def _runs(text: str, start: int, end: int) -> Iterator[str]:
 
 
 def encode_text(ranks: str, text: str | None) -> list[int]:
-    codec, whole = _codec(ranks)
     if not text:
         return []
     if len(text) <= 1000:
-        return codec.encode_ordinary(text)
-    return [i for part, single in _pieces(text) for i in (whole if single else codec).encode_ordinary(part)]
+        return _codec(ranks).encode_ordinary(text)
+    return [i for part, single in _pieces(text) for i in _codec(ranks, WHOLE if single else PATTERN).encode_ordinary(part)]
 
 
 def decode_ids(ranks: str, ids: list[int] | None) -> bytes:
     """The bytes that the ids stand for; they need not be valid UTF-8."""
-    return _codec(ranks)[0].decode_bytes(ids or [])
+    return _codec(ranks).decode_bytes(ids or [])
 
 
 def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(sizes: list[int], limit: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def slices(sizes: list[int], limit: int = 250_000) -> Iterator[tuple[int, int]]:
     """Ranges of values whose sizes add up to about ``limit``, which bounds the
     memory that a batch needs; a larger value gets a range of its own."""
     start = held = 0

@@ -30,8 +30,8 @@ from marketlens.session import fresh_folder
 SIMILARITY = (75, 100)
 #: A shingle is frequent if it is in one of so many documents.
 FREQUENT = 10_000
-#: Shingles (64 MB) that a task counts at a time to find frequent ones.
-COUNTED = 8_000_000
+#: Shingles (16 MB) that a task counts at a time to find frequent ones.
+COUNTED = 2_000_000
 #: Passes in which each class is compared with a few others only, before the exhaustive one.
 STAR_PASSES, PARTNERS = 2, 2
 #: 64-bit words of the longest bitmap that goes into the tiles; those of larger sets are folded to this.
