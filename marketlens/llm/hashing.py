@@ -45,12 +45,14 @@ def slices(sizes: list[int], limit: int = 250_000) -> Iterator[tuple[int, int]]:
 
 
 def parts_of(batch: pa.RecordBatch, column: int | str) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Slices of a batch, with the values of a string or list column."""
+    """Slices of a batch, with the values of a string or list column.  Afterwards
+    memory that earlier batches needed goes back to the system, as workers live on."""
     values = batch.column(column)
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     for a, b in slices(measure(values).fill_null(0).to_pylist()):
         part = batch.slice(a, b - a)
         yield part, part.column(column).to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

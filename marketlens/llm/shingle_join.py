@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.batches import limit_batches
 from marketlens.llm.components import connected_components
 from marketlens.llm.hashing import mix, parts_of, shingle_sets
 from marketlens.session import fresh_folder
@@ -30,8 +31,8 @@ from marketlens.session import fresh_folder
 SIMILARITY = (75, 100)
 #: A shingle is frequent if it is in one of so many documents.
 FREQUENT = 10_000
-#: Shingles (16 MB) that a task counts at a time to find frequent ones.
-COUNTED = 2_000_000
+#: Shingles (8 MB) that a task counts at a time to find frequent ones.
+COUNTED = 1_000_000
 #: Passes in which each class is compared with a few others only, before the exhaustive one.
 STAR_PASSES, PARTNERS = 2, 2
 #: 64-bit words of the longest bitmap that goes into the tiles; those of larger sets are folded to this.
@@ -322,6 +323,7 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     purpose; a row without an id takes its copies' component, or none.
     """
     part, whole = SIMILARITY
+    limit_batches(spark)
     folder = fresh_folder(spark, "shingles")
     sketch(docs, frequent_shingles(docs)).write.parquet(folder)
     sketches = spark.read.parquet(folder)
