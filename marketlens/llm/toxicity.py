@@ -46,12 +46,13 @@ class ToxicityModel:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of toxic for each text; one without words gets that of the bias alone."""
-        odds = np.full(len(texts), self.bias)
-        for i, bag in enumerate(_bags(texts)):
-            effects = self.margins[bag]
-            odds[i] += GAIN * effects.sum(dtype=np.float64) / max(1, np.count_nonzero(effects))
+        odds = np.array([self.odds(bag) for bag in _bags(texts)], np.float64)
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
+    def odds(self, bag: np.ndarray) -> float:
+        effects = self.margins[bag]
+        return self.bias + GAIN * float(effects.sum(dtype=np.float64)) / max(1, np.count_nonzero(effects))
+
 
 def _cut(margins: np.ndarray, toxic: np.ndarray) -> float:
     """The margin above which calling a text toxic makes the fewest errors."""
@@ -93,9 +94,10 @@ def fit(
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     bags, seen = list(_bags(texts)), np.zeros(BUCKETS, np.int32)
+    del texts
     for bag in bags:
         seen[bag] += 1
-    usual = seen >= min(min_texts, max(1, len(texts) // 100))
+    usual = seen >= min(min_texts, max(1, len(bags) // 100))
     for i, bag in enumerate(bags):
         bags[i] = bag[usual[bag]]
 
@@ -127,8 +129,7 @@ def fit(
     model = ToxicityModel((embed.T @ (weights[:, 1] - weights[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
     if len(set(labels[aside])) < 2:
         return model
-    score = model.score([texts[i] for i in aside])
-    return ToxicityModel(model.margins, model.bias - _cut(np.log(score / (1 - score)), labels[aside]))
+    return ToxicityModel(model.margins, model.bias - _cut(np.array([model.odds(bags[i]) for i in aside]), labels[aside]))
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
@@ -141,9 +142,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Toxici
         docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(known), "doc_id")
         .orderBy("doc_id", F.xxhash64("text")).limit(max_rows).select("text", "toxic").toArrow()
     )
-    texts, toxic = picked["text"].to_pylist(), picked["toxic"].to_pylist()
-    del picked
-    return fit(texts, toxic)
+    return fit(picked["text"].to_pylist(), picked["toxic"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
