@@ -8,6 +8,7 @@ bytes never occur inside a longer UTF-8 character.  Hashes have 64 bits.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,15 +45,24 @@ def slices(sizes: list[int], limit: int = 250_000) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def release_memory() -> None:
+    """Give unused memory back to the system.  Python workers outlive their tasks,
+    and an executor's workers share its memory with its JVM."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def parts_of(batch: pa.RecordBatch, column: int | str) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Slices of a batch, with the values of a string or list column.  Afterwards
-    memory that earlier batches needed goes back to the system, as workers live on."""
+    memory that earlier batches needed goes back to the system."""
     values = batch.column(column)
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     for a, b in slices(measure(values).fill_null(0).to_pylist()):
         part = batch.slice(a, b - a)
         yield part, part.column(column).to_pylist()
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

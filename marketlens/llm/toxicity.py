@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import append_columns
-from marketlens.llm.hashing import slices, subwords
+from marketlens.llm.batches import append_columns, limit_batches
+from marketlens.llm.hashing import parts_of, release_memory, slices, subwords
 
 PIECE_BYTES = (5, 7)
 BUCKETS = 1 << 19
@@ -81,20 +81,24 @@ def _start(bags: list[np.ndarray], labels: np.ndarray, rows: np.ndarray) -> np.n
     return np.where(np.abs(odds) > SURE * error, odds, 0).astype(np.float32)
 
 
-def fit(
-    texts: list[str | None], toxic: list[int], dims: int = 8, epochs: int = 1, min_texts: int = 5,
+def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
+    """Train on labelled texts."""
+    return fit_bags(list(_bags(texts)), toxic)
+
+
+def fit_bags(
+    bags: list[np.ndarray], toxic: list[int], dims: int = 8, epochs: int = 1, min_texts: int = 5,
     rate: float = 0.02, batch: int = 64, seed: int = 7,
 ) -> ToxicityModel:
-    """Train on labelled texts.  Buckets seen in fewer than ``min_texts`` texts
-    are left out, as they only let the model learn texts by heart.  An eighth of
+    """Train on the different buckets of labelled texts; ``bags`` is shortened in
+    place.  Buckets seen in fewer than ``min_texts`` texts are left out, as they only let the model learn texts by heart.  An eighth of
     the texts is kept aside to place the decision at 0.5.  Without both labels
     every text scores the share of toxic texts."""
     labels = np.array(toxic, np.int64)
     if len(set(toxic)) < 2:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    bags, seen = list(_bags(texts)), np.zeros(BUCKETS, np.int32)
-    del texts
+    seen = np.zeros(BUCKETS, np.int32)
     for bag in bags:
         seen[bag] += 1
     usual = seen >= min(min_texts, max(1, len(bags) // 100))
@@ -135,14 +139,32 @@ def fit(
 def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
     """Train on up to ``max_rows`` labels and their documents (``doc_id``, ``text``; and
     ``doc_id``, ``toxic``), picked by a hash of the id.  Rows without a text, an
-    id or a 0/1 label are not used; of repeated labels the highest counts."""
+    id or a 0/1 label are not used; of repeated labels the highest counts.
+
+    One task trains, and holds the buckets of these rows only; the model, a few
+    megabytes at any corpus size, comes back."""
+    limit_batches(docs.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(max_rows)
     picked = (
         docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(known), "doc_id")
-        .orderBy("doc_id", F.xxhash64("text")).limit(max_rows).select("text", "toxic").toArrow()
+        .orderBy("doc_id", F.xxhash64("text")).limit(max_rows).select("text", "toxic")
     )
-    return fit(picked["text"].to_pylist(), picked["toxic"].to_pylist())
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bags: list[np.ndarray] = []
+        toxic: list[int] = []
+        for batch in batches:
+            for part, texts in parts_of(batch, "text"):
+                bags.extend(_bags(texts))
+                toxic.extend(part.column("toxic").to_pylist())
+        model = fit_bags(bags, toxic)
+        bags.clear()
+        release_memory()
+        yield pa.RecordBatch.from_arrays([pa.array([model.margins.tobytes()]), pa.array([model.bias])], ["margins", "bias"])
+
+    model = picked.mapInArrow(train, "margins binary, bias double").first()
+    return ToxicityModel(np.frombuffer(model["margins"], np.float32), model["bias"]) if model else fit([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
