@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlens.session import fresh_folder
@@ -23,22 +23,20 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     edges = stored(pairs.select("a", "b").union(pairs.select("b", "a")).distinct(), "edges")
     labels = stored(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component")), "0")
-    before, step = None, 0
-    while True:
-        total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if total == before:
-            return labels
-        before, step = total, step + 1
+    step, changed = 0, True
+    while changed:
+        step, moved = step + 1, Observation()
         known = labels.select(F.col("id").alias("other"), F.col("component").alias("label"))
         near = edges.join(known, F.col("b") == F.col("other")).groupBy("a").agg(F.min("label").alias("near"))
         further = known.select(F.col("other").alias("via"), F.col("label").alias("end"))
-        labels = stored(
-            labels.join(near, F.col("id") == F.col("a")).join(further, F.col("component") == F.col("via"))
-            .select("id", F.least("component", "near", "end").alias("component")),
-            str(step),
-        )
+        lower = labels.join(near, F.col("id") == F.col("a")).join(further, F.col("component") == F.col("via"))
+        lower = lower.withColumn("least", F.least("component", "near", "end"))
+        lower = lower.observe(moved, F.max(F.col("least") < F.col("component")).alias("any"))
+        labels = stored(lower.select("id", F.col("least").alias("component")), str(step))
+        changed = moved.get["any"]
         fs.delete(spark, f"{folder}/{step - 1}")
+    return labels
