@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Byte-level token ids of every document, and whether they decode to its exact text."""
     ranks = byte_bpe.read_ranks(spark, queries.tokenizer_file(queries.BYTE_RANKS))
-    tokens = byte_bpe.encode(docs, ranks, keep=["doc_id", "lang", "source", "text"])
-    return byte_bpe.decode(tokens, ranks).select(
+    return byte_bpe.round_trip(docs, ranks, keep=["doc_id", "lang", "source", "text"]).select(
         "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"),
     )

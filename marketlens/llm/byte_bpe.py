@@ -98,3 +98,15 @@ def decode(docs: DataFrame, ranks: str, ids: str = "token_ids", keep: list[str]
         docs, ids, "decoded binary",
         lambda lists: [pa.array([decode_ids(ranks, x) for x in lists], pa.binary())], keep,
     )
+
+
+def round_trip(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``token_ids`` as by ``encode`` and ``decoded`` as by ``decode``.
+
+    Both are made in one Python worker, so the ids don't travel to a second one."""
+
+    def compute(texts: list[str | None]) -> list[pa.Array]:
+        ids = [encode_text(ranks, x) for x in texts]
+        return [pa.array(ids, pa.list_(pa.int32())), pa.array([decode_ids(ranks, x) for x in ids], pa.binary())]
+
+    return append_columns(docs, text, "token_ids array<int>, decoded binary", compute, keep)

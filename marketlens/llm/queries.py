@@ -40,8 +40,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level token ids of every text, and the text decoded from them, as digests."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))
-    tokens = byte_bpe.encode(read_table(spark, folder, "documents"), ranks, keep=["doc_id"])
-    return byte_bpe.decode(tokens, ranks).select(
+    return byte_bpe.round_trip(read_table(spark, folder, "documents"), ranks, keep=["doc_id"]).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -66,7 +66,8 @@ def test_byte_tokens_equal_the_plain_encoder_and_round_trip(spark):
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=table, special_tokens={})
     texts = odd_texts() + ["a" * 70_000, "gap" + " " * 3000 + "end", "gap" + " " * 3000, "x\u00a0\x1c y " * 20_000, "<|endoftext|>"]
     tokens = byte_bpe.encode(documents(spark, texts).withColumn("token_ids", F.lit(0)), ranks)
-    for row in byte_bpe.decode(tokens, ranks).collect():
+    at_once = byte_bpe.round_trip(documents(spark, texts), ranks)
+    for row in byte_bpe.decode(tokens, ranks).collect() + at_once.collect():
         text = texts[row["doc_id"]] or ""
         assert row["token_ids"] == plain.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
