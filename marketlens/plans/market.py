@@ -108,6 +108,27 @@ def yearly_by_ticker(spark: SparkSession, source_dir: str, sectors: list[str] |
     )
 
 
+def yearly_groups(enriched: DataFrame, sectors: list[str] | None, tickers: list[str] | None,
+                  detail: str | None = None) -> DataFrame:
+    """Mean close per year and ticker when that detail is asked for or only
+    market indexes are, otherwise per year and sector.  An empty list filters nothing."""
+    key = "ticker" if detail == "ticker" or sectors == ["Market Indexes"] else "sector"
+    return yearly_by(enriched, key, sectors or None, tickers or None).select(
+        "year", F.lit(key).alias("grouping"), F.col(key).alias("name"), "avg_price"
+    )
+
+
+def yearly_analysis(spark: SparkSession, source_dir: str, sectors: list[str] | None = None,
+                    tickers: list[str] | None = None, detail: str | None = None,
+                    warehouse: str | None = None) -> DataFrame:
+    """Yearly prices, of the market indexes by default, grouped as suits the question.
+
+    They come from the warehouse's stored ``tickers_data`` when it has one."""
+    stored = TableStore(spark, warehouse).read("tickers_data") if warehouse else None
+    rows = base.enriched(spark, source_dir) if stored is None else stored
+    return yearly_groups(rows, ["Market Indexes"] if sectors is None else sectors, tickers, detail)
+
+
 def yearly_summary(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
     """Average close and bar count (NULL closes included) per year from ``year``."""
     e = base.enriched_metrics(spark, source_dir)
