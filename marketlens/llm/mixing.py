@@ -1,19 +1,22 @@
 """Sampling a corpus so that its token weights meet target shares.
 
 Targets are marginal: a share for each source, each language and each topic.
-Iterative proportional fitting scales the table of tokens by source, language and
-topic until every marginal agrees.  The ratio of fitted to actual tokens is the
-probability with which a document of that cell is kept.
+Iterative proportional fitting scales the tokens of every occurring combination
+of source, language and topic, a cell, until every marginal agrees.  The ratio of
+fitted to actual tokens is the probability with which a document of that cell is
+kept.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARGINS = ("source", "lang", "topic")
-OTHER = "(other)"
+#: The fit ends after so many rounds, or when no probability changes by more than this.
+ROUNDS, SETTLED = 200, 1e-9
 
 
 def text_form(text: Column) -> Column:
@@ -32,40 +35,72 @@ def estimated_tokens(text: Column) -> Column:
     return F.floor(F.coalesce(F.octet_length(text), F.lit(0)) / 4) + 1
 
 
-def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
-    """Natural shares moved towards equal ones: 1 keeps them, 0 makes all equal."""
-    raised = {name: share**power for name, share in shares.items() if share > 0}
-    return {name: value / sum(raised.values()) for name, value in raised.items()}
+def with_shares(cells: DataFrame, targets: dict[str, dict[str, float]], power: float) -> DataFrame:
+    """``cells`` with the wanted share of each one's source, language and topic.
 
-
-def fit_margins(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 200) -> np.ndarray:
-    """Keep probabilities for the cells of ``tokens``, so that the kept tokens have
-    the ``targets`` as marginal shares and add up to ``keep`` of all.  Where a cell
-    has too few tokens, all of it is kept and the others make up for it."""
-    chance = np.full(tokens.shape, keep)
-    wanted = keep * tokens.sum()
-    for _ in range(rounds):
+    Without targets these are the natural shares moved towards equal ones: a
+    ``power`` of 1 keeps them, 0 makes all equal."""
+    for margin in MARGINS:
+        names = cells.groupBy(margin).agg(F.sum("n").alias("n"))
+        if targets.get(margin):
+            given = [(name, float(share)) for name, share in targets[margin].items()]
+            wanted = cells.sparkSession.createDataFrame(given, f"{margin} string, weight double")
+            names = names.join(wanted, margin, "left").select(margin, F.coalesce("weight", F.lit(0.0)).alias("weight"))
+        else:
+            names = names.select(margin, F.when(F.col("n") > 0, F.pow("n", F.lit(power))).otherwise(0.0).alias("weight"))
+        whole = names.agg(F.sum("weight")).first()[0] or 1.0
+        cells = cells.join(names.select(margin, (F.col("weight") / whole).alias(f"{margin}_share")), margin)
+    return cells
+
+
+def fit_in_memory(cells: DataFrame, wanted: float, keep: float) -> DataFrame:
+    """The cells' names and keep probabilities, so that the kept tokens have the
+    wanted marginal shares and add up to ``wanted``.  Where a cell has too few
+    tokens, all of it is kept and the others make up for it."""
+    table = cells.toArrow().combine_chunks()
+    tokens, chance = table["n"].to_numpy(), np.full(len(table), keep)
+    margins = [
+        (table[m].combine_chunks().dictionary_encode().indices.to_numpy(), table[f"{m}_share"].to_numpy() * wanted) for m in MARGINS
+    ]
+    for _ in range(ROUNDS):
         before = chance
-        for axis, target in enumerate(targets):
-            held = (tokens * chance).sum(tuple(i for i in range(tokens.ndim) if i != axis))
-            scale = np.divide(target * wanted, held, out=np.ones_like(held), where=held > 0)
-            chance = np.minimum(chance * scale.reshape([-1 if i == axis else 1 for i in range(tokens.ndim)]), 1)
-        if np.abs(chance - before).max() < 1e-9:
+        for name, target in margins:
+            held = np.bincount(name, tokens * chance)[name]
+            chance = np.minimum(chance * np.divide(target, held, out=np.ones_like(held), where=held > 0), 1)
+        if np.abs(chance - before).max() < SETTLED:
+            break
+    fitted = table.select(list(MARGINS)).append_column("probability", pa.array(chance))
+    return F.broadcast(cells.sparkSession.createDataFrame(fitted))
+
+
+def fit_in_spark(cells: DataFrame, wanted: float, keep: float) -> DataFrame:
+    """The same as ``fit_in_memory``, for any number of cells."""
+    chance = F.col("probability")
+    fitted = cells.withColumn("probability", F.lit(keep))
+    for _ in range(ROUNDS):
+        fitted = fitted.withColumn("before", chance)
+        for margin in MARGINS:
+            held = fitted.groupBy(margin).agg(F.sum(F.col("n") * chance).alias("held"))
+            scale = F.when(F.col("held") > 0, F.col(f"{margin}_share") * wanted / F.col("held")).otherwise(1.0)
+            fitted = fitted.join(held, margin).withColumn("probability", F.least(chance * scale, F.lit(1.0))).drop("held")
+        fitted = fitted.checkpoint()
+        if fitted.agg(F.max(F.abs(chance - F.col("before")))).first()[0] < SETTLED:
             break
-    return chance
+    return fitted.select(*MARGINS, "probability")
 
 
 def mix_documents(
     docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, topic: Column | None = None,
-    tokens: Column | None = None, keep: float = 0.7, power: float = 0.7, categories: int = 200, seed: int = 5,
+    tokens: Column | None = None, keep: float = 0.7, power: float = 0.7, categories: int = 200_000, seed: int = 5,
 ) -> DataFrame:
     """``docs`` with the struct ``mix``: ``topic``, ``n_tokens``, ``probability``
     and ``sampled``.
 
-    ``targets`` has shares by name for ``source``, ``lang`` or ``topic``; a margin
-    without targets gets its natural shares to the given ``power``.  The largest
-    ``categories`` of a margin count on their own; all smaller ones form one more,
-    as do missing values.  ``keep`` is the share of all tokens to sample.  A
+    ``targets`` has shares by name for ``source``, ``lang`` or ``topic``; a name
+    without one gets none.  A margin without targets gets its natural shares to the
+    given ``power``.  Every name counts on its own, and missing values as one more.
+    Up to ``categories`` combinations of the three are fitted in memory, more by
+    Spark, with the same result.  ``keep`` is the share of all tokens to sample.  A
     document's draw depends on its id and text only, so copies are drawn alike
     and a repeated run samples the same rows.
     """
@@ -76,32 +111,17 @@ def mix_documents(
         (estimated_tokens(text) if tokens is None else tokens).cast("long").alias("n_tokens"),
     ))
     cells = rows.groupBy(*[F.col(f"mix.{m}").alias(m) for m in MARGINS]).agg(F.sum("mix.n_tokens").alias("n")).checkpoint()
-
-    places, shares = {}, []
-    for margin in MARGINS:
-        largest = cells.groupBy(margin).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), margin).limit(categories).collect()
-        natural = {r[margin]: float(r["n"]) for r in largest}
-        all_tokens = cells.agg(F.sum("n")).first()[0] or 0
-        if all_tokens > sum(natural.values()):
-            natural[OTHER] = all_tokens - sum(natural.values())
-        wanted = (targets or {}).get(margin) or tempered(natural, power)
-        places[margin] = {name: i for i, name in enumerate(natural)}
-        share = np.array([wanted.get(name, 0.0) for name in natural])
-        shares.append(share / share.sum() if share.sum() else share)
-
-    def place(margin: str, name: Column) -> Column:
-        known = places[margin]
-        return F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in known.items() for x in kv]), name), F.lit(known.get(OTHER, 0)))
-
-    if not shares[0].size:
+    count, all_tokens = cells.agg(F.count("*"), F.sum("n")).first()
+    if not count:
         return rows.withColumn("mix", F.struct("mix.topic", "mix.n_tokens", F.lit(0.0).alias("probability"), F.lit(False).alias("sampled")))
-    table = np.zeros([len(s) for s in shares])
-    for r in cells.groupBy(*[place(m, F.col(m)).alias(m) for m in MARGINS]).agg(F.sum("n").alias("n")).toLocalIterator():
-        table[tuple(r[m] for m in MARGINS)] = r["n"]
-    chances = fit_margins(table, shares, keep)
+    fit = fit_in_memory if count <= categories else fit_in_spark
+    fitted = fit(with_shares(cells, targets or {}, power).checkpoint(), keep * all_tokens, keep)
 
-    _, width, depth = table.shape
-    cell = (place("source", F.col("mix.source")) * width + place("lang", F.col("mix.lang"))) * depth + place("topic", F.col("mix.topic"))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    chance = F.get(F.lit(chances.ravel().tolist()), cell.cast("int"))
-    return rows.withColumn("mix", F.struct("mix.topic", "mix.n_tokens", chance.alias("probability"), (draw < chance).alias("sampled")))
+    rows = rows.withColumn("mix", F.struct("mix.*", draw.alias("draw"))).alias("rows")
+    same = [F.col(f"rows.mix.{m}") == F.col(f"cell.{m}") for m in MARGINS]
+    chance = F.col("cell.probability")
+    mix = F.struct("rows.mix.topic", "rows.mix.n_tokens", chance.alias("probability"), (F.col("rows.mix.draw") < chance).alias("sampled"))
+    return rows.join(fitted.alias("cell"), same, "left").select(
+        *[mix.alias(c) if c == "mix" else F.col(f"rows.`{c}`") for c in rows.columns]
+    )

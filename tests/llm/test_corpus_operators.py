@@ -143,6 +143,19 @@ def test_mix_meets_the_targets(spark):
         assert all(abs(found[name] - share) < 0.02 for name, share in shares.items())
 
 
+@pytest.mark.parametrize("in_memory", [10_000, 0])
+def test_mix_keeps_the_target_of_every_source(spark, in_memory):
+    rows = [(i, f"text {i}", "en", f"s{i % 300:03}", 1) for i in range(3000)]
+    targets = {"source": {f"s{i:03}": 3.0 if i >= 250 else 1.0 for i in range(300)}}
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for wanted in (targets, None):
+        mixed = mixing.mix_documents(docs, wanted, topic=F.lit("all"), tokens=F.lit(10), keep=0.2, categories=in_memory)
+        found = {r["source"]: r["mix"]["probability"] for r in mixed.collect()}
+        shares = (wanted or {"source": dict.fromkeys(found, 1.0)})["source"]
+        assert len(found) == 300
+        assert all(abs(found[s] - 0.2 * 300 * share / sum(shares.values())) < 1e-6 for s, share in shares.items())
+
+
 def test_mix_of_odd_rows(spark):
     docs = documents(spark).withColumn("topic", F.lit("old")).withColumn("mix", F.lit(1))
     mixed = mixing.mix_documents(docs, categories=1)
