@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, mixing, quality_rules, queries, shingle_join, toxicity
+from marketlens.llm import byte_bpe, quality_rules, queries, shingle_join, toxicity
 from marketlens.session import fresh_folder
 from marketlens.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample with tempered source, language and topic shares."""
-    return mixing.mix_documents(docs).where("mix.sampled").select(*docs.columns)
+    return queries.mixed_by_tokens(spark, docs).where("mix.sampled").select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -92,6 +92,14 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
     )
 
 
+def count_tokens(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``n_tokens``, the number of ids that ``encode`` gives each text."""
+    return append_columns(
+        docs, text, "n_tokens long",
+        lambda texts: [pa.array([len(encode_text(ranks, x)) for x in texts], pa.int64())], keep,
+    )
+
+
 def decode(docs: DataFrame, ranks: str, ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``decoded``, the bytes of each list of ids; none for a missing list."""
     return append_columns(

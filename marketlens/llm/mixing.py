@@ -99,10 +99,12 @@ def mix_documents(
     ``targets`` has shares by name for ``source``, ``lang`` or ``topic``; a name
     without one gets none.  A margin without targets gets its natural shares to the
     given ``power``.  Every name counts on its own, and missing values as one more.
-    Up to ``categories`` combinations of the three are fitted in memory, more by
-    Spark, with the same result.  ``keep`` is the share of all tokens to sample.  A
-    document's draw depends on its id and text only, so copies are drawn alike
-    and a repeated run samples the same rows.
+    ``tokens`` counts a document's tokens; without it they are estimated from its
+    bytes, which is uneven between languages.  Up to ``categories`` combinations
+    of the three are fitted in memory, more by Spark, with the same result.
+    ``keep`` is the share of all tokens to sample.  A document's draw depends on its
+    id and text only, so copies are drawn alike and a repeated run samples the same
+    rows.
     """
     text = F.col("text")
     names = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(text) if topic is None else topic}

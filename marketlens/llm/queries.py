@@ -67,10 +67,18 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_starts(spark, path).join(sums, "place").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def mixed_by_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with their place in a mix with tempered source, language and topic
+    shares of byte-level tokens.  The mix reads the counts twice, so they are stored."""
+    path = fresh_folder(spark, "token_counts")
+    byte_bpe.count_tokens(docs, byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))).write.parquet(path)
+    return mixing.mix_documents(spark.read.parquet(path), tokens=F.col("n_tokens"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability in a mix with tempered source, language and topic shares."""
-    docs = read_table(spark, folder, "documents")
-    return mixing.mix_documents(docs).select("doc_id", "source", "lang", "mix.*")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    return mixed_by_tokens(spark, docs).select("doc_id", "source", "lang", "mix.*")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

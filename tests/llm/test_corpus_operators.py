@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm import mixing, queries, sharding, shingle_join, token_totals, url_filter
+from marketlens.llm import byte_bpe, mixing, queries, sharding, shingle_join, token_totals, url_filter
 from marketlens.llm.components import connected_components
 from marketlens.llm.vector_search import quantise, top_k
+from marketlens.sources.tables import read_table
 from tests.llm.rows import DOCUMENTS, documents, odd_texts, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -164,6 +165,13 @@ def test_mix_of_odd_rows(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_weighs_documents_by_their_tokens(spark, sf_small):
+    ranks = byte_bpe.read_ranks(spark, queries.tokenizer_file(queries.BYTE_RANKS))
+    texts = {r["doc_id"]: r["text"] for r in read_table(spark, sf_small, "documents").collect()}
+    found = {r["doc_id"]: r["n_tokens"] for r in queries.source_mix(spark, sf_small).collect()}
+    assert found == {i: len(byte_bpe.encode_text(ranks, text)) for i, text in texts.items()}
+
+
 def judged_by_hand(url: str | None) -> tuple[str, str, str | None, str]:
     host, path = "", ""
     if url and "://" in url:
