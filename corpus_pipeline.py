@@ -30,15 +30,20 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """One document, that with the smallest id, of each group of similar documents.
 
     Repeated rows count once; rows that share an id but not the text all stay with
-    their id.  A row without an id stays, as no group can name it.
+    their id.  A row without an id is grouped under a number made from its text, above
+    usual ids, so a similar document with an id stays in its place.
     """
+    columns = docs.columns
+    of_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    docs = docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", of_text))
     groups = shingle_join.group_similar(spark, docs).select("doc_id", "component_id").checkpoint()
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(shingle_join.for_scan(dropped), "doc_id", "left_anti")
     repeated = shingle_join.for_scan(repeated)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.withColumn("doc_id", F.col("given_id")).select(*columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from marketlens.sources.tables import read_table
-from tests.llm.rows import documents
+from tests.llm.rows import DOCUMENTS, documents, sentence
 
 
 def test_stages_keep_the_columns_and_shrink_the_corpus(spark, sf_mid):
@@ -28,5 +30,14 @@ def test_stages_take_odd_and_repeated_rows(spark, sf_mid):
     assert kept.count() == kept.select("doc_id").distinct().count()
 
 
+def test_copies_without_an_id_are_dropped(spark, sf_small):
+    a, b, c = (sentence(random.Random(seed), 80) for seed in range(3))
+    rows = [(7, a), (None, a), (None, a + " end"), (None, b), (None, b), (None, b + " end"), (None, c), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, text, "en", "web", 1) for i, text in rows], DOCUMENTS)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_similar(spark, docs, sf_small).collect()]
+    assert len(kept) == 4 and {(7, a), (None, c), (None, None)} < set(kept)
+    assert {text for _, text in kept} & {b, b + " end"}
+
+
 def test_whole_run(spark, sf_small):
     assert corpus_pipeline.run(spark, sf_small).where("exact").count() > 0
