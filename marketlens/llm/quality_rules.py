@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 WHITE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGS = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in that is was for with are this from by as on be it or at an "
     "der die das und ist nicht mit von zu den auf für im ein eine sich dem des "
@@ -26,11 +27,13 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A document keeps its place while ``low <= measure <= high``; a missing bound is no bound."""
+    """A document keeps its place while ``low <= measure <= high``; a missing bound is no bound.
+    With ``langs``, the rule is for documents in these languages only; all others pass it."""
 
     measure: str
     low: float | None
     high: float | None
+    langs: tuple[str, ...] | None = None
 
 
 #: Every document must pass these, whatever else holds.
@@ -39,7 +42,7 @@ BASE_RULES = (Rule("n_words", 10, None), Rule("repeat_word_share", None, 0.2))
 RULES = (
     Rule("mean_word_chars", 2, 12),
     Rule("symbol_share", None, 0.1),
-    Rule("stop_word_share", 0.03, None),
+    Rule("stop_word_share", 0.03, None, STOP_WORD_LANGS),
     Rule("dup_line_share", None, 0.5),
 )
 
@@ -101,7 +104,9 @@ def measures(text: Column) -> Column:
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule, ...] = BASE_RULES) -> DataFrame:
     """``docs`` with the struct ``quality``: every count and share, ``base_failed``
     and ``kept``.  A document without words has shares of zero and fails; repeated
-    rows are judged alike; an existing column ``quality`` is replaced."""
+    rows are judged alike; an existing column ``quality`` is replaced.  Documents in
+    a language without a list of stop words, or in none that ``lang`` names, are
+    judged by the other rules."""
     m = F.col("quality")
     words, lines = m["words"], m["lines"]
     counts = {
@@ -122,10 +127,11 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[
     def holds(wanted: tuple[Rule, ...]) -> Column:
         passed = F.lit(True)
         for rule in wanted:
+            exempt = F.lit(False) if rule.langs is None else ~F.coalesce(F.col("lang").isin(*rule.langs), F.lit(False))
             if rule.low is not None:
-                passed = passed & (values[rule.measure] >= rule.low)
+                passed = passed & (exempt | (values[rule.measure] >= rule.low))
             if rule.high is not None:
-                passed = passed & (values[rule.measure] <= rule.high)
+                passed = passed & (exempt | (values[rule.measure] <= rule.high))
         return passed
 
     judged = F.struct(

@@ -49,7 +49,7 @@ def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    judged = quality_rules.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality_rules.judge_quality(read_table(spark, folder, "documents").select("doc_id", "lang", "text"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("doc_id", *[f"quality.{name}" for name in names])
 

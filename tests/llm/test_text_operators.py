@@ -56,6 +56,12 @@ def test_quality_rules_keep_prose_and_reject_symbols(spark):
     assert [kept[i] for i in range(10)] == [True] * 5 + [False] * 5
 
 
+def test_stop_words_count_only_in_languages_that_have_a_list(spark):
+    text = "Rano wyszliśmy nad rzekę, gdzie stary rybak naprawiał sieci i opowiadał dzieciom długie historie o zimie."
+    docs = spark.createDataFrame([(i, text, lang, "web", len(text)) for i, lang in enumerate(["pl", None, "en"])], DOCUMENTS)
+    assert {r["doc_id"]: r["quality"]["kept"] for r in quality_rules.judge_quality(docs).collect()} == {0: True, 1: True, 2: False}
+
+
 def test_quality_of_empty_table(spark):
     assert quality_rules.judge_quality(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
