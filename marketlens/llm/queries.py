@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, mixing, quality_rules, sharding, shingle_join, token_files, toxicity, url_filter
+from marketlens.llm import byte_bpe, mixing, multi_index, quality_rules, sharding, shingle_join, token_files, toxicity, url_filter
 from marketlens.llm.vector_search import quantise, top_k
 from marketlens.session import fresh_folder
 from marketlens.sources.tables import read_table
@@ -30,6 +30,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors, F.col("vec_id") % 20 == 0, 20)
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 5 nearest vectors of every fiftieth embedding, by cosine."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return multi_index.nearest(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes."""
     return sharding.shard_by_bytes(read_table(spark, folder, "documents"), 16).select(
