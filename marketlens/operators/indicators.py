@@ -96,13 +96,14 @@ def next_day_return() -> Column:
     return F.try_divide(F.lead("close").over(by_ticker()), F.col("close")) - F.lit(1.0)
 
 
-def add_stored_indicators(prices: DataFrame) -> DataFrame:
-    """Prices plus ``ma_7 … ma_100``, the simple ``macd`` and ``rsi``."""
+def add_stored_indicators(prices: DataFrame, *more: Column) -> DataFrame:
+    """Prices plus ``ma_7 … ma_100``, the simple ``macd`` and ``rsi``, and any ``more`` columns."""
     return prices.select(
         *PRICE_COLUMNS,
         *[moving_average(n).alias(f"ma_{n}") for n in MA_PERIODS],
         macd_simple().alias("macd"),
         rsi().alias("rsi"),
+        *more,
     )
 
 

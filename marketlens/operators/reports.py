@@ -32,12 +32,12 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int = 10) -> Data
 
     Bin ``k`` holds ``e_(k-1) < x <= e_k`` and bin 1 also holds the least
     value, so a value's bin is one more than the number of inner edges below
-    it.  Empty bins are reported; no values give no rows.  The two bounds come
-    from one distributed aggregate (two numbers reach the driver); the counts
-    from a second, grouped by bin.
+    it.  Empty bins are reported; no values give no rows.  The values are computed
+    once and kept in a checkpoint: their bounds come from one aggregate, the counts from
+    another.
     """
     spark = values.sparkSession
-    present = values.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    present = values.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull()).checkpoint()
     lo, hi = present.agg(F.min("x"), F.max("x")).first()
     if lo is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")

@@ -32,14 +32,6 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` into ``stored`` by the latest-version rule."""
-    incoming = incoming.select(*STORED_PRICE_COLUMNS)
-    if stored is None:
-        return latest_versions(incoming)
-    return latest_versions(stored.select(*STORED_PRICE_COLUMNS).unionByName(incoming))
-
-
 def prices(stored: DataFrame) -> DataFrame:
     """The seven public price columns of a stored price table."""
     return stored.select(*PRICE_COLUMNS)

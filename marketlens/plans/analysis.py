@@ -164,4 +164,4 @@ def backtest(enriched: DataFrame, start: str = "2020-01-01") -> DataFrame:
 
 def backtest_signals(spark: SparkSession, source_dir: str, start: str = "2020-01-01") -> DataFrame:
     """Whether following the stored MACD would have beaten holding each ticker."""
-    return backtest(base.enriched_metrics(spark, source_dir), start)
+    return backtest(base.enriched_bars(spark, source_dir, sectors=False), start)

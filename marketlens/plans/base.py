@@ -8,11 +8,16 @@ or a date range lets Catalyst push that filter down to the bar scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import constituents, indicators, sector, versions
+from marketlens.session import workspace
+from marketlens.sinks import tables
+from marketlens.sinks.store import TableStore
 from marketlens.sources import quotes
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import files_state, read_table
 
 
 def ingested(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,6 +50,38 @@ def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich(price_table(spark, source_dir), companies(spark, source_dir))
 
 
+#: The raw tables that the enriched bars come from.
+ENRICHED_FROM = ("quote_bars", "quote_requests", "listing_pages")
+
+
+def home(spark: SparkSession, source_dir: str) -> TableStore:
+    """The warehouse that belongs to a source folder, under the shared work folder."""
+    return TableStore(spark, f"{workspace(spark)}/warehouses/{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()}")
+
+
+def stored_enriched(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame | None:
+    """E as stored in ``warehouse`` (or the source folder's own), or None if it isn't
+    there or the source has changed since.  A given warehouse whose table doesn't say
+    which files it comes from, as when it is kept current by a stream, is taken as it is."""
+    store = TableStore(spark, warehouse) if warehouse else home(spark, source_dir)
+    current = tables.current_months(store, tables.ENRICHED_NAME)
+    if not current.folders:
+        return None
+    noted = (current.built_from or {}).get("source")
+    if noted is None:
+        return tables.read_enriched(store) if warehouse else None
+    return tables.read_enriched(store) if noted == files_state(spark, source_dir, ENRICHED_FROM) else None
+
+
+def enriched_bars(spark: SparkSession, source_dir: str, warehouse: str | None = None, sectors: bool = True) -> DataFrame:
+    """E, from the stored table if it is up to date, else computed from the raw
+    tables.  Without ``sectors`` that column may be missing."""
+    stored = stored_enriched(spark, source_dir, warehouse)
+    if stored is not None:
+        return stored
+    return enriched(spark, source_dir) if sectors else enriched_metrics(spark, source_dir)
+
+
 def enriched_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """E without its sector column.  Jobs that never read the sector use
     this: Spark cannot drop an outer join whose columns go unused, so this

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import columns as C
 from marketlens.functions.schemas import METRICS
-from marketlens.operators import ema
+from marketlens.operators import ema, indicators
 from marketlens.plans import base
 from marketlens.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def chart_rows(enriched: DataFrame, start_date: str = DEFAULT_START, tickers: li
 
 def chart_feed(spark: SparkSession, source_dir: str, start_date: str = DEFAULT_START,
                tickers: list[str] | None = None) -> DataFrame:
-    return chart_rows(base.enriched_metrics(spark, source_dir), start_date, tickers)
+    return chart_rows(base.enriched_bars(spark, source_dir, sectors=False), start_date, tickers)
 
 
 SERIES = ("candle", "macd_line", "macd_signal", "macd_hist")
@@ -147,4 +147,10 @@ def compare_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer every logged comparison request."""
     requests = read_table(spark, source_dir, "compare_requests")
     log.info("compare: %d invalid requests", count_invalid_requests(requests))
-    return compare(requests, base.enriched_metrics(spark, source_dir))
+    rows = base.stored_enriched(spark, source_dir)
+    if rows is None:
+        # Indicators are computed for the requested tickers only.
+        wanted = valid_requests(requests).select(F.explode(F.array("t1", "t2")).alias("key")).distinct()
+        prices = base.price_table(spark, source_dir)
+        rows = indicators.add_stored_indicators(prices.join(wanted, F.upper("ticker") == F.col("key"), "left_semi"))
+    return compare(requests, rows)

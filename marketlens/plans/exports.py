@@ -60,7 +60,7 @@ def retain_recent(spark: SparkSession, source_dir: str, as_of: str | None = None
     prices = base.price_table(spark, source_dir)
     written = files.write_by_period(prices, path, "month")
     if as_of is None:
-        latest = spark.read.parquet(path).agg(F.max("date")).first()[0]
+        latest = files.read_by_period(spark, path).agg(F.max("date")).first()[0]
         if latest is None:
             return files.read_by_period(spark, path)
         cutoff = latest

@@ -56,7 +56,8 @@ def forecast(feature_rows: DataFrame, test_start: str | None = None, reg: float
 
     Returns the predictions (``ticker, date, next_day_return,
     predicted_return, split``; split is ``new`` where the next day is not known yet) and held-out scores: RMSE of the model, RMSE
-    of always predicting 0, and the share of test days whose sign is right.
+    of always predicting 0, and the share of test days whose sign is right.  Without
+    a day to learn from there are no predictions.
     """
     spark = feature_rows.sparkSession
     path = fresh_folder(spark, "forecast_features")
@@ -66,6 +67,9 @@ def forecast(feature_rows: DataFrame, test_start: str | None = None, reg: float
     labelled = frame.withColumn("split", 
         F.when(F.col("next_day_return").isNull(), "new").when(F.col("date") < start, "train").otherwise("test"),
     )
+    if not labelled.where(F.col("split") == "train").take(1):
+        nothing = labelled.limit(0).select("ticker", "date", "next_day_return", F.lit(0.0).alias("predicted_return"), "split")
+        return nothing, {"test_rows": 0}
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     model = LinearRegression(
         featuresCol="features", labelCol="next_day_return", regParam=reg, elasticNetParam=0.0

@@ -14,6 +14,7 @@ from marketlens.plans import base
 from marketlens.session import fresh_folder
 from marketlens.sinks import tables
 from marketlens.sinks.store import TableStore
+from marketlens.sources.tables import files_state
 
 log = logging.getLogger("marketlens")
 
@@ -24,11 +25,13 @@ RECENT_START = "2024-10-01"
 def enrich_prices(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build ``tickers_data``: every stored bar with moving averages, the
     simple MACD, RSI and a sector.  The table is replaced as a whole,
-    clustered by ticker and sector; rows with a missing sector and the stored
-    row count are reported while writing."""
-    store = TableStore(spark, warehouse or fresh_folder(spark, "warehouse"))
-    tables.replace_enriched(store, base.enriched(spark, source_dir))
-    return store.read("tickers_data").select(*ENRICHED_COLUMNS)
+    clustered by ticker and sector in each month.  By default it goes to the source folder's own
+    warehouse, from which histories, yearly reports, charts and comparisons are then
+    answered until the source changes."""
+    store = TableStore(spark, warehouse) if warehouse else base.home(spark, source_dir)
+    source = files_state(spark, source_dir, base.ENRICHED_FROM)
+    tables.replace_enriched(store, base.enriched(spark, source_dir), {"source": source})
+    return tables.read_enriched(store).select(*ENRICHED_COLUMNS)
 
 
 def features(prices: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def history(enriched: DataFrame, ticker: str = "^MKTX", start_date: str = DEFAUL
 def ticker_history(spark: SparkSession, source_dir: str, ticker: str = "^MKTX",
                    start_date: str = DEFAULT_START, end_date: str | None = None) -> DataFrame:
     """One ticker's stored history with its indicators."""
-    return history(base.enriched_metrics(spark, source_dir), ticker, start_date, end_date)
+    return history(base.enriched_bars(spark, source_dir, sectors=False), ticker, start_date, end_date)
 
 
 def missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     The (few) rows are stored, so their number is reported without a second pass.
     """
     found, path = Observation("missing_sector"), fresh_folder(spark, "missing_sector")
-    rows = sector.blank_sector_rows(base.enriched(spark, source_dir))
+    rows = sector.blank_sector_rows(base.enriched_bars(spark, source_dir))
     rows.observe(found, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     log.info("missing sector: %d rows", found.get["rows"])
     return spark.read.parquet(path)
@@ -96,13 +99,13 @@ def yearly_by(enriched: DataFrame, key: str, sectors: list[str] | None = None,
 def yearly_by_sector(spark: SparkSession, source_dir: str, sectors: list[str] | None = None,
                      tickers: list[str] | None = None) -> DataFrame:
     """Average close per year and sector; NULL and blank sectors are groups."""
-    return yearly_by(base.enriched(spark, source_dir), "sector", sectors, tickers)
+    return yearly_by(base.enriched_bars(spark, source_dir), "sector", sectors, tickers)
 
 
 def yearly_by_ticker(spark: SparkSession, source_dir: str, sectors: list[str] | None = None,
                      tickers: list[str] | None = None) -> DataFrame:
     """Average close per year and ticker."""
-    rows = base.enriched(spark, source_dir) if sectors is not None else base.enriched_metrics(spark, source_dir)
+    rows = base.enriched_bars(spark, source_dir, sectors=sectors is not None)
     return yearly_by(rows, "ticker", sectors, tickers).select(
         "year", "ticker", "avg_price"
     )
@@ -123,15 +126,13 @@ def yearly_analysis(spark: SparkSession, source_dir: str, sectors: list[str] | N
                     warehouse: str | None = None) -> DataFrame:
     """Yearly prices, of the market indexes by default, grouped as suits the question.
 
-    They come from the warehouse's stored ``tickers_data`` when it has one."""
-    stored = TableStore(spark, warehouse).read("tickers_data") if warehouse else None
-    rows = base.enriched(spark, source_dir) if stored is None else stored
-    return yearly_groups(rows, ["Market Indexes"] if sectors is None else sectors, tickers, detail)
+    They come from the stored ``tickers_data`` if that is up to date."""
+    return yearly_groups(base.enriched_bars(spark, source_dir, warehouse), ["Market Indexes"] if sectors is None else sectors, tickers, detail)
 
 
 def yearly_summary(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
     """Average close and bar count (NULL closes included) per year from ``year``."""
-    e = base.enriched_metrics(spark, source_dir)
+    e = base.enriched_bars(spark, source_dir, sectors=False)
     return (
         e.where(F.col("date") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
         .groupBy(C.calendar_year("date").alias("year"))
@@ -203,7 +204,7 @@ def growth_by_sector(yearly: DataFrame) -> DataFrame:
 
 
 def sector_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return growth_by_sector(yearly_by(base.enriched(spark, source_dir), "sector"))
+    return growth_by_sector(yearly_by(base.enriched_bars(spark, source_dir), "sector"))
 
 
 # SQL stating what the jobs above return, over the raw tables (those that

@@ -69,8 +69,9 @@ def conform_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     every stored row with its problem (NULL for valid rows)."""
     bars = read_table(spark, source_dir, "quote_bars")
     requests = read_table(spark, source_dir, "quote_requests")
-    written = write_conformed(quotes.conform_quotes(bars, requests), fresh_folder(spark, "conform"))
-    return spark.read.parquet(written["valid"].rsplit("/", 1)[0]).drop("_kind")
+    conformed = quotes.conform_quotes(bars, requests)
+    written = write_conformed(conformed, fresh_folder(spark, "conform"))
+    return spark.read.schema(conformed.schema).parquet(written["valid"].rsplit("/", 1)[0])
 
 
 def upsert_prices(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -82,9 +83,9 @@ def upsert_prices(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price keys delivered more than once within one run."""
-    rows = ingest_quotes(spark, source_dir)
     return (
-        rows.groupBy("run_id", "ticker", "date")
+        base.ingested(spark, source_dir)
+        .groupBy("run_id", "ticker", "date")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -98,14 +99,11 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = requests.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetches"), F.max("run_started_at").alias("run_started_at")
     )
-    read = (
-        bars.select("fetch_id")
-        .join(requests.select("fetch_id", "run_id"), "fetch_id")
-        .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("bars_read"))
+    delivered = bars.select("fetch_id", "date").join(requests.select("fetch_id", "run_id", "run_started_at", "start_date", "end_date"), "fetch_id")
+    read = delivered.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("bars_read"), F.count_if(quotes.in_requested_range()).alias("bars_selected")
     )
     ingested = base.ingested(spark, source_dir)
-    selected = ingested.groupBy("run_id").agg(F.count(F.lit(1)).alias("bars_selected"))
     # A key counts from the first run that stored it; runs are ordered by start.
     first_seen = ingested.groupBy("ticker", "date").agg(F.min("run_started_at").alias("first_started"))
     new_keys = first_seen.groupBy("first_started").agg(F.count(F.lit(1)).alias("new_keys"))
@@ -118,7 +116,6 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     stored_at = totals.withColumnRenamed("at", "run_started_at")
     return (
         runs.join(read, "run_id", "left")
-        .join(selected, "run_id", "left")
         .join(stored_at, "run_started_at", "left")
         .select(
             "run_id",
@@ -211,10 +208,7 @@ def incremental_load(spark: SparkSession, source_dir: str, cutoff: str = "2024-0
 def append_newer_rows(store: TableStore, incoming: DataFrame) -> dict:
     """Append the ``incoming`` rows (with their versions) dated after their
     ticker's latest stored date; a ticker not stored yet takes all its rows."""
-    stored = tables.read_prices(store)
-    if stored is None:
-        return tables.upsert_prices(store, incoming)
-    return tables.append_prices(store, newer_rows(stored, incoming))
+    return tables.append_prices(store, newer_rows(tables.read_prices(store), incoming))
 
 
 def newer_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -229,11 +223,6 @@ def newer_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def append_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``stored`` plus :func:`newer_rows`, as price columns."""
-    return stored.select(*PRICE_COLUMNS).unionByName(newer_rows(stored, incoming).select(*PRICE_COLUMNS))
-
-
 def reload_prices(spark: SparkSession, source_dir: str, run_id: int | None = None,
                   warehouse: str | None = None) -> DataFrame:
     """Replace the price table with one run's in-range bars, repeats kept.
@@ -241,7 +230,7 @@ def reload_prices(spark: SparkSession, source_dir: str, run_id: int | None = Non
     The default run is the latest started (then the greatest id).  The table
     is written in one overwrite, clustered by month, ticker and date.
     """
-    rows = ingest_quotes(spark, source_dir)
+    rows = base.ingested(spark, source_dir)
     if run_id is None:
         runs = read_table(spark, source_dir, "quote_requests").select("run_id", "run_started_at")
         chosen = runs.agg(F.max_by("run_id", F.struct("run_started_at", "run_id"))).scalar()

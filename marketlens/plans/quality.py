@@ -95,14 +95,13 @@ def gaps(prices: DataFrame, calendar_ticker: str = "^MKTX") -> DataFrame:
 
     A ticker's expected days are the days between its first and latest bar
     on which ``calendar_ticker`` (the main index) has a bar, so weekends and
-    exchange holidays are not gaps.  Each ticker's span expands to at most
-    its calendar length; the index calendar is one row per trading day.
+    exchange holidays are not gaps.  The prices are grouped once; a ticker's days and
+    the index calendar are arrays no longer than the calendar.
     """
-    spans = prices.groupBy("ticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    days = spans.select("ticker", F.explode(F.sequence("_first", "_last")).alias("date"))
-    calendar = prices.where(F.col("ticker") == calendar_ticker).select("date").distinct()
-    expected = days.join(calendar, "date", "left_semi")
-    return expected.join(prices.select("ticker", "date"), ["ticker", "date"], "left_anti").select("ticker", "date")
+    held = prices.groupBy("ticker").agg(F.collect_set("date").alias("days"))
+    calendar = prices.where(F.col("ticker") == calendar_ticker).agg(F.collect_set("date")).scalar()
+    inside = F.filter("calendar", lambda day: day.between(F.array_min("days"), F.array_max("days")))
+    return held.withColumn("calendar", calendar).select("ticker", F.explode(F.array_except(inside, "days")).alias("date"))
 
 
 def price_gaps(spark: SparkSession, source_dir: str, calendar_ticker: str = "^MKTX") -> DataFrame:

@@ -66,7 +66,3 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
-
-    def create_if_missing(self, name: str, df: DataFrame) -> str:
-        """Create the table from ``df`` (often empty, for its schema) when missing."""
-        return self.current_path(name) or self.replace(name, df)

@@ -1,12 +1,10 @@
 """Jobs that store the keyed tables: prices, companies, enriched bars.
 
-The company list and the enriched table are whole-table versions in a
-:class:`TableStore` (a version counts once its write committed).  The price
-table is partitioned by month; a write puts the months it changes into a new
-folder and then switches one small file that lists the current folders.  The
-streamed enriched table is rewritten by ticker bucket through a staging folder
-and Spark's dynamic partition overwrite.  Every write reports its row counts
-through ``DataFrame.observe`` instead of a second pass over the data.
+The company list is a whole-table version in a :class:`TableStore`.  Prices and
+enriched bars are partitioned by month: a write puts the months it changes into a
+new folder and then switches one small file that lists the current folders.  For the
+enriched bars that file also says which price folders and company list they were
+computed from, so a later run knows what has changed since.
 """
 
 from __future__ import annotations
@@ -14,11 +12,13 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import columns as C
+from marketlens.functions.schemas import COMPANIES, ENRICHED, ENRICHED_COLUMNS, STORED_PRICES
 from marketlens.operators import versions
 from marketlens.sinks import fs
 from marketlens.sinks.store import TableStore
@@ -36,7 +36,7 @@ def reject_null_keys(rows: DataFrame, keys: tuple[str, ...] = ("date", "ticker")
     return rows.withColumn(keys[-1], F.coalesce(guard.cast(rows.schema[keys[-1]].dataType), F.col(keys[-1])))
 
 
-PRICES_NAME = "tickers_prices"
+PRICES_NAME, ENRICHED_NAME = "tickers_prices", "tickers_data"
 PERIOD = "month"
 
 
@@ -44,85 +44,89 @@ def _month() -> F.Column:
     return F.date_trunc("month", F.col("date")).cast("date")
 
 
-def prices_path(store: TableStore) -> str:
-    return f"{store.root}/{PRICES_NAME}"
+class Months(NamedTuple):
+    """What a table partitioned by month consists of at present."""
 
+    number: int
+    #: Folders of each month.
+    folders: dict[str, list[str]]
+    #: What the rows were computed from, if that was noted.
+    built_from: dict | None
 
-def _current(store: TableStore) -> tuple[int, dict[str, list[str]]]:
-    """The newest list of the price table's folders by month, and its number."""
-    folder = f"{prices_path(store)}/current"
+
+def current_months(store: TableStore, name: str) -> Months:
+    folder = f"{store.root}/{name}/current"
     numbers = [int(n[:-5]) for n in fs.list_names(store.spark, folder) if n.endswith(".json")]
     if not numbers:
-        return 0, {}
-    return max(numbers), json.loads(fs.read_text(store.spark, f"{folder}/{max(numbers):08d}.json"))
+        return Months(0, {}, None)
+    found = json.loads(fs.read_text(store.spark, f"{folder}/{max(numbers):08d}.json"))
+    # Older tables list only their folders.
+    return Months(max(numbers), found.get("folders", found), found.get("built_from"))
 
 
-def read_prices(store: TableStore) -> DataFrame | None:
-    """The stored price table with its version columns, or None before the
-    first load.  Filters on ``month`` prune whole partitions."""
-    _, months = _current(store)
-    if not months:
-        return None
-    data = f"{prices_path(store)}/data"
-    paths = [f"{data}/{write}/{month}" for month, writes in sorted(months.items()) for write in writes]
-    return store.spark.read.option("basePath", data).parquet(*paths).drop("write")
+def _switch(store: TableStore, name: str, months: Months) -> None:
+    """Make ``months`` current, unless another writer has changed the table since they were read."""
+    root, draft = f"{store.root}/{name}", f"{store.root}/{name}/drafts/{uuid.uuid4().hex}.json"
+    fs.write_text(store.spark, draft, json.dumps({"folders": months.folders, "built_from": months.built_from}))
+    fs.make_folder(store.spark, f"{root}/current")
+    if not fs.rename(store.spark, draft, f"{root}/current/{months.number + 1:08d}.json"):
+        raise RuntimeError(f"another writer changed {name} meanwhile; repeat this write")
+
+
+def read_months(store: TableStore, name: str, only: Iterable[str] | None = None) -> DataFrame | None:
+    """The stored rows (of ``only`` some months, such as ``month=2024-01-01``), or None
+    without any.  Filters on ``month`` prune whole partitions."""
+    months = current_months(store, name).folders
+    data = f"{store.root}/{name}/data"
+    chosen = sorted(months if only is None else set(only) & months.keys())
+    paths = [f"{data}/{write}/{month}" for month in chosen for write in months[month]]
+    return store.spark.read.option("basePath", data).parquet(*paths).drop("write") if paths else None
+
 
+def read_prices(store: TableStore, only: Iterable[str] | None = None) -> DataFrame:
+    """The stored price table with its version columns; empty before the first load."""
+    found = read_months(store, PRICES_NAME, only)
+    return store.spark.createDataFrame([], STORED_PRICES) if found is None else found
 
-def _write_months(store: TableStore, rows: DataFrame, count_as: str, keep: str) -> dict:
+
+def read_enriched(store: TableStore, only: Iterable[str] | None = None) -> DataFrame:
+    """The stored enriched bars; empty before they are first computed."""
+    found = read_months(store, ENRICHED_NAME, only)
+    return store.spark.createDataFrame([], ENRICHED) if found is None else found.select(*ENRICHED_COLUMNS, PERIOD)
+
+
+def _write_months(store: TableStore, name: str, rows: DataFrame, count_as: str, keep: str, built_from: dict | None = None) -> dict:
     """Write ``rows`` by month into a new folder, then make it current.
 
     ``keep`` says what stays of the table: its ``other`` months, ``all`` rows or
     ``none``.  Nothing that is current is touched: the switch is one small file,
     renamed into place, so a write that fails at any point leaves the old table and
-    can be repeated.  Superseded folders stay for running readers, until the
-    table's owner removes them.
+    can be repeated.  Superseded folders stay for running
+    readers; :func:`superseded_folders` lists them.
     """
-    spark, root, write = store.spark, prices_path(store), f"write={uuid.uuid4().hex}"
-    number, months = _current(store)
-    obs = Observation(count_as)
+    spark, data, write = store.spark, f"{store.root}/{name}/data", f"write={uuid.uuid4().hex}"
+    current = current_months(store, name)
     ordered = rows.withColumn(PERIOD, _month()).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "ticker", "date")
-    ordered.observe(obs, F.count(F.lit(1)).alias(count_as)).write.partitionBy(PERIOD).parquet(f"{root}/data/{write}")
-    written = [n for n in fs.list_names(spark, f"{root}/data/{write}") if n.startswith(f"{PERIOD}=")]
-    months = {} if keep == "none" else months
+    ordered.write.partitionBy(PERIOD).parquet(f"{data}/{write}")
+    written = [n for n in fs.list_names(spark, f"{data}/{write}") if n.startswith(f"{PERIOD}=")]
+    months = {} if keep == "none" else dict(current.folders)
     months |= {month: [*(months.get(month, []) if keep == "all" else []), write] for month in written}
-    draft, target = f"{root}/drafts/{write}.json", f"{root}/current/{number + 1:08d}.json"
-    fs.write_text(spark, draft, json.dumps(months))
-    fs.make_folder(spark, f"{root}/current")
-    if not fs.rename(spark, draft, target):
-        raise RuntimeError(f"another writer changed {PRICES_NAME} meanwhile; repeat this write")
-    return dict(obs.get)
-
-
-def _write_partitioned(spark, rows: DataFrame, path: str, staging: str, part: str, part_expr: F.Column,
-                       order: list[str], dynamic: bool, count_as: str) -> dict:
-    """Write ``rows`` into the table partitioned by ``part`` in one job: with
-    ``dynamic`` only the partitions present are replaced, otherwise the whole
-    table.
-
-    The rows are first materialised in a staging folder, so the final job does not read the
-    partitions it overwrites; a failure before the final commit leaves the
-    table as it was.  The ``rebalance`` hint shuffles by the partition value
-    and lets adaptive execution split an oversized partition and merge small
-    ones, so files are neither tiny nor huge, without a sampling pass.
-    """
-    ordered = rows.withColumn(part, part_expr).hint("rebalance", part).sortWithinPartitions(part, *order)
-    obs = Observation(count_as)
-    ordered = ordered.observe(obs, F.count(F.lit(1)).alias(count_as))
-    ordered.write.mode("errorifexists").partitionBy(part).parquet(staging)
-    metrics = dict(obs.get)
-    staged = spark.read.parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .partitionBy(part)
-        .parquet(path)
-    )
-    fs.delete(spark, staging)
-    return metrics
+    _switch(store, name, Months(current.number, months, built_from))
+    # The files' footers hold their numbers of rows.
+    return {count_as: spark.read.parquet(f"{data}/{write}").count() if written else 0}
 
 
-def _has_partitions(store: TableStore, path: str, part: str) -> bool:
-    return any(n.startswith(f"{part}=") for n in fs.list_names(store.spark, path))
+def superseded_folders(store: TableStore, name: str) -> list[str]:
+    """Folders of a table that are current no more.  Their owner may delete them once no
+    job reads or writes the table."""
+    current, data = current_months(store, name), f"{store.root}/{name}/data"
+    used = {f"{write}/{month}" for month, writes in current.folders.items() for write in writes}
+    return [
+        f"{data}/{write}/{month}"
+        for write in fs.list_names(store.spark, data) if write.startswith("write=")
+        for month in fs.list_names(store.spark, f"{data}/{write}")
+        if month.startswith(f"{PERIOD}=") and f"{write}/{month}" not in used
+    ]
 
 
 def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
@@ -136,9 +140,8 @@ def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
     batch leaves the table unchanged, because the latest-version rule is a
     maximum.
     """
-    spark = store.spark
     incoming = reject_null_keys(batch.select(*versions.STORED_PRICE_COLUMNS))
-    stored = read_prices(store)
+    stored = read_months(store, PRICES_NAME)
     if stored is None:
         merged = versions.latest_versions(incoming)
     else:
@@ -147,110 +150,61 @@ def upsert_prices(store: TableStore, batch: DataFrame) -> dict:
         # at run time (dynamic partition pruning).
         current = stored.join(touched, PERIOD, "left_semi").select(*versions.STORED_PRICE_COLUMNS)
         merged = versions.latest_versions(current.unionByName(incoming))
-    metrics = _write_months(store, merged, "rows_written", keep="other")
+    metrics = _write_months(store, PRICES_NAME, merged, "rows_written", keep="other")
     log.info("upsert %s: %s", PRICES_NAME, metrics)
-    return {"path": prices_path(store), **metrics}
+    return metrics
 
 
 def replace_prices(store: TableStore, rows: DataFrame) -> dict:
     """Replace the whole price table with ``rows`` (repeats kept) in one
     write, clustered by month, ticker and date."""
-    metrics = _write_months(store, rows, "rows_loaded", keep="none")
+    metrics = _write_months(store, PRICES_NAME, rows, "rows_loaded", keep="none")
     log.info("reload %s: %s", PRICES_NAME, metrics)
-    return {"path": prices_path(store), **metrics}
+    return metrics
 
 
 def append_prices(store: TableStore, rows: DataFrame) -> dict:
     """Append rows to the price table without any key check (later files of a reload)."""
     metrics = _write_months(
-        store, rows.select(*[c for c in versions.STORED_PRICE_COLUMNS if c in rows.columns]), "rows_appended", keep="all"
+        store, PRICES_NAME, rows.select(*[c for c in versions.STORED_PRICE_COLUMNS if c in rows.columns]), "rows_appended", keep="all"
     )
-    return {"path": prices_path(store), **metrics}
+    return metrics
 
 
 def register_views(store: TableStore) -> list[str]:
     """Expose the stored tables as temporary views for SQL users."""
-    names = []
-    prices = read_prices(store)
-    if prices is not None:
-        prices.createOrReplaceTempView(PRICES_NAME)
-        names.append(PRICES_NAME)
-    for name in ("tickers_info", "tickers_data"):
-        table = store.read(name)
-        if table is not None:
-            table.createOrReplaceTempView(name)
-            names.append(name)
-    return names
-
-
-def replace_enriched(store: TableStore, enriched: DataFrame, name: str = "tickers_data") -> dict:
-    """Replace the enriched table as a whole, clustered by ticker and sector.
-
-    The rows arrive partitioned by ticker and sorted by ticker and date from
-    the indicator windows.  A ticker has one sector, so that order already
-    clusters files by ticker and sector: the sort below is satisfied by the
-    window's order and costs neither a shuffle nor a second sort.  Reports
-    the stored row count and the rows with a NULL or blank sector.
-    """
-    obs = Observation("enrich")
-    observed = enriched.observe(
-        obs,
-        F.count(F.lit(1)).alias("stored_rows"),
-        F.count_if(C.is_blank("sector")).alias("blank_sector_rows"),
-    )
-    path = store.replace(name, observed.sortWithinPartitions("ticker", "date"))
-    metrics = dict(obs.get)
-    log.info("replace %s: %s", name, metrics)
-    return {"path": path, **metrics}
-
-
-# The incrementally maintained enriched table is split into ticker buckets,
-# so a batch that touches a few tickers rewrites only their buckets.
-BUCKET = "bucket"
-ENRICHED_BUCKETS = 64
-
-
-def ticker_bucket(buckets: int = ENRICHED_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")
-
-
-def bucketed_path(store: TableStore, name: str = "tickers_data") -> str:
-    return f"{store.root}/{name}_by_bucket"
-
-
-def read_bucketed(store: TableStore, name: str = "tickers_data") -> DataFrame | None:
-    path = bucketed_path(store, name)
-    return store.spark.read.parquet(path) if _has_partitions(store, path, BUCKET) else None
-
-
-def refresh_bucketed(store: TableStore, fresh: DataFrame, touched: DataFrame, name: str = "tickers_data") -> dict:
-    """Replace the rows of the ``touched`` tickers (a ``ticker`` column) with
-    ``fresh`` rows, rewriting only the buckets those tickers hash to.  Rows of
-    other tickers in the same buckets are carried over unchanged."""
-    current = read_bucketed(store, name)
-    columns = [c for c in fresh.columns if c != BUCKET]
-    rows = fresh.select(*columns)
-    if current is not None:
-        buckets = touched.select(ticker_bucket().alias(BUCKET)).distinct()
-        # Semi-join on the partition column: untouched buckets are pruned.
-        neighbours = (
-            current.join(buckets, BUCKET, "left_semi")
-            .join(touched.select("ticker"), "ticker", "left_anti")
-            .select(*columns)
-        )
-        rows = neighbours.unionByName(rows)
-    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
-    metrics = _write_partitioned(
-        store.spark, rows, bucketed_path(store, name), staging, BUCKET, ticker_bucket(), ["ticker", "date"],
-        dynamic=True, count_as="rows_written",
-    )
-    log.info("refresh %s: %s", name, metrics)
+    companies = store.read("tickers_info")
+    found = {
+        PRICES_NAME: read_prices(store),
+        ENRICHED_NAME: read_enriched(store),
+        "tickers_info": store.spark.createDataFrame([], COMPANIES) if companies is None else companies,
+    }
+    for name, table in found.items():
+        table.createOrReplaceTempView(name)
+    return list(found)
+
+
+def replace_enriched(store: TableStore, enriched: DataFrame, built_from: dict | None = None) -> dict:
+    """Replace the enriched table as a whole.  In each month, files are sorted by
+    ticker, and so by sector too, as a ticker has one sector."""
+    metrics = _write_months(store, ENRICHED_NAME, enriched, "stored_rows", keep="none", built_from=built_from)
+    log.info("replace %s: %s", ENRICHED_NAME, metrics)
     return metrics
 
 
+def renew_enriched(store: TableStore, renewed: DataFrame, built_from: dict) -> dict:
+    """Add the ``renewed`` rows or put them in place of those with their ``(ticker, date)``.
+    Only the months that they fall into are written; ``renewed`` is read twice."""
+    months = [f"{PERIOD}={row[0]}" for row in renewed.select(_month()).distinct().toLocalIterator()]
+    if not months:
+        _switch(store, ENRICHED_NAME, current_months(store, ENRICHED_NAME)._replace(built_from=built_from))
+        return {"renewed_rows": 0, "rows_written": 0}
+    kept = read_enriched(store, months).join(renewed.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    merged = kept.select(*ENRICHED_COLUMNS).unionByName(renewed.select(*ENRICHED_COLUMNS))
+    return _write_months(store, ENRICHED_NAME, merged, "rows_written", keep="other", built_from=built_from)
+
+
 def replace_companies(store: TableStore, companies: DataFrame, name: str = "tickers_info") -> dict:
     """Write the company list keyed by ticker, sorted by it."""
-    obs = Observation("companies")
-    observed = companies.observe(obs, F.count(F.lit(1)).alias("companies"))
-    path = store.replace(name, observed.sortWithinPartitions("ticker"))
-    return {"path": path, **dict(obs.get)}
+    path = store.replace(name, companies.sortWithinPartitions("ticker"))
+    return {"path": path, "companies": store.spark.read.parquet(path).count()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.schemas import COMPANIES, PRICES
+from marketlens.functions.schemas import COMPANIES, DELIVERED_BARS, PRICES
 from marketlens.sinks import fs
 
 # Quoted fields may hold commas, doubled quotes and line breaks.
@@ -60,3 +60,13 @@ def scan_landed(spark: SparkSession, folder: str, fmt: str, schema=PRICES) -> Da
         raw = reader.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(folder)
         return _by_header(raw, schema)
     return _by_header(reader.parquet(folder), schema)
+
+
+def union_prices(spark: SparkSession, paths: str | list[str], schema=DELIVERED_BARS) -> DataFrame:
+    """Parquet price files of all ages as one table, repeats kept.
+
+    Columns are matched by name, whatever their order in a file; a file that lacks one,
+    such as the adjusted close, has NULL there.  The declared schema spares Spark looking
+    into every file first, and columns that a query doesn't use are never read.
+    """
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*([paths] if isinstance(paths, str) else paths))

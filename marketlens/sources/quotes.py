@@ -63,15 +63,20 @@ def missing_tickers(requests: DataFrame, bars: DataFrame) -> DataFrame:
 PROBLEMS = ("missing_key", "no_request", "out_of_range", "nan_value")
 
 
+def is_in_range() -> F.Column:
+    """Whether a conformed bar belongs into the price table: NaN values become NULL there."""
+    return F.col("problem").isNull() | (F.col("problem") == "nan_value")
+
+
 def conform_quotes(bars: DataFrame, requests: DataFrame, keep_run: bool = False) -> DataFrame:
     """Every delivered bar with the first problem that applies, or NULL.
 
     Problems, in order: a NULL date or ticker; no matching request; a date
     outside the requested range; a NaN price or volume.  NaN values are
     written as NULL; a NULL price alone is not a problem.  ``keep_run`` adds
-    the request's ``run_id`` (NULL for bars without a request).
+    the request's ``run_id`` (NULL for bars without a request) and ``fetched_at``.
     """
-    joined = bars.select("fetch_id", "date", "ticker", *PRICE_VALUES).join(
+    joined = bars.select("fetch_id", "date", "ticker", *PRICE_VALUES, *(["fetched_at"] if keep_run else [])).join(
         _request_fields(requests).withColumn("_known", F.lit(True)), "fetch_id", "left"
     )
     any_nan = None
@@ -85,7 +90,7 @@ def conform_quotes(bars: DataFrame, requests: DataFrame, keep_run: bool = False)
         .when(any_nan, F.lit("nan_value"))
     )
     return joined.select(
-        *(["run_id"] if keep_run else []),
+        *(["run_id", "fetched_at"] if keep_run else []),
         "fetch_id",
         "date",
         "ticker",

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions.schemas import ENRICHED_COLUMNS, PRICES
+from marketlens.functions.schemas import ENRICHED_COLUMNS
 from marketlens.operators import constituents, versions
-from marketlens.plans import base
+from marketlens.plans import refresh
 from marketlens.session import fresh_folder
-from marketlens.sinks import tables
+from marketlens.sinks import fs, tables
 from marketlens.sinks.store import TableStore
 from marketlens.sources import quotes
 from marketlens.sources.tables import read_table
@@ -31,16 +31,17 @@ log = logging.getLogger("marketlens")
 
 
 def bar_stream(spark: SparkSession, source_dir: str, pattern: str = "quote_bars*.parquet",
-               files_per_trigger: int = 1) -> DataFrame:
-    """Bar files landing in ``source_dir`` (names matching ``pattern``) as a
-    stream, with the schema of the files already there."""
+               files_per_trigger: int | None = None) -> DataFrame:
+    """Bar files landing in ``source_dir`` (names matching ``pattern``), or in its folder
+    ``quote_bars.parquet``, as a stream with the schema of the files already there.  A
+    micro-batch takes all new files, or ``files_per_trigger`` at most."""
+    if fs.is_folder(spark, f"{source_dir}/quote_bars.parquet"):
+        source_dir, pattern = f"{source_dir}/quote_bars.parquet", "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(source_dir)
 
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -56,8 +57,17 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _upsert(store: TableStore, batch: DataFrame) -> None:
+    """Merge a micro-batch, which the merge reads twice."""
+    batch = batch.persist()
+    try:
+        tables.upsert_prices(store, batch)
+    finally:
+        batch.unpersist()
+
+
 def start_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str,
-                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                       trigger: dict = AVAILABLE_NOW, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``tickers_prices`` current from the bar stream.
 
     In-range bars (NaN as NULL) of each micro-batch are merged by the
@@ -66,10 +76,10 @@ def start_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str,
     """
     store = TableStore(spark, warehouse)
     requests = read_table(spark, source_dir, "quote_requests")
-    rows = quotes.ingested_bars(bar_stream(spark, source_dir), requests)
+    rows = quotes.ingested_bars(bar_stream(spark, source_dir, files_per_trigger=files_per_trigger), requests)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        tables.upsert_prices(store, batch)
+        _upsert(store, batch)
 
     return _start(rows.writeStream.foreachBatch(merge), f"{warehouse}/_checkpoint", trigger)
 
@@ -78,14 +88,11 @@ def stream_quote_upsert(spark: SparkSession, source_dir: str, warehouse: str | N
     """Consume the delivered bars present and return the price table."""
     warehouse = warehouse or fresh_folder(spark, "stream_upsert")
     _finish(start_quote_upsert(spark, source_dir, warehouse))
-    stored = tables.read_prices(TableStore(spark, warehouse))
-    if stored is None:
-        return spark.createDataFrame([], PRICES)
-    return versions.prices(stored)
+    return versions.prices(tables.read_prices(TableStore(spark, warehouse)))
 
 
 def start_run_counts(spark: SparkSession, source_dir: str, warehouse: str,
-                     trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                     trigger: dict = AVAILABLE_NOW, files_per_trigger: int | None = None) -> StreamingQuery:
     """Per run, bars read and bars inside the requested range, kept current
     as deliveries stream in.  Late deliveries still count for their run, so
     the aggregation keeps one state row per run without a watermark; each
@@ -95,7 +102,7 @@ def start_run_counts(spark: SparkSession, source_dir: str, warehouse: str,
     requests = read_table(spark, source_dir, "quote_requests").select(
         "fetch_id", "run_id", "run_started_at", "start_date", "end_date"
     )
-    rows = bar_stream(spark, source_dir).select("fetch_id", "date", "fetched_at").join(requests, "fetch_id")
+    rows = bar_stream(spark, source_dir, files_per_trigger=files_per_trigger).select("fetch_id", "date", "fetched_at").join(requests, "fetch_id")
     counts = rows.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("bars_read"),
         F.count_if(F.coalesce(quotes.in_requested_range(), F.lit(False))).alias("bars_selected"),
@@ -121,46 +128,31 @@ def stream_run_counts(spark: SparkSession, source_dir: str, warehouse: str | Non
 
 
 def start_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str,
-                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                        trigger: dict = AVAILABLE_NOW, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``tickers_data`` current from the bar stream.
 
-    Each micro-batch is merged into the price table (only the months it
-    touches are rewritten); only the tickers it touched get their indicators
-    recomputed, over their whole history as the row frames need, and only
-    the ticker buckets holding them are rewritten.  Untouched tickers are
-    neither recomputed nor rewritten.
+    Each micro-batch is merged into the price table, of which only the months it
+    touches are written.  Then only enriched rows that new or revised bars reach are
+    computed and stored (see :mod:`marketlens.plans.refresh`).
     """
     store = TableStore(spark, warehouse)
     requests = read_table(spark, source_dir, "quote_requests")
     pages = read_table(spark, source_dir, "listing_pages")
     tables.replace_companies(store, constituents.clean_constituents(pages))
-    rows = quotes.ingested_bars(bar_stream(spark, source_dir), requests)
+    rows = quotes.ingested_bars(bar_stream(spark, source_dir, files_per_trigger=files_per_trigger), requests)
 
-    def refresh(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            tables.upsert_prices(store, batch)
-            touched = batch.select("ticker").distinct()
-            prices = versions.prices(tables.read_prices(store))
-            companies = store.read("tickers_info")
-            fresh = base.enrich(prices.join(touched, "ticker", "left_semi"), companies)
-            tables.refresh_bucketed(store, fresh.select(*ENRICHED_COLUMNS), touched)
-        finally:
-            batch.unpersist()
+    def renew(batch: DataFrame, epoch: int) -> None:
+        _upsert(store, batch)
+        refresh.refresh(store)
 
-    return _start(rows.writeStream.foreachBatch(refresh), f"{warehouse}/_checkpoint", trigger)
+    return _start(rows.writeStream.foreachBatch(renew), f"{warehouse}/_checkpoint", trigger)
 
 
 def stream_enrich_prices(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Consume the delivered bars present and return the enriched table."""
     warehouse = warehouse or fresh_folder(spark, "stream_enrich")
     _finish(start_enrich_prices(spark, source_dir, warehouse))
-    stored = tables.read_bucketed(TableStore(spark, warehouse))
-    if stored is None:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'date' if c == 'date' else 'string' if c in ('ticker', 'sector') else 'double'}"
-            for c in ENRICHED_COLUMNS))
-    return stored.select(*ENRICHED_COLUMNS)
+    return tables.read_enriched(TableStore(spark, warehouse)).select(*ENRICHED_COLUMNS)
 
 
 # SQL stating what stream_run_counts returns once every file is consumed.

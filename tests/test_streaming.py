@@ -85,48 +85,6 @@ def test_stream_enrich_equals_batch(spark, workdir):
     assert len(streamed) == 9  # the run day ends the open request range
 
 
-def test_stream_enrich_rewrites_only_touched_buckets(spark, workdir):
-    import os
-
-    from pyspark.sql import functions as F
-
-    from marketlens.sinks import tables
-    from marketlens.sinks.store import TableStore
-
-    names = spark.createDataFrame([(f"T{i}",) for i in range(20)], "ticker string")
-    by_bucket = {}
-    for r in names.select("ticker", tables.ticker_bucket().alias("b")).collect():
-        by_bucket.setdefault(r.b, r.ticker)
-    first, other = list(by_bucket.values())[:2]
-    folder = f"{workdir}/raw"
-    requests = [
-        (1, 10, ts("2024-01-10 08:00:00"), "duckdb", None, first, dt.date(2024, 1, 1), None, ts("2024-01-10 08:00:01")),
-        (2, 10, ts("2024-01-10 08:00:00"), "duckdb", None, other, dt.date(2024, 1, 1), None, ts("2024-01-10 08:00:02")),
-        (3, 20, ts("2024-02-10 08:00:00"), "duckdb", None, first, dt.date(2024, 1, 1), None, ts("2024-02-10 08:00:01")),
-    ]
-    page = listing_html([[first, "First", "Energy", "Oil", "Oslo", "2001-01-01", "1", "1990"]])
-    write_tables(spark, folder, quote_requests=requests,
-                 listing_pages=[(1, "u", dt.date(2024, 1, 1), ts("2024-01-01 00:00:00"), page)])
-
-    def delivery(fid, ticker, fetched, close):
-        return [(fid, dt.date(2024, 1, d), ticker, 1.0, 2.0, 0.5, close + d, None, 1.0, ts(fetched)) for d in range(1, 9)]
-
-    land(spark, folder, "1", delivery(1, first, "2024-01-10 09:00:00", 0.0) + delivery(2, other, "2024-01-10 09:00:00", 5.0))
-    warehouse = f"{workdir}/wh"
-    streams.stream_enrich_prices(spark, folder, warehouse)
-    path = tables.bucketed_path(TableStore(spark, warehouse))
-    bucket_of = {r.ticker: r.b for r in names.where(F.col("ticker").isin(first, other))
-                 .select("ticker", tables.ticker_bucket().alias("b")).collect()}
-    untouched = os.path.join(path, f"bucket={bucket_of[other]}")
-    before = sorted(os.listdir(untouched))
-    land(spark, folder, "2", delivery(3, first, "2024-02-10 09:00:00", 50.0))
-    out = streams.stream_enrich_prices(spark, folder, warehouse)
-    assert sorted(os.listdir(untouched)) == before
-    closes = {(r.ticker, r.date.day): r.close for r in out.collect()}
-    assert closes[(first, 3)] == 53.0 and closes[(other, 3)] == 8.0
-    assert {r.ticker: r.sector for r in out.collect()} == {first: "Energy", other: None}
-
-
 def test_continuous_trigger_picks_up_new_files(spark, workdir):
     folder = source(spark, f"{workdir}/raw")
     warehouse = f"{workdir}/wh"

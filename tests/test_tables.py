@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.functions.schemas import ENRICHED_COLUMNS
 from marketlens.operators import versions
 from marketlens.plans import elt, market, prices
 from marketlens.sinks import tables
@@ -109,10 +110,10 @@ def test_run_elt_twice_gives_same_tables(spark, workdir):
     warehouse = f"{workdir}/wh"
     first = elt.run_flow(spark, source, warehouse)
     assert first["load"]["pending_runs"] == 2
-    out1 = sorted(tuple(r) for r in TableStore(spark, warehouse).read("tickers_data").collect())
+    out1 = sorted(tuple(r) for r in tables.read_enriched(TableStore(spark, warehouse)).select(*ENRICHED_COLUMNS).collect())
     second = elt.run_flow(spark, source, warehouse)
     assert second["load"]["pending_runs"] == 0
-    out2 = sorted(tuple(r) for r in TableStore(spark, warehouse).read("tickers_data").collect())
+    out2 = sorted(tuple(r) for r in tables.read_enriched(TableStore(spark, warehouse)).select(*ENRICHED_COLUMNS).collect())
     assert out1 == out2
     closes = {(r[0], r[1]): r[5] for r in out1}
     assert closes[(dt.date(2024, 1, 4), "AAA")] == 99.0
@@ -194,7 +195,7 @@ def test_bars_that_land_after_their_run_was_loaded(spark, workdir):
     warehouse = f"{workdir}/wh"
     assert {r.ticker for r in elt.run_elt(spark, late, warehouse).collect()} == {"AAA"}
     assert elt.run_flow(spark, full, warehouse)["load"]["pending_runs"] == 1
-    stored = sorted(tuple(r) for r in TableStore(spark, warehouse).read("tickers_data").collect())
+    stored = sorted(tuple(r) for r in tables.read_enriched(TableStore(spark, warehouse)).select(*ENRICHED_COLUMNS).collect())
     assert stored == sorted(tuple(r) for r in market.enrich_prices(spark, full).collect())
     assert elt.run_flow(spark, full, warehouse)["load"]["pending_runs"] == 0
 
