@@ -111,8 +111,8 @@ def add_price_channel(prices: DataFrame) -> DataFrame:
     return prices.select("ticker", "date", highest().alias("highest"), lowest().alias("lowest"))
 
 
-def add_window_features(prices: DataFrame) -> DataFrame:
-    """Strict 10- and 20-row means, momentum, volatility and next-day return."""
+def add_window_features(prices: DataFrame, *more: Column) -> DataFrame:
+    """Strict 10- and 20-row means, momentum, volatility and next-day return, and any ``more`` columns."""
     return prices.select(
         *PRICE_COLUMNS,
         moving_average(10, min_periods=10).alias("ma_10"),
@@ -120,4 +120,5 @@ def add_window_features(prices: DataFrame) -> DataFrame:
         momentum().alias("momentum"),
         volatility().alias("volatility"),
         next_day_return().alias("next_day_return"),
+        *more,
     )

@@ -36,7 +36,7 @@ def reject_null_keys(rows: DataFrame, keys: tuple[str, ...] = ("date", "ticker")
     return rows.withColumn(keys[-1], F.coalesce(guard.cast(rows.schema[keys[-1]].dataType), F.col(keys[-1])))
 
 
-PRICES_NAME, ENRICHED_NAME = "tickers_prices", "tickers_data"
+PRICES_NAME, ENRICHED_NAME, FEATURES_NAME = "tickers_prices", "tickers_data", "tickers_features_by_month"
 PERIOD = "month"
 
 
@@ -184,24 +184,26 @@ def register_views(store: TableStore) -> list[str]:
     return list(found)
 
 
-def replace_enriched(store: TableStore, enriched: DataFrame, built_from: dict | None = None) -> dict:
-    """Replace the enriched table as a whole.  In each month, files are sorted by
+def replace_enriched(store: TableStore, enriched: DataFrame, built_from: dict | None = None, name: str = ENRICHED_NAME) -> dict:
+    """Replace the enriched table, or another one by ticker and date, as a whole.  In each month, files are sorted by
     ticker, and so by sector too, as a ticker has one sector."""
-    metrics = _write_months(store, ENRICHED_NAME, enriched, "stored_rows", keep="none", built_from=built_from)
-    log.info("replace %s: %s", ENRICHED_NAME, metrics)
+    metrics = _write_months(store, name, enriched, "stored_rows", keep="none", built_from=built_from)
+    log.info("replace %s: %s", name, metrics)
     return metrics
 
 
-def renew_enriched(store: TableStore, renewed: DataFrame, built_from: dict) -> dict:
+def renew_rows(store: TableStore, name: str, renewed: DataFrame, built_from: dict) -> dict:
     """Add the ``renewed`` rows or put them in place of those with their ``(ticker, date)``.
     Only the months that they fall into are written; ``renewed`` is read twice."""
     months = [f"{PERIOD}={row[0]}" for row in renewed.select(_month()).distinct().toLocalIterator()]
     if not months:
-        _switch(store, ENRICHED_NAME, current_months(store, ENRICHED_NAME)._replace(built_from=built_from))
-        return {"renewed_rows": 0, "rows_written": 0}
-    kept = read_enriched(store, months).join(renewed.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    merged = kept.select(*ENRICHED_COLUMNS).unionByName(renewed.select(*ENRICHED_COLUMNS))
-    return _write_months(store, ENRICHED_NAME, merged, "rows_written", keep="other", built_from=built_from)
+        _switch(store, name, current_months(store, name)._replace(built_from=built_from))
+        return {"rows_written": 0}
+    stored = read_months(store, name, months)
+    if stored is not None:
+        kept = stored.join(renewed.select("ticker", "date"), ["ticker", "date"], "left_anti")
+        renewed = kept.select(*renewed.columns).unionByName(renewed)
+    return _write_months(store, name, renewed, "rows_written", keep="other", built_from=built_from)
 
 
 def replace_companies(store: TableStore, companies: DataFrame, name: str = "tickers_info") -> dict:

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.functions.schemas import COMPANIES, ENRICHED_COLUMNS, PRICE_VALUES
+from marketlens.functions.schemas import COMPANIES, ENRICHED_COLUMNS, FEATURE_COLUMNS, PRICE_VALUES
 from marketlens.plans import base, elt, market, refresh
 from marketlens.sinks import tables
 from marketlens.sinks.store import TableStore
@@ -153,3 +153,25 @@ def test_reports_read_the_stored_table_until_the_source_changes(spark, workdir,
     assert answers() == computed_answers
     spark.read.parquet(f"{sf_small}/quote_bars.parquet").limit(10).write.mode("append").parquet(f"{workdir}/quote_bars.parquet")
     assert any("quote_bars" in f for f in market.ticker_history(spark, workdir).inputFiles())
+
+
+def test_features_go_on_from_stored_rows(spark, workdir):
+    rng, store = random.Random(6), TableStore(spark, workdir)
+
+    def features():
+        return {(r.ticker, r.date): tuple(r) for r in market.features(tables.read_prices(store)).collect()}
+
+    before = {}
+    changes = [("AB", range(300), 0.5), ("AB", range(299, 303), 1.0), ("AC", range(150, 152), 1.0), ("B", range(304, 306), 0.0)]
+    for fetch_id, (tickers, days, share) in enumerate(changes, 1):
+        tables.upsert_prices(store, spark.createDataFrame(bars(rng, tickers, days, fetch_id, share), STORED))
+        found = {(r.ticker, r.date): tuple(r) for r in refresh.refresh_features(store).collect()}
+        held = {(r.ticker, r.date): tuple(r) for r in tables.read_months(store, tables.FEATURES_NAME).select(*FEATURE_COLUMNS).collect()}
+        full = features()
+        assert held.keys() == full.keys() and all(same(a, b) for k in full for a, b in zip(held[k], full[k]))
+        changed = {k for k in full if before.get(k) != full[k]}
+        assert changed <= found.keys() and all(found[k] == held[k] for k in found)
+        if fetch_id == 2:
+            # The new days, those that they revise, and the day before them.
+            assert len(found) <= 10
+        before = full
