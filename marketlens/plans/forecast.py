@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.plans import base
@@ -25,8 +26,8 @@ log = logging.getLogger("marketlens")
 FEATURES = ["rel_ma_10", "rel_ma_20", "rel_ema_20", "rel_momentum", "rel_volatility"]
 
 
-def model_frame(feature_rows: DataFrame) -> DataFrame:
-    """Scale-free features, for rows where all are present, and the label.  A
+def model_frame(feature_rows: DataFrame, *more: str) -> DataFrame:
+    """Scale-free features, for rows where all are present, the label and any ``more`` columns.  A
     ticker's latest bar has no label yet; it is the one to forecast."""
     close = F.col("close")
     rel = {
@@ -36,7 +37,7 @@ def model_frame(feature_rows: DataFrame) -> DataFrame:
         "rel_momentum": F.try_divide(F.col("momentum"), close),
         "rel_volatility": F.try_divide(F.col("volatility"), close),
     }
-    frame = feature_rows.select("ticker", "date", "next_day_return", *[v.alias(k) for k, v in rel.items()])
+    frame = feature_rows.select("ticker", "date", "next_day_return", *more, *[v.alias(k) for k, v in rel.items()])
     complete = F.lit(True)
     for name in FEATURES:
         complete = complete & F.col(name).isNotNull() & ~F.isnan(name)
@@ -92,3 +93,50 @@ def forecast_next_day_return(spark: SparkSession, source_dir: str, test_start: s
     """Predicted next-day return for every usable stored bar."""
     predicted, _ = forecast(features(base.price_table(spark, source_dir)), test_start)
     return predicted
+
+
+def monthly_errors(feature_rows: DataFrame, start: str = "2020-01-01", reg: float = 1e-9) -> DataFrame:
+    """Test the forecast month by month from ``start``'s month on, each time learning
+    only from rows whose next day was known before the month began.
+
+    Least squares needs only sums of products.  One pass over the rows gives these by
+    month; each month's model then comes from the sums of the months before it, and its
+    error from the month's own.  So a longer test costs no further pass, and what reaches
+    Spark's driver is one row for each month.
+    """
+    known = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
+    frame = model_frame(feature_rows.withColumn("known", known), "known").where(F.col("next_day_return").isNotNull())
+    terms = [F.lit(1.0), *map(F.col, FEATURES), F.col("next_day_return")]
+    pairs = [(i, j) for i in range(len(terms)) for j in range(i + 1)]
+    sums = [F.sum(terms[i] * terms[j]) for i, j in pairs]
+    month = F.date_trunc("month", "date").cast("date")
+    learned = F.add_months(F.date_trunc("month", "known").cast("date"), 1)
+    kinds = F.explode(F.array(F.struct(F.lit(0).alias("kind"), learned.alias("month")), F.struct(F.lit(1).alias("kind"), month.alias("month"))))
+    rows = frame.withColumn("use", kinds).groupBy("use.month", "use.kind").agg(F.array(*sums).alias("sums")).orderBy("month", "kind").collect()
+
+    def products(values: list[float]) -> np.ndarray:
+        out = np.zeros((len(terms), len(terms)))
+        for (i, j), value in zip(pairs, values):
+            out[i, j] = out[j, i] = value
+        return out
+
+    seen, found = np.zeros((len(terms), len(terms))), []
+    first = dt.date.fromisoformat(start).replace(day=1)
+    for row in rows:
+        own = products(row["sums"])
+        if row["kind"] == 0:
+            seen += own
+        elif row["month"] >= first and seen[0, 0]:
+            scale = np.sqrt(np.maximum(np.diag(seen)[:-1], 1e-300))
+            scaled = seen[:-1, :-1] / np.outer(scale, scale) + reg * np.eye(len(scale))
+            error = np.append(-np.linalg.solve(scaled, seen[:-1, -1] / scale) / scale, 1.0)
+            n = float(own[0, 0])
+            found.append((row["month"], round(float(seen[0, 0])), round(n), max(0.0, float(error @ own @ error) / n), float(own[-1, -1] / n)))
+    return feature_rows.sparkSession.createDataFrame(
+        found, "month date, learned_from long, forecasts long, model_error double, zero_error double"
+    )
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str, start: str = "2020-01-01") -> DataFrame:
+    """Would the next-day forecasts have been any good?  Errors by month, beside those of forecasting 0."""
+    return monthly_errors(features(base.price_table(spark, source_dir)), start)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.schemas import PRICE_VALUES
 from marketlens.operators import constituents
 from marketlens.plans import base
 from marketlens.sources.tables import read_table
@@ -36,6 +37,28 @@ def delivery_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions(base.ingested(spark, source_dir))
 
 
+def late_bars(ingested: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per run and day, the bars that arrived after the run's first successful load, and
+    how many of them were new or changed the bar delivered before them.
+
+    A key's deliveries are put in order by time; there is one for each fetch at most.
+    """
+    loaded = loads.where("exit_code = 0").groupBy("run_id").agg(F.min("started_at").alias("loaded_at"))
+    bar = F.struct(*PRICE_VALUES)
+    once = ingested.dropDuplicates(["fetch_id", "ticker", "date"])
+    before = F.lag(bar).over(Window.partitionBy("ticker", "date").orderBy("fetched_at", "fetch_id"))
+    late = once.select("run_id", "date", "fetched_at", bar.alias("bar"), before.alias("before")).join(loaded, "run_id")
+    return late.where("fetched_at > loaded_at").groupBy("run_id", "date").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("late_bars"), F.count_if(F.col("before").isNull()).alias("added"),
+        F.count_if(F.col("before").isNotNull() & ~F.col("bar").eqNullSafe(F.col("before"))).alias("changed"),
+    )
+
+
+def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bars that a run's first load missed, and the days that they change."""
+    return late_bars(base.ingested(spark, source_dir), read_table(spark, source_dir, "run_loads"))
+
+
 def stale(prices: DataFrame, companies: DataFrame, days: int = 5) -> DataFrame:
     """Listed companies whose latest stored bar is more than ``days`` calendar
     days older than the latest bar of any ticker, or who have none."""
@@ -147,3 +170,15 @@ SELECT i.ticker, i.company, i.sector, l.latest_date,
 FROM tickers_info AS i LEFT JOIN latest AS l ON l.ticker = i.ticker
 WHERE l.latest_date IS NULL OR date_diff('day', l.latest_date, (SELECT d FROM newest)) > 5
 """
+
+LATE_DELIVERIES_SQL = f"""
+WITH loaded AS (SELECT run_id, min(started_at) AS loaded_at FROM run_loads WHERE exit_code = 0 GROUP BY run_id),
+once AS (SELECT *, row(open, high, low, close, volume) AS bar FROM ({base.INGESTED_ROWS_SQL}) AS ingested
+         QUALIFY row_number() OVER (PARTITION BY fetch_id, ticker, date) = 1),
+placed AS (SELECT *, lag(bar) OVER w AS before, row_number() OVER w AS place FROM once
+           WINDOW w AS (PARTITION BY ticker, date ORDER BY fetched_at, fetch_id))
+SELECT p.run_id, p.date, l.loaded_at, count(*) AS late_bars, count(*) FILTER (place = 1) AS added,
+       count(*) FILTER (place > 1 AND bar IS DISTINCT FROM before) AS changed
+FROM placed AS p JOIN loaded AS l ON l.run_id = p.run_id WHERE p.fetched_at > l.loaded_at
+GROUP BY p.run_id, p.date, l.loaded_at
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW = ("listing_pages", "quote_requests", "quote_bars", "ticker_sets", "compare_requests")
+RAW = ("listing_pages", "quote_requests", "quote_bars", "ticker_sets", "compare_requests", "run_loads")
 
 
 def duck(source_dir: str, extra: dict[str, pd.DataFrame] | None = None) -> duckdb.DuckDBPyConnection:
