@@ -7,6 +7,8 @@ back, so a stage starts from a finished table, whatever happens to executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,27 @@ from marketlens.session import fresh_folder
 from marketlens.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` without columns called like those that a stage adds, and a function
+    that gives the stage's result the columns of ``docs`` with their own values."""
+    hidden = {c: f"{c} of the documents" for c in docs.columns if c.lower() in names}
+
+    def restored(found: DataFrame) -> DataFrame:
+        return found.select(*[F.col(f"`{hidden.get(c, c)}`").alias(c) for c in docs.columns])
+
+    return docs.withColumnsRenamed(hidden), restored
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic.  The model is trained on the folder's labels."""
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, folder))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    docs, restored = _set_aside(docs, "toxicity")
+    return restored(toxicity.score_toxicity(docs, queries.toxicity_model(spark, folder)).where("toxicity < 0.5"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge_quality(docs).where("quality.kept").select(*docs.columns)
+    docs, restored = _set_aside(docs, "quality")
+    return restored(quality_rules.judge_quality(docs).where("quality.kept"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +47,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     their id.  A row without an id is grouped under a number made from its text, above
     usual ids, so a similar document with an id stays in its place.
     """
-    columns = docs.columns
+    docs, restored = _set_aside(docs, "given_id")
     of_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
     docs = docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", of_text))
     groups = shingle_join.group_similar(spark, docs).select("doc_id", "component_id").checkpoint()
@@ -43,12 +57,13 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     repeated = shingle_join.for_scan(repeated)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return kept.withColumn("doc_id", F.col("given_id")).select(*columns)
+    return restored(kept.withColumn("doc_id", F.col("given_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample with tempered source, language and topic shares."""
-    return queries.mixed_by_tokens(spark, docs).where("mix.sampled").select(*docs.columns)
+    docs, restored = _set_aside(docs, "n_tokens", "mix")
+    return restored(queries.mixed_by_tokens(spark, docs).where("mix.sampled"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

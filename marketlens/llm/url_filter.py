@@ -4,20 +4,22 @@ The first filter holds the listed keys.  Over a known universe of keys, its
 false positives are known too; a second filter holds those, a third the listed
 keys that the second reports wrongly, and so on until none are left.  A key of
 the universe is listed if the first filter that doesn't report it is an even one.
-The filters are bit arrays inside the plan, so judging a URL is one projection.
+Each filter is one constant of the plan, so judging a URL is one projection.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Bits for each key, at least.  A filter is given more if the other keys are many times as
+#: many, so that about as many of them pass it as it holds, however large the universe is.
 BITS_PER_KEY, HASHES = 12, 5
-#: Filters travel with every task; larger lists belong in several passes.
-MAX_FILTER_KEYS = 20_000_000
 
 #: Words of a host's name that block it where no rule applies.
 BLOCKED_WORDS = "casino poker roulette betting porn porno xxx sex escort viagra cialis payday torrent warez".split()
@@ -38,31 +40,32 @@ RULES = (
 
 
 class BloomFilter(NamedTuple):
-    words: list[int]
+    bits: np.ndarray
     seed: int
 
     def reports(self, key: Column) -> Column:
-        bits = F.lit(self.words).cast("array<bigint>")
-        found = F.lit(True)
-        for place in _places(key, len(self.words) * 64, self.seed):
-            found = found & (F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1)
-        return found
+        # Spark folds the text into one constant array when it plans the query.
+        bits = F.split(F.lit(",".join(map(str, self.bits.tolist()))), ",").cast("array<bigint>")
+        places = F.array(*_places(key, len(self.bits) * 64, self.seed))
+        return F.forall(places, lambda p: F.getbit(F.get(bits, F.shiftright(p, 6).cast("int")), (p % 64).cast("int")) == 1)
 
 
 def _places(key: Column, size: int, seed: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(seed * HASHES + i)), F.lit(size)) for i in range(HASHES)]
 
 
-def _build(keys: DataFrame, count: int, seed: int) -> BloomFilter:
-    if count > MAX_FILTER_KEYS:
-        raise ValueError(f"{count} keys are too many for one filter")
-    size = -(-max(1, count * BITS_PER_KEY) // 64)
+def _build(keys: DataFrame, count: int, others: int, seed: int) -> BloomFilter:
+    """A filter of ``count`` keys that reports about ``count`` of the ``others`` wrongly, or fewer."""
+    passing = min(0.01, count / max(1, others))
+    # With k hashes, a share (1 - exp(-k / bits)) ** k of other keys passes.
+    bits = max(BITS_PER_KEY, -HASHES / math.log1p(-(passing ** (1 / HASHES))))
+    size = -(-math.ceil(count * bits) // 64)
     place = keys.select(F.explode(F.array(*_places(F.col("key"), size * 64, seed))).alias("place"))
-    words = [0] * size
-    for row in place.groupBy(F.shiftright("place", 6).alias("word")).agg(
+    found = place.groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")
-    ).collect():
-        words[row["word"]] = row["bits"]
+    ).toArrow()
+    words = np.zeros(size, np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
     return BloomFilter(words, seed)
 
 
@@ -83,13 +86,13 @@ class Cascade(NamedTuple):
 def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     """Filters that tell the ``listed`` keys from all others of the ``universe``
     (both with a column ``key``; neither needs to be distinct)."""
-    listed = listed.select("key").distinct()
+    listed = listed.select("key").where("key is not null").distinct().checkpoint()
     held, other, filters = listed, universe.select("key").join(listed, "key", "left_anti"), []
-    count = held.count()
+    count, others = held.count(), universe.select(F.approx_count_distinct("key")).first()[0]
     while count:
-        filters.append(_build(held, count, len(filters)))
+        filters.append(_build(held, count, others, len(filters)))
         wrong = other.where(filters[-1].reports(F.col("key"))).distinct().checkpoint()
-        held, other, count = wrong, held, wrong.count()
+        held, other, count, others = wrong, held, wrong.count(), count
     return Cascade(filters)
 
 
@@ -113,11 +116,12 @@ def _rule_keys(rules: tuple[UrlRule, ...]) -> list[Column]:
 
 
 def judge_urls(
-    spark: SparkSession, pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, blocked_words: list[str] = BLOCKED_WORDS
+    spark: SparkSession, pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, blocked: DataFrame | None = None
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (the longest that fits; else
     null) and ``verdict``: the rule's, or else ``block`` where a word of the host's
-    name is listed and ``allow`` elsewhere.  Existing columns of these names are
+    name is ``blocked`` and ``allow`` elsewhere.  ``blocked`` is a table with a column
+    ``key``, of any length; a few words that are seldom wanted by default.  Existing columns of these names are
     replaced; repeated rows are judged alike."""
     host, path = host_and_path(F.col("url"))
     urls = pages.withColumns({"host": host, "path": path})
@@ -128,7 +132,9 @@ def judge_urls(
         verdict: build_cascade(keys, spark.createDataFrame([(r.host + r.path,) for r in rules if r.verdict == verdict], "key string"))
         for verdict in ("allow", "block")
     }
-    by_word = build_cascade(names, spark.createDataFrame([(w,) for w in blocked_words], "key string"))
+    if blocked is None:
+        blocked = spark.createDataFrame([(w,) for w in BLOCKED_WORDS], "key string")
+    by_word = build_cascade(names, blocked)
 
     fitting = [
         F.when(cascade.contains(key), F.struct(F.length(key).alias("length"), key.alias("rule"), F.lit(verdict).alias("verdict")))

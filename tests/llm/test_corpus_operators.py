@@ -229,3 +229,11 @@ def test_a_write_that_broke_off_does_not_count(spark, workdir):
     assert token_totals.read_totals(spark, workdir + "/totals").count() == 0
     assert token_totals.commit_batch(spark, workdir + "/totals", "1", batch)
     assert token_totals.read_totals(spark, workdir + "/totals").first()["n_tokens"] == 10
+
+
+def test_long_block_list_from_a_table(spark):
+    """Every third of 60,000 host names is listed, beside 240,000 names that no page has."""
+    listed = spark.range(300_000).selectExpr("concat('name', id * 3) as key", "id as note")
+    pages = spark.range(60_000).selectExpr("id as page_id", "concat('http://www.name', id, '.example/') as url")
+    judged = url_filter.judge_urls(spark, pages, blocked=listed.union(listed.limit(5)).unionByName(spark.createDataFrame([(None, 0)], "key string, note long")))
+    assert judged.where("(verdict = 'block') != (page_id % 3 = 0)").count() == 0

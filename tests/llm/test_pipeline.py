@@ -41,3 +41,13 @@ def test_copies_without_an_id_are_dropped(spark, sf_small):
 
 def test_whole_run(spark, sf_small):
     assert corpus_pipeline.run(spark, sf_small).where("exact").count() > 0
+
+
+def test_documents_keep_columns_called_like_those_of_a_stage(spark, sf_mid):
+    names = ["toxicity", "quality", "given_id", "n_tokens", "mix"]
+    docs = documents(spark).selectExpr("*", *[f"concat('{name} of ', doc_id) as {name}" for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf_mid)
+        assert kept.columns == docs.columns
+        for row in kept.collect():
+            assert [row[name] for name in names] == [f"{name} of {row.doc_id}" for name in names]
