@@ -76,11 +76,21 @@ def _switch(store: TableStore, name: str, months: Months) -> None:
 def read_months(store: TableStore, name: str, only: Iterable[str] | None = None) -> DataFrame | None:
     """The stored rows (of ``only`` some months, such as ``month=2024-01-01``), or None
     without any.  Filters on ``month`` prune whole partitions."""
-    months = current_months(store, name).folders
-    data = f"{store.root}/{name}/data"
-    chosen = sorted(months if only is None else set(only) & months.keys())
-    paths = [f"{data}/{write}/{month}" for month in chosen for write in months[month]]
-    return store.spark.read.option("basePath", data).parquet(*paths).drop("write") if paths else None
+    folders = current_months(store, name).folders
+    data, months = f"{store.root}/{name}/data", set(folders if only is None else set(only) & folders.keys())
+    writes: dict[str, set[str]] = {}
+    for month in months:
+        for write in folders[month]:
+            writes.setdefault(write, set()).add(month)
+    if not writes:
+        return None
+    # One path for each write, however many months it has: those that it doesn't hold any more are pruned.
+    rows = store.spark.read.option("basePath", data).parquet(*[f"{data}/{write}" for write in sorted(writes)])
+    wanted = F.lit(False)
+    for write, held in writes.items():
+        dates = [F.lit(month.removeprefix(f"{PERIOD}=")).cast("date") for month in sorted(held)]
+        wanted = wanted | ((F.col("write") == write.removeprefix("write=")) & F.col(PERIOD).isin(*dates))
+    return rows.where(wanted).drop("write")
 
 
 def read_prices(store: TableStore, only: Iterable[str] | None = None) -> DataFrame:
