@@ -5,12 +5,15 @@ any fixed order of all shingles.  So documents meet in tiles: one for each such
 shingle and size band.  Frequent shingles come last in the order, which keeps
 passages that many documents share out of the tiles.  In a tile, hashed bitmaps
 of the sets are compared; their differing bits bound the overlap from above, and
-only pairs that may still be similar go to the exact intersection.
+only sets that may still be similar go to the exact intersection.
 
 Documents with equal sets form one class and are compared once.  The first passes
 compare each class with a few others that it shares most tiles with.  That joins
-groups of copies, however large.  The last pass compares all classes of a tile
-that are not connected yet, so no link between components is missed.
+groups of copies, however large.  The last pass looks at all classes of a tile that are
+not connected yet.  Those with a possible partner are gathered, with their exact sets,
+in neighbourhoods that no link can leave; there all of them are intersected, and only
+links that join two groups come out.  So no link between components is missed, and no
+step has more rows than classes in its tiles.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ STAR_PASSES, PARTNERS = 2, 2
 BRIEF = 8
 #: Classes of a tile that one task compares with each other at a time.
 BLOCK = 4096
+#: The same for exact sets, and how many shingles they may have together (8 MB).
+SET_BLOCK, SET_SHINGLES = 2048, 1_000_000
 #: Ids up to this number (a few dozen MB) are sent to the scan; more are joined by a shuffle.
 SMALL_IDS = 2_000_000
 
@@ -157,11 +162,8 @@ def for_scan(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SMALL_IDS else ids
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of document ids whose sets are similar, by exact
-    intersection of the sorted sets."""
-    part, whole = SIMILARITY
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def _set_bytes(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and its sorted ``shingles`` as bytes."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found_ids, sets in _sets(batches):
@@ -169,6 +171,15 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 [found_ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"]
             )
 
+    return docs.mapInArrow(hashes, "doc_id long, shingles binary")
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of document ids whose sets are similar, by exact
+    intersection of the sorted sets."""
+    part, whole = SIMILARITY
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
@@ -179,9 +190,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 near.append(common * whole >= (len(both) - common) * part)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    sets = docs.select(F.col("doc_id").cast("long"), "text").join(for_scan(ids), "doc_id", "left_semi").mapInArrow(
-        hashes, "doc_id long, shingles binary"
-    )
+    sets = _set_bytes(docs.select(F.col("doc_id").cast("long"), "text").join(for_scan(ids), "doc_id", "left_semi"))
     of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     return pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
@@ -238,20 +247,27 @@ def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a tile's unconnected classes that their bitmaps allow to be similar."""
+def _merge(labels: np.ndarray, places: np.ndarray) -> bool:
+    """Give everything labelled like one of the places their least label."""
+    old = np.unique(labels[places])
+    if len(old) > 1:
+        labels[np.isin(labels, old)] = old[0]
+    return len(old) > 1
+
+
+def _neighbours(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a tile's classes that have a possible partner in another component, by
+    their bitmaps, and for each the least component that it reaches over such partners."""
     part, whole = SIMILARITY
-    doc, group, n, reach, salt, band = (
-        rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "reach", "salt", "band")
-    )
+    group, n, reach, salt, band = (rows[c].to_numpy() for c in ("component", "n_shingles", "reach", "salt", "band"))
     width = 1 << int(band[0])
-    bits = np.zeros((len(doc), width), np.uint64)
+    bits = np.zeros((len(n), width), np.uint64)
     for i, value in enumerate(rows["brief"]):
         bits[i] = _folded(np.frombuffer(value.as_buffer(), np.uint64), width)
     guest = np.array([min(_width(int(k)), BRIEF) for k in n]) > width
     across = salt.min() != salt.max()
-    left, right = [], []
-    for i in range(len(doc) - 1):
+    labels, met = group.copy(), np.zeros(len(n), bool)
+    for i in range(len(n) - 1):
         j = slice(i + 1, np.searchsorted(n, n[i] * whole / part, side="right"))
         wanted = (group[j] != group[i]) & ~(guest[j] & guest[i])
         wanted &= np.minimum(reach[j], reach[i]) * (part + whole) >= part * (n[j] + n[i])
@@ -261,14 +277,16 @@ def _compare_tile(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         if len(at):
             differ = np.bitwise_count(bits[at] ^ bits[i]).sum(1, dtype=np.int64)
             at = at[_may_be_similar(n[at] + n[i], differ)]
-            left.append(np.full(len(at), doc[i]))
-            right.append(doc[at])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+            if len(at):
+                met[at] = met[i] = True
+                _merge(labels, np.append(at, i))
+    found = np.flatnonzero(met)
+    return found, labels[found]
 
 
-def unconnected_pairs(tiles: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidate pairs between classes that share a shingle but no component yet.
+def possible_neighbours(tiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """Classes that share a shingle with a possible partner in another component:
+    ``doc_id``, ``component`` and ``root``, the least component met in a tile.
 
     ``tiles`` has ``key``, ``doc_id``, ``n_shingles``, ``reach`` and ``component``;
     ``classes`` has the bitmaps.
@@ -291,10 +309,70 @@ def unconnected_pairs(tiles: DataFrame, classes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _tile_rows(batches):
             if len(rows) > 1:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _compare_tile(rows)], ["a", "b"])
+                found, roots = _neighbours(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(rows[c].to_numpy()[found]) for c in ("doc_id", "component")), pa.array(roots)], ["doc_id", "component", "root"]
+                )
 
     rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "reach", "salt", "band", "brief")
-    return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "doc_id long, component long, root long").distinct()
+
+
+def _links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets that join all groups which similar sets of these rows join."""
+    part, whole = SIMILARITY
+    doc, labels, salt = (rows[c].to_numpy() for c in ("doc_id", "component", "salt"))
+    labels = labels.copy()
+    sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows["shingles"]]
+    n = np.array([len(s) for s in sets])
+    ends = np.cumsum(n)
+    known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    held, across = np.zeros(len(known), np.int32), salt.min() != salt.max()
+    left, right = [], []
+    for i in range(len(doc) - 1):
+        last = int(np.searchsorted(n, n[i] * whole / part, side="right"))
+        wanted = labels[i + 1 : last] != labels[i]
+        if across:
+            wanted &= salt[i + 1 : last] != salt[i]
+        if not wanted.any():
+            continue
+        own = numbers[ends[i] - n[i] : ends[i]]
+        held[own] = 1
+        common = np.add.reduceat(held[numbers[ends[i] : ends[last - 1]]], ends[i:last - 1] - ends[i])
+        held[own] = 0
+        near = wanted & (common * whole >= (n[i] + n[i + 1 : last] - common) * part)
+        for j in np.flatnonzero(near) + i + 1:
+            if _merge(labels, np.array([i, j])):
+                left.append(doc[i])
+                right.append(doc[j])
+    return np.array(left, np.int64), np.array(right, np.int64)
+
+
+def joining_links(docs: DataFrame, near: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between components, enough to join all that similar sets join.
+
+    A link's two ends meet in a tile, so they have the same root there, and both are in
+    the neighbourhood that these roots connect.  Each neighbourhood is compared in blocks.
+    """
+    roots = connected_components(near.where("component != root").select(F.col("component").alias("a"), F.col("root").alias("b")).distinct())
+    members = near.select("doc_id", "component").distinct().join(roots.withColumnRenamed("component", "place").withColumnRenamed("id", "component"), "component")
+    members = members.join(classes.select("doc_id", "n_shingles").distinct(), "doc_id").checkpoint()
+    blocks = members.groupBy("place").agg(
+        F.ceil(F.greatest(F.count("*") / SET_BLOCK, F.sum("n_shingles") / SET_SHINGLES)).cast("int").alias("blocks")
+    )
+    sets = docs.select(F.col("doc_id").cast("long"), "text").join(for_scan(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    rows = members.join(blocks, "place").join(_set_bytes(sets).dropDuplicates(["doc_id", "shingles"]), "doc_id")
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tile = F.xxhash64("place", F.least("salt", "other"), F.greatest("salt", "other"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _tile_rows(batches):
+            if len(rows) > 1:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _links(rows)], ["a", "b"])
+
+    rows = rows.select(tile.alias("tile"), "doc_id", "component", "salt", "shingles")
+    return rows.repartition("tile").sortWithinPartitions("tile", F.octet_length("shingles")).mapInArrow(run, "a long, b long").distinct()
 
 
 def join_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -341,10 +419,9 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 "component", F.coalesce("component", "doc_id")
             )
         if turn < STAR_PASSES:
-            pairs = star_pairs(tiles, turn)
+            more = similar_pairs(docs, possible_pairs(star_pairs(tiles, turn), chosen).checkpoint()).checkpoint()
         else:
-            pairs = unconnected_pairs(tiles, chosen)
-        more = similar_pairs(docs, possible_pairs(pairs, chosen).checkpoint()).checkpoint()
+            more = joining_links(docs, possible_neighbours(tiles, chosen).checkpoint(), chosen).checkpoint()
         if groups is None or more.take(1):
             groups = join_groups(groups, more)
 

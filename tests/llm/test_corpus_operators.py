@@ -64,15 +64,29 @@ def test_similar_groups_match_all_pairs(spark, seed, monkeypatch):
     assert found == groups(texts)
 
 
-def test_second_pass_alone_finds_every_link(spark):
+@pytest.mark.parametrize("block", [7, 2048])
+def test_last_pass_alone_finds_every_group(spark, block, monkeypatch):
+    monkeypatch.setattr(shingle_join, "STAR_PASSES", 0)
+    monkeypatch.setattr(shingle_join, "SET_BLOCK", block)
     texts = near_copies(3)
+    found = {r[0]: (r[1], r[2]) for r in shingle_join.group_similar(spark, documents(spark, texts)).collect()}
+    assert found == groups(texts)
+
+
+def test_no_step_has_a_row_for_each_pair(spark):
+    """150 copies, each a little too different from all others."""
+    rng = random.Random(4)
+    base = sentence(rng, 300)
+    texts = [edited(rng, base, 0.035) for _ in range(150)]
     docs = documents(spark, texts)
     rows = shingle_join.sketch(docs, np.zeros(0, np.uint64)).where("n_shingles > 0")
     tiles = shingle_join.shared_heads(rows).withColumn("component", F.col("doc_id"))
-    pairs = {tuple(sorted(r)) for r in shingle_join.unconnected_pairs(tiles, rows).collect()}
-    sets = [shingles(t) for t in texts]
-    near = {(i, j) for j in range(len(sets)) for i in range(j) if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
-    assert near <= pairs
+    near = shingle_join.possible_neighbours(tiles, rows).checkpoint()
+    assert near.count() <= tiles.count()
+    links = [tuple(r) for r in shingle_join.joining_links(docs, near, rows).collect()]
+    assert len(links) < len(texts)
+    found = {r[0]: (r[1], r[2]) for r in shingle_join.group_similar(spark, docs).collect()}
+    assert found == groups(texts)
 
 
 def test_similar_groups_of_repeated_ids_and_empty_table(spark):
