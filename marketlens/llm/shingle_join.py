@@ -255,16 +255,16 @@ def _merge(labels: np.ndarray, places: np.ndarray) -> bool:
     return len(old) > 1
 
 
-def _neighbours(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _neighbours(rows: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of a tile's classes that have a possible partner in another component, by
     their bitmaps, and for each the least component that it reaches over such partners."""
     part, whole = SIMILARITY
     group, n, reach, salt, band = (rows[c].to_numpy() for c in ("component", "n_shingles", "reach", "salt", "band"))
     width = 1 << int(band[0])
     bits = np.zeros((len(n), width), np.uint64)
-    for i, value in enumerate(rows["brief"]):
+    for i, value in enumerate(rows["bits"]):
         bits[i] = _folded(np.frombuffer(value.as_buffer(), np.uint64), width)
-    guest = np.array([min(_width(int(k)), BRIEF) for k in n]) > width
+    guest = np.array([min(_width(int(k)), longest) for k in n]) > width
     across = salt.min() != salt.max()
     labels, met = group.copy(), np.zeros(len(n), bool)
     for i in range(len(n) - 1):
@@ -284,22 +284,22 @@ def _neighbours(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return found, labels[found]
 
 
-def possible_neighbours(tiles: DataFrame, classes: DataFrame) -> DataFrame:
+def possible_neighbours(tiles: DataFrame, classes: DataFrame, bitmap: str = "brief", longest: int = BRIEF) -> DataFrame:
     """Classes that share a shingle with a possible partner in another component:
     ``doc_id``, ``component`` and ``root``, the least component met in a tile.
 
     ``tiles`` has ``key``, ``doc_id``, ``n_shingles``, ``reach`` and ``component``;
-    ``classes`` has the bitmaps.
+    ``classes`` has the bitmaps, ``brief`` or in full (``bits``), of ``longest`` words at most.
     """
     part, whole = SIMILARITY
     open_keys = tiles.groupBy("key").agg(
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low != high").select("key", "members")
     # A set joins the tile of its band, and that of the next smaller band if it can be similar to a set there.
-    band = F.floor(F.log2(F.greatest(F.octet_length("brief") / 8, F.lit(1)))).cast("int")
+    band = F.floor(F.log2(F.greatest(F.octet_length("bits") / 8, F.lit(1)))).cast("int")
     lower = F.floor(F.col("n_shingles") * part / whole)
     smaller = F.when((band > 0) & (lower <= 16 * F.pow(F.lit(2), band)), F.array(band, band - 1))
-    rows = tiles.join(open_keys, "key").join(classes.select("doc_id", "n_shingles", "brief"), ["doc_id", "n_shingles"])
+    rows = tiles.join(open_keys, "key").join(classes.select("doc_id", "n_shingles", F.col(bitmap).alias("bits")), ["doc_id", "n_shingles"])
     rows = rows.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
     rows = rows.withColumn("band", F.explode(F.coalesce(smaller, F.array(band))))
     rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
@@ -309,12 +309,12 @@ def possible_neighbours(tiles: DataFrame, classes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _tile_rows(batches):
             if len(rows) > 1:
-                found, roots = _neighbours(rows)
+                found, roots = _neighbours(rows, longest)
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(rows[c].to_numpy()[found]) for c in ("doc_id", "component")), pa.array(roots)], ["doc_id", "component", "root"]
                 )
 
-    rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "reach", "salt", "band", "brief")
+    rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "reach", "salt", "band", "bits")
     return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "doc_id long, component long, root long").distinct()
 
 
@@ -421,7 +421,11 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
         if turn < STAR_PASSES:
             more = similar_pairs(docs, possible_pairs(star_pairs(tiles, turn), chosen).checkpoint()).checkpoint()
         else:
-            more = joining_links(docs, possible_neighbours(tiles, chosen).checkpoint(), chosen).checkpoint()
+            # Brief bitmaps tell short sets apart; the few classes left are looked at again with full ones.
+            near = possible_neighbours(tiles, chosen).checkpoint()
+            left = tiles.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+            near = possible_neighbours(left, chosen, "bits", 1 << 30).checkpoint()
+            more = joining_links(docs, near, chosen).checkpoint()
         if groups is None or more.take(1):
             groups = join_groups(groups, more)
 
