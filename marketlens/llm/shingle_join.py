@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -231,22 +232,29 @@ def star_pairs(tiles: DataFrame, turn: int) -> DataFrame:
     return shared.withColumn("best", best).where(F.col("best") <= PARTNERS).select("a", "b")
 
 
-def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole tiles from batches that are sorted by tile."""
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of one or more whole tiles from batches that are sorted by tile."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         rest = table if rest is None else pa.concat_tables([rest, table])
         tiles = rest["tile"].to_numpy()
-        cuts = np.flatnonzero(tiles[1:] != tiles[:-1]) + 1
-        for a, b in zip([0, *cuts[:-1]], cuts):
-            yield rest.slice(a, b - a)
-        if len(cuts):
-            rest = rest.slice(cuts[-1])
+        if len(tiles) and tiles[0] != tiles[-1]:
+            last = int(np.searchsorted(tiles, tiles[-1]))
+            yield rest.slice(0, last)
+            rest = rest.slice(last)
     if rest is not None and len(rest):
         yield rest
 
 
+def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each tile by itself, from batches that are sorted by tile."""
+    for table in _whole_tiles(batches):
+        starts = np.unique(table["tile"].to_numpy(), return_index=True)[1]
+        for a, b in zip(starts, [*starts[1:], len(table)]):
+            yield table.slice(a, b - a)
+
+
 def _merge(labels: np.ndarray, places: np.ndarray) -> bool:
     """Give everything labelled like one of the places their least label."""
     old = np.unique(labels[places])
@@ -255,41 +263,67 @@ def _merge(labels: np.ndarray, places: np.ndarray) -> bool:
     return len(old) > 1
 
 
-def _neighbours(rows: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of a tile's classes that have a possible partner in another component, by
-    their bitmaps, and for each the least component that it reaches over such partners."""
+def _connect(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of each pair ``a``, ``b``; a group's root is its least member."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
+def _folded_all(bitmaps: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All bitmaps folded to ``width`` words, and which of them were longer."""
+    words = pc.binary_length(bitmaps).to_numpy() // 8
+    bits = np.zeros((len(words), width), np.uint64)
+    for length in np.unique(words):
+        at = np.flatnonzero(words == length)
+        values = np.frombuffer(b"".join(bitmaps.take(pa.array(at)).to_pylist()), np.uint64)
+        bits[at] = np.bitwise_xor.reduce(values.reshape(len(at), -1, width), 1)
+    return bits, words > width
+
+
+def _neighbours(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the classes that have a possible partner in another component of their
+    tile, by their bitmaps, and for each the least component that it reaches there over
+    such partners.  ``rows`` holds whole tiles of one band, each sorted by set size.
+
+    All tiles are compared at once: each row with the next one, then with the one after
+    that, and so on, until no tile has rows of similar size that far apart.
+    """
     part, whole = SIMILARITY
-    group, n, reach, salt, band = (rows[c].to_numpy() for c in ("component", "n_shingles", "reach", "salt", "band"))
-    width = 1 << int(band[0])
-    bits = np.zeros((len(n), width), np.uint64)
-    for i, value in enumerate(rows["bits"]):
-        bits[i] = _folded(np.frombuffer(value.as_buffer(), np.uint64), width)
-    guest = np.array([min(_width(int(k)), longest) for k in n]) > width
-    across = salt.min() != salt.max()
-    labels, met = group.copy(), np.zeros(len(n), bool)
-    for i in range(len(n) - 1):
-        j = slice(i + 1, np.searchsorted(n, n[i] * whole / part, side="right"))
-        wanted = (group[j] != group[i]) & ~(guest[j] & guest[i])
-        wanted &= np.minimum(reach[j], reach[i]) * (part + whole) >= part * (n[j] + n[i])
-        if across:
-            wanted &= salt[j] != salt[i]
-        at = np.flatnonzero(wanted) + i + 1
-        if len(at):
-            differ = np.bitwise_count(bits[at] ^ bits[i]).sum(1, dtype=np.int64)
-            at = at[_may_be_similar(n[at] + n[i], differ)]
-            if len(at):
-                met[at] = met[i] = True
-                _merge(labels, np.append(at, i))
+    tile, group, n, reach, salt = (rows[c].to_numpy() for c in ("tile", "component", "n_shingles", "reach", "salt"))
+    bits, guest = _folded_all(rows["bits"], width)
+    _, starts, number = np.unique(tile, return_index=True, return_inverse=True)
+    across = (np.minimum.reduceat(salt, starts) != np.maximum.reduceat(salt, starts))[number]
+    names, name = np.unique(group, return_inverse=True)
+    owners, owner = np.unique(number * len(names) + name, return_inverse=True)
+    roots, met = np.arange(len(owners)), np.zeros(len(n), bool)
+    i, step = np.arange(len(n)), 0
+    while len(i):
+        step += 1
+        i = i[: np.searchsorted(i, len(n) - step)]
+        i = i[(tile[i + step] == tile[i]) & (n[i + step] * part <= n[i] * whole)]
+        j = i + step
+        a, b = owner[i], owner[j]
+        wanted = (a != b) & ~(guest[i] & guest[j]) & ~(across[i] & (salt[i] == salt[j]))
+        wanted &= np.minimum(reach[i], reach[j]) * (part + whole) >= part * (n[i] + n[j])
+        wanted &= ~(met[i] & met[j] & (roots[a] == roots[b]))
+        x, y = i[wanted], j[wanted]
+        near = _may_be_similar(n[x] + n[y], np.bitwise_count(bits[x] ^ bits[y]).sum(1, dtype=np.int64))
+        x, y = x[near], y[near]
+        met[x] = met[y] = True
+        _connect(roots, owner[x], owner[y])
     found = np.flatnonzero(met)
-    return found, labels[found]
+    return found, names[owners[roots[owner[found]]] % len(names)]
 
 
-def possible_neighbours(tiles: DataFrame, classes: DataFrame, bitmap: str = "brief", longest: int = BRIEF) -> DataFrame:
-    """Classes that share a shingle with a possible partner in another component:
-    ``doc_id``, ``component`` and ``root``, the least component met in a tile.
+def possible_neighbours(tiles: DataFrame, classes: DataFrame, bitmap: str = "brief") -> DataFrame:
+    """The rows of ``tiles`` whose class shares that shingle with a possible partner in
+    another component, with ``root``, the least component met there.  A row may occur twice.
 
     ``tiles`` has ``key``, ``doc_id``, ``n_shingles``, ``reach`` and ``component``;
-    ``classes`` has the bitmaps, ``brief`` or in full (``bits``), of ``longest`` words at most.
+    ``classes`` has the bitmaps, ``brief`` or in full (``bits``).
     """
     part, whole = SIMILARITY
     open_keys = tiles.groupBy("key").agg(
@@ -307,15 +341,18 @@ def possible_neighbours(tiles: DataFrame, classes: DataFrame, bitmap: str = "bri
     tile = F.xxhash64("key", "band", F.least("salt", "other"), F.greatest("salt", "other"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _tile_rows(batches):
-            if len(rows) > 1:
-                found, roots = _neighbours(rows, longest)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(rows[c].to_numpy()[found]) for c in ("doc_id", "component")), pa.array(roots)], ["doc_id", "component", "root"]
-                )
-
-    rows = rows.select(tile.alias("tile"), "doc_id", "component", "n_shingles", "reach", "salt", "band", "bits")
-    return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "doc_id long, component long, root long").distinct()
+        for table in _whole_tiles(batches):
+            bands = table["band"].to_numpy()
+            for band in np.unique(bands):
+                rows = table.filter(pa.array(bands == band))
+                found, roots = _neighbours(rows, 1 << int(band))
+                yield pa.RecordBatch.from_arrays([*(pa.array(rows[c].to_numpy()[found]) for c in columns), pa.array(roots)], [*columns, "root"])
+
+    columns = ["key", "doc_id", "n_shingles", "reach", "component"]
+    rows = rows.select(tile.alias("tile"), *columns, "salt", "band", "bits")
+    return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(
+        run, "key long, doc_id long, n_shingles long, reach long, component long, root long"
+    )
 
 
 def _links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -421,10 +458,9 @@ def group_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
         if turn < STAR_PASSES:
             more = similar_pairs(docs, possible_pairs(star_pairs(tiles, turn), chosen).checkpoint()).checkpoint()
         else:
-            # Brief bitmaps tell short sets apart; the few classes left are looked at again with full ones.
-            near = possible_neighbours(tiles, chosen).checkpoint()
-            left = tiles.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
-            near = possible_neighbours(left, chosen, "bits", 1 << 30).checkpoint()
+            # Brief bitmaps tell short sets apart; what they leave in a tile is looked at again with full ones.
+            left = possible_neighbours(tiles, chosen).drop("root").distinct().checkpoint()
+            near = possible_neighbours(left, chosen, "bits").select("doc_id", "component", "root").distinct().checkpoint()
             more = joining_links(docs, near, chosen).checkpoint()
         if groups is None or more.take(1):
             groups = join_groups(groups, more)
