@@ -121,9 +121,9 @@ def gaps(prices: DataFrame, calendar_ticker: str = "^MKTX") -> DataFrame:
     exchange holidays are not gaps.  The prices are grouped once; a ticker's days and
     the index calendar are arrays no longer than the calendar.
     """
-    held = prices.groupBy("ticker").agg(F.collect_set("date").alias("days"))
+    held = prices.groupBy("ticker").agg(F.collect_set("date").alias("days"), F.min("date").alias("first"), F.max("date").alias("last"))
     calendar = prices.where(F.col("ticker") == calendar_ticker).agg(F.collect_set("date")).scalar()
-    inside = F.filter("calendar", lambda day: day.between(F.array_min("days"), F.array_max("days")))
+    inside = F.filter("calendar", lambda day: day.between(F.col("first"), F.col("last")))
     return held.withColumn("calendar", calendar).select("ticker", F.explode(F.array_except(inside, "days")).alias("date"))
 
 

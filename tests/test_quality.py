@@ -52,3 +52,11 @@ def test_gaps_follow_the_index_calendar(spark):
     rows += [(day(d), "C", 1.0, 1.0, 1.0, 1.0, 1.0) for d in range(0, 9)]
     out = sorted((r.ticker, r.date) for r in quality.gaps(spark.createDataFrame(rows, PRICES)).collect())
     assert out == [("A", day(3)), ("A", day(4))]
+
+
+def test_gaps_find_a_history_s_ends_once(spark):
+    from marketlens.functions.schemas import PRICES
+
+    # Looked up inside the filter, they would be searched for again on every day of the calendar.
+    plan = quality.gaps(spark.createDataFrame([], PRICES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter(" in plan and "array_min" not in plan and "array_max" not in plan
