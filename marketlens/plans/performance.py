@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.schemas import PRICE_COLUMNS
 from marketlens.plans import base
+from marketlens.session import fresh_folder
 from marketlens.sources.tables import read_table
 from marketlens.sources.universe import resolve_sets
 
@@ -159,34 +160,83 @@ def best_weights(returns: np.ndarray, days: int, risk: float, margin: float = 0.
     return best, reached
 
 
-def best_portfolios(members: DataFrame, prices: DataFrame, risk: float = 5.0) -> DataFrame:
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _leading(rows: DataFrame, by: str, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("same").orderBy(F.desc(by), "ticker"))
+    return rows.withColumn("place", place).where(F.col("place") <= count).select("same", "ticker")
+
+
+def best_portfolios(members: DataFrame, prices: DataFrame, risk: float = 5.0, together: int = 400, margin: float = 0.002) -> DataFrame:
     """The best weights of each set (``set_id``, ``ticker``).
 
-    Sets with the same members are solved once.  A set's returns, some thousand for
-    each member at most, go to one task.
+    Sets with the same members are solved once.  One task solves ``together`` members at
+    most.  A larger set starts with those of the greatest mean return.  Spark then works
+    out for every member how much the set would gain by more of it, and those that
+    would add most join in, until none is left that adds more than ``margin`` of the value.
     """
-    closes = prices.where("close > 0").select("ticker", "date", "close")
+    folder = fresh_folder(prices.sparkSession, "portfolios")
+    closes = prices.where("close > 0").join(members.select("ticker").distinct(), "ticker", "left_semi").select("ticker", "date", "close")
     before = F.lag("close").over(Window.partitionBy("ticker").orderBy("date"))
-    series = closes.withColumn("return", F.coalesce(F.col("close") / before - 1, F.lit(0.0))).groupBy("ticker").agg(
-        F.array_sort(F.collect_list(F.struct("date", "return"))).alias("days")
-    ).where(F.size("days") > 1)
+    series = _stored(closes.withColumn("return", F.coalesce(F.col("close") / before - 1, F.lit(0.0))).groupBy("ticker").agg(
+        F.array_sort(F.collect_list(F.struct("date", "return"))).alias("days"), F.sum("return").alias("total")
+    ).where(F.size("days") > 1), f"{folder}/series")
     traded = members.select("set_id", "ticker").join(series.select("ticker"), "ticker", "left_semi")
     lists = traded.groupBy("set_id").agg(F.array_sort(F.collect_set("ticker")).alias("tickers"))
-    lists = lists.withColumn("same", F.md5(F.to_json("tickers")))
-    distinct = lists.groupBy("same").agg(F.first("tickers").alias("tickers")).select("same", F.explode("tickers").alias("ticker"))
+    lists = _stored(lists.withColumn("same", F.md5(F.to_json("tickers"))), f"{folder}/lists")
+    distinct = lists.groupBy("same").agg(F.first("tickers").alias("tickers"))
+    everyone = _stored(distinct.select("same", F.size("tickers").alias("size"), F.explode("tickers").alias("ticker")), f"{folder}/members")
+    dates = everyone.join(series, "ticker").select("same", F.explode("days.date").alias("date")).distinct()
+    lengths = _stored(dates.groupBy("same").agg(F.count(F.lit(1)).alias("length")), f"{folder}/lengths")
 
     def solve(table: pa.Table) -> pa.Table:
         days = table["days"].combine_chunks()
         dates, column = np.unique(days.values.field("date").to_numpy(zero_copy_only=False), return_inverse=True)
         returns = np.zeros((len(table), len(dates)))
         returns[np.repeat(np.arange(len(table)), np.diff(days.offsets.to_numpy())), column] = days.values.field("return").to_numpy()
-        weights, reached = best_weights(returns, len(dates), risk)
+        weights, reached = best_weights(returns, table["length"][0].as_py(), risk)
         return pa.table({"same": table["same"], "ticker": table["ticker"], "weight": weights, "utility": np.full(len(table), reached)})
 
-    solved = distinct.join(series, "ticker").select("same", "ticker", "days").groupBy("same").applyInArrow(
-        solve, "same string, ticker string, weight double, utility double"
-    )
-    return lists.select("set_id", "same").join(solved, "same").select("set_id", "ticker", "weight", "utility")
+    def gaining(chosen: DataFrame, solved: DataFrame) -> DataFrame:
+        """Members of the larger sets that are not among the ``chosen`` and would add most to the solved weights."""
+        held = solved.where("weight > 0").join(everyone.where(F.col("size") > together), ["same", "ticker"]).join(series, "ticker")
+        moves = held.select("same", "weight", "utility", F.inline("days")).groupBy("same", "date").agg(
+            F.sum(F.col("weight") * F.col("return")).alias("move"), F.first("utility").alias("utility")
+        )
+        moves = _stored(moves, f"{fresh_folder(prices.sparkSession, 'portfolio_moves')}")
+        whole = moves.groupBy("same").agg(F.sum("move").alias("moved"), F.sum(F.col("move") ** 2).alias("squares"), F.first("utility").alias("utility"))
+        mean = F.col("moved") / F.col("length")
+        whole = whole.join(lengths, "same").select(
+            "same", "length", "utility", mean.alias("mean"), (mean - risk * (F.col("squares") / F.col("length") - mean**2)).alias("level")
+        )
+        others = everyone.join(chosen, ["same", "ticker"], "left_anti").join(whole.select("same"), "same", "left_semi").join(series, "ticker")
+        shared = others.select("same", "ticker", "total", F.inline("days")).join(moves.select("same", "date", "move"), ["same", "date"], "left")
+        slopes = shared.groupBy("same", "ticker").agg(
+            (F.first("total")).alias("total"), F.coalesce(F.sum(F.col("return") * F.col("move")), F.lit(0.0)).alias("product")
+        ).join(whole, "same")
+        own = F.col("total") / F.col("length")
+        gain = own - risk * (F.col("product") / F.col("length") - own * F.col("mean")) - F.col("level")
+        return _leading(slopes.withColumn("gain", gain).where(F.col("gain") > margin * F.abs("utility")), "gain", together // 4)
+
+    chosen = _leading(everyone.join(series.select("ticker", "total"), "ticker"), "total", together)
+    found, turn = None, 0
+    while True:
+        chosen = _stored(chosen, f"{folder}/chosen_{turn}")
+        solved = _stored(chosen.join(series, "ticker").join(lengths, "same").select("same", "ticker", "days", "length").groupBy("same").applyInArrow(
+            solve, "same string, ticker string, weight double, utility double"
+        ), f"{folder}/solved_{turn}")
+        more = _stored(gaining(chosen, solved), f"{folder}/more_{turn}")
+        settled = solved.join(more, "same", "left_anti")
+        found = settled if found is None else found.unionByName(settled)
+        if more.isEmpty():
+            break
+        chosen, turn = chosen.join(more, "same", "left_semi").unionByName(more), turn + 1
+    values = found.groupBy("same").agg(F.first("utility").alias("utility"))
+    weights = everyone.select("same", "ticker").join(found.select("same", "ticker", "weight"), ["same", "ticker"], "left").join(values, "same")
+    return lists.select("set_id", "same").join(weights, "same").select("set_id", "ticker", F.coalesce("weight", F.lit(0.0)).alias("weight"), "utility")
 
 
 def optimal_portfolio(spark: SparkSession, source_dir: str, start: str = "2010-01-01", end: str = "2025-03-31",

@@ -73,6 +73,27 @@ def test_portfolios_of_sets(spark):
     assert found[1, "A"].weight + found[1, "B"].weight == pytest.approx(1)
 
 
+def test_a_large_set_is_solved_in_parts(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    moves = rng.normal(0.0005, 0.02, (30, 60)) + rng.normal(0, 0.004, (30, 1))
+    closes = 50 * np.cumprod(1 + np.column_stack([np.zeros(30), moves]), axis=1)
+    rows = [(day(n), f"T{i:02}", 1.0, 1.0, 1.0, float(c), 1.0) for i, series in enumerate(closes) for n, c in enumerate(series)]
+    sets = spark.createDataFrame([(1, f"T{i:02}") for i in range(30)] + [(2, "T00"), (2, "T01")], "set_id long, ticker string")
+    solve = performance.best_weights
+
+    def bounded(returns, *more):
+        assert len(returns) <= 12
+        return solve(returns, *more)
+
+    monkeypatch.setattr(performance, "best_weights", bounded)
+    found = performance.best_portfolios(sets, spark.createDataFrame(rows, PRICES), together=4).collect()
+    large = {r.ticker: r for r in found if r.set_id == 1}
+    returns = closes[:, 1:] / closes[:, :-1] - 1
+    best = solve(np.column_stack([np.zeros(30), returns]), 61, 5.0)[1]
+    assert len(large) == 30 and len(found) == 32 and sum(r.weight for r in large.values()) == pytest.approx(1)
+    assert large["T00"].utility >= best - 0.005 * abs(best)
+
+
 def test_backtest_learns_from_the_past_only(spark, sf_small):
     rows = market.features(base.price_table(spark, sf_small)).where("date >= '2023-01-01'").checkpoint()
     found = {r.month: r for r in forecast.monthly_errors(rows, "2023-06-15").collect()}
