@@ -8,8 +8,26 @@ from pyspark.sql import functions as F
 from marketlens.functions.schemas import COMPANIES, DELIVERED_BARS, PRICES
 from marketlens.sinks import fs
 
-# Quoted fields may hold commas, doubled quotes and line breaks.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "inferSchema": "false"}
+
+
+def _has_broken_lines(spark: SparkSession, path: str | list[str], pattern: str) -> bool:
+    """Whether a quoted field goes on in the next line, which leaves an odd number of
+    quotes in both.  A carriage return inside a line may break it, too."""
+    line = F.regexp_replace("value", "\r$", "")
+    odd = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(path)
+    return bool(lines.agg(F.max(odd | line.contains("\r"))).first()[0])
+
+
+def _read_csv(spark: SparkSession, path: str | list[str], pattern: str = "*") -> DataFrame:
+    """CSV files whose quoted fields may hold commas, doubled quotes and line breaks.
+
+    Only files with such line breaks must each be read from start to end by one task;
+    others are split, however large they are.
+    """
+    whole = str(_has_broken_lines(spark, path, pattern)).lower()
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=whole, pathGlobFilter=pattern).csv(path)
 
 
 def _by_header(raw: DataFrame, schema) -> DataFrame:
@@ -20,7 +38,7 @@ def _by_header(raw: DataFrame, schema) -> DataFrame:
 
 def read_constituents_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The saved company list, ``founded_year`` as an integer."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = _read_csv(spark, path)
     return _by_header(raw, COMPANIES)
 
 
@@ -38,7 +56,7 @@ def scan_price_cache(spark: SparkSession, cache_dir: str, tickers: DataFrame, st
     path = price_cache_path(cache_dir, start, end)
     if not fs.exists(spark, path):
         path = price_cache_path(cache_dir)
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = _read_csv(spark, path)
     prices = _by_header(raw, PRICES)
     wanted = tickers.select("ticker").distinct()
     return prices.where(F.year("date") >= F.lit(start_year)).join(wanted, "ticker", "left_semi").select(
@@ -55,11 +73,9 @@ def scan_landed(spark: SparkSession, folder: str, fmt: str, schema=PRICES) -> Da
     before anything is read."""
     if fmt not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported file format {fmt!r}; expected one of {SUPPORTED_FORMATS}")
-    reader = spark.read.option("pathGlobFilter", f"*.{fmt}")
     if fmt == "csv":
-        raw = reader.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(folder)
-        return _by_header(raw, schema)
-    return _by_header(reader.parquet(folder), schema)
+        return _by_header(_read_csv(spark, folder, "*.csv"), schema)
+    return _by_header(spark.read.option("pathGlobFilter", "*.parquet").parquet(folder), schema)
 
 
 def union_prices(spark: SparkSession, paths: str | list[str], schema=DELIVERED_BARS) -> DataFrame:

@@ -124,3 +124,20 @@ def test_csv_keeps_outer_white_space_of_tickers(spark, workdir):
     for name, write in (("cache", files.write_price_csv), ("chunks", files.write_chunks), ("sample", files.write_sample)):
         write(prices, f"{workdir}/{name}")
         assert sorted(r.ticker for r in files.read_price_csv(spark, f"{workdir}/{name}").collect()) == [" B ", "B"]
+
+
+def test_large_csv_files_are_split_unless_fields_break_lines(spark, workdir):
+    line = '2024-01-02,"A ""B"", C",1.0,2.0,0.5,1.5,100.0\n'
+    for name, more in (("plain", ""), ("broken", line.replace(", C", ",\nC"))):
+        os.makedirs(f"{workdir}/{name}")
+        with open(f"{workdir}/{name}/prices.csv", "w", encoding="utf-8") as fh:
+            fh.write("date,ticker,open,high,low,close,volume\n" + line * 5000 + more)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000b")
+    try:
+        plain, broken = (readers.scan_landed(spark, f"{workdir}/{name}", "csv") for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 3 and broken.rdd.getNumPartitions() == 1
+        assert [(r.ticker, r.close, r["count"]) for r in plain.groupBy("ticker", "close").count().collect()] == [('A "B", C', 1.5, 5000)]
+        assert {r.ticker: r["count"] for r in broken.groupBy("ticker").count().collect()} == {'A "B", C': 5000, 'A "B",\nC': 1}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
