@@ -82,9 +82,15 @@ def upsert_prices(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Price keys delivered more than once within one run."""
+    """Price keys delivered more than once within one run.
+
+    Nearly all keys differ, so rows are dealt out by key before they are counted, in
+    parts of about a million: no task holds more keys than that.
+    """
+    parts = 1 + read_table(spark, source_dir, "quote_bars").count() // 1_000_000
     return (
         base.ingested(spark, source_dir)
+        .repartition(parts, "run_id", "ticker", "date")
         .groupBy("run_id", "ticker", "date")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)

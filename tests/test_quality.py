@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from marketlens.plans import quality
+from marketlens.plans import prices, quality
 from tests.builders import day, ts
 
 
@@ -60,3 +60,10 @@ def test_gaps_find_a_history_s_ends_once(spark):
     # Looked up inside the filter, they would be searched for again on every day of the calendar.
     plan = quality.gaps(spark.createDataFrame([], PRICES))._jdf.queryExecution().optimizedPlan().toString()
     assert "filter(" in plan and "array_min" not in plan and "array_max" not in plan
+
+
+def test_repeated_keys_are_counted_in_bounded_parts(spark, sf_small):
+    # Keys are dealt out before they are counted, so no task gathers those of a whole file.
+    plan = prices.key_violations(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    first = plan.rindex("HashAggregate(keys=[run_id")
+    assert "REPARTITION_BY_NUM" in plan[first:]
