@@ -71,7 +71,7 @@ def conform_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     requests = read_table(spark, source_dir, "quote_requests")
     conformed = quotes.conform_quotes(bars, requests)
     written = write_conformed(conformed, fresh_folder(spark, "conform"))
-    return spark.read.schema(conformed.schema).parquet(written["valid"].rsplit("/", 1)[0])
+    return spark.read.schema(conformed.schema).parquet(written["valid"].rsplit("/", 1)[0]).select(*conformed.columns)
 
 
 def upsert_prices(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

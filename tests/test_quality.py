@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from marketlens.plans import prices, quality
-from tests.builders import day, ts
+from tests.builders import day, ts, write_tables
 
 
 def test_revisions_keep_changed_keys_only(spark):
@@ -62,8 +62,12 @@ def test_gaps_find_a_history_s_ends_once(spark):
     assert "filter(" in plan and "array_min" not in plan and "array_max" not in plan
 
 
-def test_repeated_keys_are_counted_in_bounded_parts(spark, sf_small):
+def test_repeated_keys_are_counted_in_bounded_parts(spark, workdir):
+    run, sent = ts("2024-01-20 00:00:00"), ts("2024-01-20 01:00:00")
+    requests = [(n, 1, run, "duckdb", None, "A", day(0), None, run) for n in (1, 2)]
+    bars = [(n, day(d), "A", 1.0, 1.0, 1.0, 1.0, None, 1.0, sent) for n, d in ((1, 1), (1, 2), (2, 2), (2, 3), (2, 3), (2, 3))]
+    found = prices.key_violations(spark, write_tables(spark, workdir, quote_requests=requests, quote_bars=bars))
+    assert sorted((r.date, r.copies) for r in found.collect()) == [(day(2), 2), (day(3), 3)]
     # Keys are dealt out before they are counted, so no task gathers those of a whole file.
-    plan = prices.key_violations(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    first = plan.rindex("HashAggregate(keys=[run_id")
-    assert "REPARTITION_BY_NUM" in plan[first:]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan[plan.rindex("HashAggregate(keys=[run_id"):]
