@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import columns as C
 from marketlens.functions.schemas import METRICS
-from marketlens.operators import ema, indicators
+from marketlens.operators import ema, indicators, versions
 from marketlens.plans import base
 from marketlens.sources.tables import read_table
 
@@ -100,41 +100,60 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+#: Up to this many requests are sent to every task: about 30 bytes each.
+SENT_TO_ALL = 5_000_000
+#: A request has some thousand dates, so a task that answers a share of the dates as large
+#: as this number of whole requests holds about a million rows.
+REQUESTS_PER_TASK = 500
+
+
+def _asked(valid: DataFrame) -> DataFrame:
+    """Requests by what they ask for: for each ``key`` and ``metric`` the requests, their
+    start dates and whether it is their first ticker, in three arrays of the same order."""
+    legs = valid.select(
+        "metric",
+        F.struct("request_id", "start_date").alias("request"),
+        F.inline(F.array(
+            F.struct(F.lit(True).alias("first"), F.col("t1").alias("key")),
+            F.struct(F.lit(False).alias("first"), F.col("t2").alias("key")),
+        )),
+    )
+    grouped = legs.groupBy("key", "metric").agg(F.collect_list(F.struct("request.*", "first")).alias("legs"))
+    return grouped.select("key", "metric", "legs.request_id", "legs.start_date", "legs.first")
+
+
+def requested_keys(requests: DataFrame) -> DataFrame:
+    """The upper-cased tickers that valid requests name."""
+    valid = valid_requests(requests)
+    keys = valid.select(F.explode(F.array("t1", "t2")).alias("key")).distinct()
+    return F.broadcast(keys) if valid.count() <= SENT_TO_ALL else keys
+
+
 def compare(requests: DataFrame, enriched: DataFrame) -> DataFrame:
     """One metric for two tickers on a shared date axis, per request.
 
-    Each request becomes two legs joined to the enriched rows on the
-    upper-cased ticker, so the join is an equi-join (skewed popular tickers
-    are split by adaptive execution); the legs are then folded back into one
-    row per request and date.  A date on which only one ticker traded keeps a
-    NULL for the other.
-
-    The enriched rows are first spread by date.  When the request legs are
-    small enough to broadcast, the join keeps that layout, and folding the
-    legs by (request, date) needs no second shuffle: only the enriched rows
-    move, not the (larger) joined output.
+    The enriched rows of requested tickers are spread by date, and all requests are sent
+    to every task.  So both tickers' values of a request and date meet where they are:
+    only the enriched rows move, not the answers, which are many times as many.  A date
+    on which only one ticker traded keeps a NULL for the other.  With more than
+    ``SENT_TO_ALL`` requests Spark chooses how to join them, and the answers may move.
     """
     valid = valid_requests(requests)
-    legs = valid.select(
-        "request_id", "metric", "start_date",
-        F.explode(F.array(
-            F.struct(F.lit(1).alias("side"), F.col("t1").alias("key")),
-            F.struct(F.lit(2).alias("side"), F.col("t2").alias("key")),
-        )).alias("leg"),
-    ).select("request_id", "metric", "start_date", "leg.side", "leg.key")
-    # Only requested tickers move: the semi-join on the (few) requested keys
-    # filters the enriched rows before they are spread by date.
-    wanted = legs.select("key").distinct()
+    count, asked = valid.count(), _asked(valid)
+    if count <= SENT_TO_ALL:
+        asked = F.broadcast(asked)
+    shares = count // REQUESTS_PER_TASK + requests.sparkSession.sparkContext.defaultParallelism
     rows = (
         enriched.select(F.upper("ticker").alias("key"), "date", *METRICS)
-        .join(wanted, "key", "left_semi")
-        .repartition("date")
+        .join(requested_keys(requests), "key", "left_semi")
+        .repartition(shares, "date")
+    )
+    matched = rows.join(asked, "key").select(
+        "date", metric_value(F.col("metric")).alias("value"), F.inline(F.arrays_zip("request_id", "start_date", "first"))
     )
-    matched = legs.join(rows, "key").where(F.col("date") >= F.col("start_date"))
-    valued = matched.select("request_id", "date", "side", metric_value(F.col("metric")).alias("value"))
-    return valued.groupBy("request_id", "date").agg(
-        F.max(F.when(F.col("side") == 1, F.col("value"))).alias("value1"),
-        F.max(F.when(F.col("side") == 2, F.col("value"))).alias("value2"),
+    return matched.where(F.col("date") >= F.col("start_date")).groupBy("request_id", "date").agg(
+        F.max(F.when(F.col("first"), F.col("value"))).alias("value1"),
+        F.max(F.when(~F.col("first"), F.col("value"))).alias("value2"),
     )
 
 
@@ -150,7 +169,6 @@ def compare_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = base.stored_enriched(spark, source_dir)
     if rows is None:
         # Indicators are computed for the requested tickers only.
-        wanted = valid_requests(requests).select(F.explode(F.array("t1", "t2")).alias("key")).distinct()
-        prices = base.price_table(spark, source_dir)
-        rows = indicators.add_stored_indicators(prices.join(wanted, F.upper("ticker") == F.col("key"), "left_semi"))
+        bars = base.ingested(spark, source_dir).join(requested_keys(requests), F.upper("ticker") == F.col("key"), "left_semi")
+        rows = indicators.add_stored_indicators(versions.prices(versions.latest_versions(bars)))
     return compare(requests, rows)

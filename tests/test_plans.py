@@ -50,3 +50,17 @@ def test_comparison_folds_without_second_shuffle(spark, stored, sf_small):
     final = df._jdf.queryExecution().executedPlan().toString()
     head = final.split("BroadcastHashJoin")[0]
     assert "Exchange" not in head
+
+
+def test_comparison_of_many_requests_moves_no_answers(spark, stored, sf_small):
+    requests = read_table(spark, sf_small, "compare_requests")
+    # No table is small enough for Spark to send it to every task by itself, as with a long request log.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = charts.compare(requests, indicators.add_stored_indicators(stored))
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in final and "Exchange" not in final.split("BroadcastHashJoin")[0]
