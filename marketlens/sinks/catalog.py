@@ -55,14 +55,17 @@ def required_columns(spark: SparkSession, namespace: str, name: str) -> list[str
     return [c for c in (found["value"] if found else "").split(",") if c]
 
 
-def replace_rows(spark: SparkSession, namespace: str, name: str, rows: DataFrame, root: str) -> None:
-    """Make ``rows`` the table's content.  A NULL in a required column rejects them all."""
+def replace_rows(spark: SparkSession, namespace: str, name: str, rows: DataFrame, root: str, clustered: bool = False) -> None:
+    """Make ``rows`` the table's content.  A NULL in a required column rejects them all.
+    Rows that are ``clustered`` already are written as they lie; others are moved and sorted first."""
     table, declared = _quoted(namespace, name), DECLARED[name]
+    if not clustered:
+        rows = rows.repartitionByRange(*declared.clustered_by).sortWithinPartitions(*declared.clustered_by)
     checked, required = rows.select(*spark.table(table).columns), required_columns(spark, namespace, name)
     if required:
         checked = reject_null_keys(checked, tuple(required))
     path = f"{root}/{name}/{uuid.uuid4().hex}"
-    checked.repartitionByRange(*declared.clustered_by).sortWithinPartitions(*declared.clustered_by).write.parquet(path)
+    checked.write.parquet(path)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
 
 

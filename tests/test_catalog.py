@@ -55,3 +55,8 @@ def _load_and_check(spark, workdir, sf_small):
     assert len(prices.inputFiles()) > 2
     files = prices.selectExpr("ticker", "_metadata.file_name as file").distinct().groupBy("ticker").count()
     assert files.agg({"count": "max"}).first()[0] <= 2
+    # Enriched bars are written where their indicators were computed: each ticker in one file.
+    enriched = spark.table("loaded.tickers_data")
+    assert len(enriched.inputFiles()) > 2
+    files = enriched.selectExpr("ticker", "_metadata.file_name as file").distinct().groupBy("ticker").count()
+    assert files.agg({"count": "max"}).first()[0] == 1
