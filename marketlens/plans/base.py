@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import constituents, indicators, sector, versions
 from marketlens.session import workspace
@@ -46,8 +47,25 @@ def enrich(prices: DataFrame, companies_df: DataFrame, fill_sector: bool = True)
     return sector.attach_sector(indicators.add_stored_indicators(prices), companies_df, fill=fill_sector)
 
 
+#: A ticker with more requests than this has many versions of each bar.
+REFETCHED = 10
+
+
+def prices_by_ticker(spark: SparkSession, source_dir: str) -> DataFrame:
+    """P with each ticker's rows together, as the indicators need them, so rows move once.
+
+    The versions of tickers that are fetched again and again, such as the main index, are
+    merged beforehand; else they would all go to one task.
+    """
+    bars, requests = ingested(spark, source_dir), read_table(spark, source_dir, "quote_requests")
+    often = requests.groupBy("ticker").count().where(F.col("count") > REFETCHED).select("ticker")
+    merged = versions.latest_versions(bars.join(often, "ticker", "left_semi"))
+    others = bars.join(often, "ticker", "left_anti").select(*merged.columns)
+    return versions.prices(versions.latest_versions(merged.unionByName(others).repartition("ticker")))
+
+
 def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enrich(price_table(spark, source_dir), companies(spark, source_dir))
+    return enrich(prices_by_ticker(spark, source_dir), companies(spark, source_dir))
 
 
 #: The raw tables that the enriched bars come from.

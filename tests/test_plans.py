@@ -64,3 +64,12 @@ def test_comparison_of_many_requests_moves_no_answers(spark, stored, sf_small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in final and "Exchange" not in final.split("BroadcastHashJoin")[0]
+
+
+def test_enriched_bars_move_once_for_versions_and_indicators(spark, sf_small):
+    text = plan_text(base.enriched(spark, sf_small))
+    # Above the merged versions of refetched tickers there is one shuffle only.
+    assert "Union" in text and text.split("Union")[0].count("Exchange") == 1
+    merged = base.prices_by_ticker(spark, sf_small)
+    assert merged.exceptAll(base.price_table(spark, sf_small)).count() == 0
+    assert merged.count() == base.price_table(spark, sf_small).count()
