@@ -9,13 +9,17 @@ or only their lengths, touches few pages.
 
 from __future__ import annotations
 
+import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +29,7 @@ from marketlens.sinks import fs
 
 ROW_GROUP_BYTES = 64 * 1024 * 1024
 PAGE_ROWS = 500
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_250_000
 
 WRITE_OPTIONS = {
     "parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.row.count.limit": str(PAGE_ROWS),
@@ -34,29 +38,76 @@ WRITE_OPTIONS = {
 }
 
 
+#: Letters with and without accents, and marks that may follow a word.
+LETTERS, MARKS = ascii_letters + "".join(chr(i) for i in range(0xC0, 0x100) if chr(i).isalpha()), punctuation.replace("'", "")
+_PLAIN = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
+
+
+def _model_letters(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the model gets for each of ``LETTERS``; None if a word of them isn't a piece of
+    its own before ``MARKS``, or if it depends on the letters' neighbours."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or tokenizer.post_processor:
+        return None
+    if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    table = {ord(letter): "".join(pieces(letter)) for letter in LETTERS}
+    return table if pieces(LETTERS + MARKS) == [LETTERS.translate(table), MARKS] else None
+
+
 class WordEncoder:
     """Encodes texts word by word for tokenizers that drop white space.
 
     Such a tokenizer never joins characters across white space, so the ids of a
-    text are those of its words, and each different word is encoded once.
+    text are those of its words, and each different word is encoded once.  Words of
+    ``LETTERS`` go straight to the model if the tokenizer changes them letter by letter.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.model, self.letters = self.tokenizer.model, _model_letters(self.tokenizer)
+        self.marks = lru_cache(10_000)(self._by_model)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words.  They are numbered as they come; number ``i`` has the ids from ``ends[i]`` to ``ends[i + 1]``."""
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The numbers of different words; new ones are encoded."""
+        before = len(self.known)
+        found = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self._encode([words[i] for i in np.flatnonzero(found >= before)])
+        return found
+
+    def _encode(self, words: list[str]) -> None:
+        plain = [self.letters and _PLAIN.fullmatch(word) for word in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        found = [self._by_model(p[1].translate(self.letters)) + self.marks(p[2]) if p else next(others).ids for p in plain]
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+
+    def _by_model(self, piece: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(piece)]
 
     def __call__(self, texts: list[str | None], end_id: int) -> pa.Array:
-        words = [(text or "").encode().split() for text in texts]
+        split = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.large_string()))
+        words = split.flatten().dictionary_encode()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.int32).tobytes()
-        end = np.array([end_id], np.int32).tobytes()
-        parts = [b"".join(map(self.known.__getitem__, text)) + end for text in words]
-        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+            self.forget()
+        numbers = self.numbers(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        first, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
+        # Each text's ids, then the end id.
+        bounds = ends[split.offsets.to_numpy()]
+        offsets = pa.array(bounds + np.arange(len(bounds)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(np.insert(ids, bounds[1:], end_id)))
 
 
 @lru_cache(maxsize=1)

@@ -106,6 +106,28 @@ def test_token_files_hold_the_ids_in_order(spark, workdir):
     assert [(r["doc_id"], r["start"], r["n_tokens"], r["ids_crc32"]) for r in found.collect()] == expected
 
 
+def test_words_are_encoded_once_and_plain_ones_by_the_model(monkeypatch):
+    with open(tokenizer_file("word_bpe_49k.json")) as file:
+        definition = file.read()
+    encoder, plain, asked = token_files.WordEncoder(definition), Tokenizer.from_str(definition), []
+    whole = encoder.tokenizer
+
+    class Asked:
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Asked()
+    texts = ["The STREET, the street\tit's", None, "  ", "Stra\u00dfe STRA\u00dfE?! \u00c9t\u00e9... \x1cx The 42nd H\u0331! \u0130"]
+    for cached in (token_files.CACHED_WORDS, 0):
+        monkeypatch.setattr(token_files, "CACHED_WORDS", cached)
+        for part in (texts, texts[::-1], []):
+            expected = [plain.encode(text or "", add_special_tokens=False).ids + [2] for text in part]
+            assert encoder(part, 2).to_pylist() == expected
+        if cached:
+            assert sorted(asked) == sorted(["", "it's", "\x1cx", "42nd", "H\u0331!", "\u0130"])
+
+
 def test_token_files_of_empty_table(spark, workdir):
     token_files.write_tokens(
         spark, spark.createDataFrame([], DOCUMENTS), tokenizer_file("word_bpe_49k.json"), workdir + "/t", 2
