@@ -77,6 +77,26 @@ def test_a_day_for_all_tickers_leaves_older_months_alone(spark, workdir):
     assert tables.superseded_folders(store, tables.ENRICHED_NAME)
 
 
+@pytest.mark.parametrize("name", [tables.ENRICHED_NAME])
+def test_the_history_of_a_new_ticker_leaves_stored_files_as_they_are(spark, workdir, name):
+    rng, store = random.Random(8), TableStore(spark, workdir)
+    renew = refresh.refresh if name == tables.ENRICHED_NAME else refresh.refresh_features
+    tables.replace_companies(store, spark.createDataFrame([COMPANY], COMPANIES))
+    tables.upsert_prices(store, spark.createDataFrame(bars(rng, "AB", range(200), 1), STORED))
+    renew(store)
+    before = {n: tables.current_months(store, n).folders for n in (tables.PRICES_NAME, name)}
+    # Another ticker's history, and one more day of a stored one.
+    late = bars(rng, "C", range(200), 2) + bars(rng, "A", [200], 2, 1.0)
+    tables.upsert_prices(store, spark.createDataFrame(late, STORED))
+    renew(store)
+    for table, months in before.items():
+        after = tables.current_months(store, table).folders
+        replaced = {month for month in months if not set(months[month]) <= set(after[month])}
+        assert replaced <= {max(months)} and all(len(after[month]) == 2 for month in months.keys() - replaced)
+    keys = tables.read_months(store, name).select("ticker", "date").collect()
+    assert len(keys) == len(set(keys)) == len(values(store))
+
+
 def test_a_failed_refresh_keeps_the_table_and_the_next_one_catches_up(spark, workdir, monkeypatch):
     rng, store = random.Random(4), TableStore(spark, workdir)
     tables.replace_companies(store, spark.createDataFrame([COMPANY], COMPANIES))
