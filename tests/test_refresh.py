@@ -77,7 +77,7 @@ def test_a_day_for_all_tickers_leaves_older_months_alone(spark, workdir):
     assert tables.superseded_folders(store, tables.ENRICHED_NAME)
 
 
-@pytest.mark.parametrize("name", [tables.ENRICHED_NAME])
+@pytest.mark.parametrize("name", [tables.ENRICHED_NAME, tables.FEATURES_NAME])
 def test_the_history_of_a_new_ticker_leaves_stored_files_as_they_are(spark, workdir, name):
     rng, store = random.Random(8), TableStore(spark, workdir)
     renew = refresh.refresh if name == tables.ENRICHED_NAME else refresh.refresh_features
